@@ -27,5 +27,12 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one stored table by name from the folder ``base``."""
+    """Read one stored table by name from the folder ``base``.
+
+    Stored timestamps are UTC instants and every date derived from them is a
+    UTC date, so the session zone is pinned to UTC before reading.
+    """
+    from lakeloom.session import prepare
+
+    prepare(spark)
     return spark.read.parquet(table_path(base, name))
