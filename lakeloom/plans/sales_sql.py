@@ -6,10 +6,10 @@ with the Spark jobs; they are a second, independent statement of the rules.
 """
 
 # Parsed bronze lines with their first broken rule (NULL when valid).
-CLASSIFIED_CTES = r"""
+CLASSIFIED_TEMPLATE = r"""
 staged AS (
   SELECT _source_file, _ingested_at, _row_number, raw_line, string_split(raw_line, ',') AS p
-  FROM feed_lines
+  FROM {source}
 ), trimmed AS (
   SELECT _source_file, _ingested_at, _row_number, raw_line,
     trim(coalesce(p[1], ''), ' ') AS region_raw,
@@ -27,10 +27,10 @@ staged AS (
   FROM staged
 ), typed AS (
   SELECT *,
-    CASE WHEN regexp_full_match(order_date_txt, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(order_date_txt, '%Y-%m-%d')::DATE
-         WHEN regexp_full_match(order_date_txt, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(order_date_txt, '%m/%d/%Y')::DATE END AS order_date,
-    CASE WHEN regexp_full_match(ship_date_txt, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(ship_date_txt, '%Y-%m-%d')::DATE
-         WHEN regexp_full_match(ship_date_txt, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(ship_date_txt, '%m/%d/%Y')::DATE END AS ship_date,
+    CASE WHEN regexp_full_match(order_date_txt, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(order_date_txt, '%Y-%m-%d')::DATE
+         WHEN regexp_full_match(order_date_txt, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_strptime(order_date_txt, '%m/%d/%Y')::DATE END AS order_date,
+    CASE WHEN regexp_full_match(ship_date_txt, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(ship_date_txt, '%Y-%m-%d')::DATE
+         WHEN regexp_full_match(ship_date_txt, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_strptime(ship_date_txt, '%m/%d/%Y')::DATE END AS ship_date,
     CASE WHEN regexp_full_match(units_txt, '[+-]?[0-9]+') THEN try_cast(units_txt AS INTEGER) END AS units_sold,
     CASE WHEN regexp_full_match(price_txt, '[+-]?[0-9]+([.][0-9]+)?') THEN try_cast(price_txt AS DECIMAL(10,2)) END AS unit_price,
     CASE WHEN regexp_full_match(cost_txt, '[+-]?[0-9]+([.][0-9]+)?') THEN try_cast(cost_txt AS DECIMAL(10,2)) END AS unit_cost
@@ -45,16 +45,25 @@ staged AS (
 )"""
 
 # Silver: the latest valid row per order id.
-SILVER_CTES = CLASSIFIED_CTES + r""", ranked AS (
+SILVER_TEMPLATE = CLASSIFIED_TEMPLATE + r""", ranked AS (
   SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY _ingested_at DESC, _source_file DESC, _row_number DESC) AS rn
   FROM classified WHERE reason IS NULL
 ), silver AS (
   SELECT order_id, order_date, ship_date, country_raw, region_raw, item_type_raw, sales_channel,
          branch_raw, category_raw, units_sold, unit_price, unit_cost, _source_file,
-         TIMESTAMPTZ '2026-03-15 02:00:00+00' AS _loaded_at
+         TIMESTAMPTZ '{loaded_at}' AS _loaded_at
   FROM ranked WHERE rn = 1
 )"""
 
+
+def silver_ctes(source: str = "feed_lines", loaded_at: str = "2026-03-15 02:00:00+00") -> str:
+    """CTEs ending in ``silver`` over the bronze rows of ``source``."""
+    return SILVER_TEMPLATE.format(source=source, loaded_at=loaded_at)
+
+
+CLASSIFIED_CTES = CLASSIFIED_TEMPLATE.format(source="feed_lines")
+SILVER_CTES = silver_ctes()
+
 # Dimension members, name lookups and the fact.
 GOLD_CTES = SILVER_CTES + r""", members AS (
   SELECT replace(list_file, '.csv', '') AS dimension,

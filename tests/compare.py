@@ -37,7 +37,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("f", "nan")
-        return ("f", float(f"{v:.9g}"))
+        return ("f", v)
     if isinstance(v, int):
         return ("i", v)
     if isinstance(v, (bytes, bytearray, memoryview)):
@@ -49,8 +49,28 @@ def _norm(v):
     return ("s", str(v))
 
 
+def _sortable(x):
+    if x is None:
+        return (0, "")
+    if x[0] == "f":
+        return (1, f"f{x[1]:.6g}")
+    if x[0] == "l":
+        return (1, repr(tuple(_sortable(y) for y in x[1])))
+    return (1, repr(x))
+
+
 def _key(row):
-    return tuple((0, "") if x is None else (1, repr(x)) for x in row)
+    return tuple(_sortable(x) for x in row)
+
+
+def _same(a, b) -> bool:
+    if a is None or b is None:
+        return a is b
+    if a[0] == "f" and b[0] == "f":
+        return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1e-12)
+    if a[0] == "l" and b[0] == "l":
+        return len(a[1]) == len(b[1]) and all(_same(x, y) for x, y in zip(a[1], b[1]))
+    return a == b
 
 
 def normalized(rows) -> list:
@@ -71,4 +91,5 @@ def assert_same_rows(df, con, sql: str) -> None:
     want = duck_rows(con, sql)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first difference:\n spark {g}\n  duck {w}"
+        same = len(g) == len(w) and all(_same(x, y) for x, y in zip(g, w))
+        assert same, f"first difference:\n spark {g}\n  duck {w}"
