@@ -8,7 +8,7 @@ and never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LATEST_ORDER = ["_ingested_at", "_source_file", "_row_number"]
@@ -19,18 +19,29 @@ def latest_per_key(
     keys: list[str],
     order: list[str] | None = None,
     count_col: str | None = None,
+    eligible: Column | None = None,
+    payload: list[str] | None = None,
 ) -> DataFrame:
     """One row per ``keys``: the row greatest in ``order`` (compared left to right).
 
     Rows equal in all ``order`` columns must be copies; any of them wins.
-    With ``count_col`` the number of input rows of the key is added.
+    With ``eligible`` only rows where it is true compete (their ranking is
+    NULL otherwise, which ``max_by`` skips) and keys without an eligible row
+    are dropped; this avoids a separate filter that would evaluate the
+    eligibility expressions a second time. With ``count_col`` the number of
+    eligible rows of the key is added.
     """
     order = order or LATEST_ORDER
-    payload = [c for c in rows.columns if c not in keys]
+    payload = payload or [c for c in rows.columns if c not in keys]
     ranking = F.struct(*[F.col(c) for c in order])
+    if eligible is not None:
+        ranking = F.when(eligible, ranking)
     aggs = [F.max_by(F.struct(*[F.col(c) for c in payload]), ranking).alias("_winner")]
     if count_col:
-        aggs.append(F.count(F.lit(1)).alias(count_col))
+        counted = F.count(F.lit(1)) if eligible is None else F.count_if(eligible)
+        aggs.append(counted.alias(count_col))
     grouped = rows.groupBy(*keys).agg(*aggs)
+    if eligible is not None:
+        grouped = grouped.where(F.col("_winner").isNotNull())
     extra = [count_col] if count_col else []
     return grouped.select(*keys, *[F.col("_winner")[c].alias(c) for c in payload], *extra)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,7 +125,7 @@ def silver_quality_report(spark: SparkSession, base: str) -> DataFrame:
     from lakeloom.plans.sales import RUN_TS
 
     classified = cleanse.classify(sales.bronze(spark, base))
-    silver = sales.silver_from_valid(cleanse.valid_rows(classified), RUN_TS)
+    silver = sales.silver_from_classified(classified, RUN_TS)
     rejects = cleanse.rejected_rows(classified, RUN_TS)
     return quality.silver_quality_report(silver, rejects)
 
@@ -171,23 +172,44 @@ def lookup_miss_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def gate_checks(silver: DataFrame, members: DataFrame, gold: DataFrame) -> DataFrame:
-    """(check_name, failures) for every check that gates the gold write."""
-    spark = silver.sparkSession
-    nulls = quality.null_counts(silver, SILVER_REQUIRED).agg(F.sum("null_rows").alias("failures"))
-    counts = [
-        ("silver_not_null", nulls),
-        ("silver_unique", quality.duplicate_values(silver, ["order_id"], "silver_order_id").agg(F.count(F.lit(1)).alias("failures"))),
-        ("units_range", quality.out_of_range(silver, "units_sold", 1, 10000, ["order_id"]).agg(F.count(F.lit(1)).alias("failures"))),
-        ("price_cost", quality.predicate_violations(silver, quality.silver_row_rules(), ["order_id"]).agg(F.count(F.lit(1)).alias("failures"))),
-        ("orphan_keys", quality.orphan_keys(gold, members).agg(F.sum("fact_rows").alias("failures"))),
-        ("ship_before_order", quality.ship_before_order(gold).agg(F.count(F.lit(1)).alias("failures"))),
-        ("amounts", quality.fact_amount_mismatches(gold).agg(F.count(F.lit(1)).alias("failures"))),
-    ]
-    out = None
-    for name, df in counts:
-        one = df.select(F.lit(name).alias("check_name"), F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"))
-        out = one if out is None else out.unionByName(one)
-    return out
+    """(check_name, failures) for every check that gates the gold write.
+
+    Row-level checks share one aggregate per table; uniqueness and orphan
+    keys aggregate per key first. Seven numbers come out of four jobs.
+    """
+    units = F.col("units_sold")
+    row_rule_broken = F.coalesce(
+        (units <= 0) | (F.col("unit_price") < 0) | (F.col("unit_cost") < 0), F.lit(False)
+    )
+    on_silver = silver.agg(
+        sum(F.count_if(F.col(c).isNull()) for c in SILVER_REQUIRED).alias("silver_not_null"),
+        F.count_if(~units.between(1, 10000)).alias("units_range"),
+        F.count_if(row_rule_broken).alias("price_cost"),
+    )
+    exact = F.col("units_sold").cast("decimal(10,0)")
+    on_gold = gold.agg(
+        F.count_if(F.col("ship_date") < F.col("order_date")).alias("ship_before_order"),
+        (
+            F.count_if(F.abs(F.col("total_revenue") - exact * F.col("unit_price")) >= F.lit(0.01))
+            + F.count_if(F.abs(F.col("total_cost") - exact * F.col("unit_cost")) >= F.lit(0.01))
+        ).alias("amounts"),
+    )
+    unique = quality.duplicate_values(silver, ["order_id"], "silver_order_id").agg(
+        F.count(F.lit(1)).alias("silver_unique")
+    )
+    orphans = quality.orphan_keys(gold, members).agg(F.sum("fact_rows").alias("orphan_keys"))
+
+    def lines(df: DataFrame, names: list[str]) -> DataFrame:
+        return df.unpivot([], names, "check_name", "failures").select(
+            "check_name", F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures")
+        )
+
+    return (
+        lines(on_silver, ["silver_not_null", "units_range", "price_cost"])
+        .unionByName(lines(unique, ["silver_unique"]))
+        .unionByName(lines(orphans, ["orphan_keys"]))
+        .unionByName(lines(on_gold, ["ship_before_order", "amounts"]))
+    )
 
 
 def gated_gold_publish(
@@ -200,22 +222,26 @@ def gated_gold_publish(
     so a failing run leaves published tables untouched.
     """
     out = out or session.new_run_dir(spark, "gated_gold_publish")
-    silver = sales.silver(spark, base, run_ts)
+    silver = sales.silver(spark, base, run_ts).persist(StorageLevel.MEMORY_AND_DISK)
     members = sales.members(spark, base)
-    gold = fact.build_fact(silver, dimensions.name_lookup(members))
-    results = gate_checks(silver, members, gold)
-    results.withColumn("checked_at", F.lit(run_ts).cast("timestamp")).write.mode("append").parquet(
-        f"{out}/gate_results"
-    )
-    logged = spark.read.parquet(f"{out}/gate_results")
-    failing = logged.where(F.col("failures") > 0).limit(1).count()
-    published = failing == 0
-    if published:
-        for dim in dimensions.DIMENSION_FILES:
-            dimensions.dimension_table(members, dim).write.mode("overwrite").parquet(f"{out}/dim_{dim}")
-        gold.withColumn("order_month", F.trunc("order_date", "month")).write.mode("overwrite").partitionBy(
-            "order_month"
-        ).parquet(f"{out}/fact_sales")
+    gold = fact.build_fact(silver, dimensions.name_lookup(members)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        results = gate_checks(silver, members, gold)
+        results.withColumn("checked_at", F.lit(run_ts).cast("timestamp")).write.mode("append").parquet(
+            f"{out}/gate_results"
+        )
+        logged = spark.read.parquet(f"{out}/gate_results")
+        failing = logged.where(F.col("failures") > 0).limit(1).count()
+        published = failing == 0
+        if published:
+            for dim in dimensions.DIMENSION_FILES:
+                dimensions.dimension_table(members, dim).write.mode("overwrite").parquet(f"{out}/dim_{dim}")
+            gold.withColumn("order_month", F.trunc("order_date", "month")).write.mode("overwrite").partitionBy(
+                "order_month"
+            ).parquet(f"{out}/fact_sales")
+    finally:
+        gold.unpersist()
+        silver.unpersist()
     return logged.select(
         "check_name", "failures", (F.col("failures") == 0).alias("passed"), F.lit(published).alias("published")
     )

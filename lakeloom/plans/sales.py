@@ -22,7 +22,7 @@ from lakeloom.operators.quality import (
     assert_schema,
     orphan_keys,
 )
-from lakeloom.sources.tables import FEED_LINES, LIST_LINES, read_table
+from lakeloom.sources.tables import FEED_LINES, LIST_LINES, read_table, spread
 
 RUN_TS = datetime(2026, 3, 15, 2, 0, tzinfo=timezone.utc)
 
@@ -31,22 +31,33 @@ RUN_TS = datetime(2026, 3, 15, 2, 0, tzinfo=timezone.utc)
 
 
 def bronze(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, FEED_LINES).select(*cleanse.BRONZE_COLUMNS)
+    return spread(read_table(spark, base, FEED_LINES).select(*cleanse.BRONZE_COLUMNS))
+
+
+SILVER_PAYLOAD = [
+    "order_date", "ship_date", "country_txt", "region_txt", "item_type_txt", "sales_channel_txt",
+    "branch_txt", "category_txt", "units_sold", "unit_price", "unit_cost", "_source_file",
+    "_ingested_at", "_row_number",
+]
 
 
 def silver_from_bronze(rows: DataFrame, loaded_at: datetime = RUN_TS, strict: bool = False) -> DataFrame:
-    """Silver rows from bronze rows: classify, keep valid, latest per order id."""
-    valid = cleanse.valid_rows(cleanse.classify(rows, strict=strict))
-    return silver_from_valid(valid, loaded_at)
+    """Silver rows from bronze rows: classify, then keep the latest valid row per order id."""
+    return silver_from_classified(cleanse.classify(rows, strict=strict), loaded_at)
+
+
+def silver_from_classified(classified: DataFrame, loaded_at: datetime = RUN_TS) -> DataFrame:
+    """Latest valid row per order id. Invalid rows enter the aggregate with no
+    ranking instead of being filtered first, so rule expressions run once."""
+    latest = dedup.latest_per_key(
+        classified, ["order_id"], eligible=F.col("_reason").isNull(), payload=SILVER_PAYLOAD
+    )
+    return cleanse.silver_projection(latest, loaded_at)
 
 
 def silver_from_valid(valid: DataFrame, loaded_at: datetime = RUN_TS) -> DataFrame:
-    keep = [
-        "order_id", "order_date", "ship_date", "country_txt", "region_txt", "item_type_txt",
-        "sales_channel_txt", "branch_txt", "category_txt", "units_sold", "unit_price",
-        "unit_cost", "_source_file", "_ingested_at", "_row_number",
-    ]
-    latest = dedup.latest_per_key(valid.select(*keep), ["order_id"])
+    """Latest row per order id of rows already known to be valid."""
+    latest = dedup.latest_per_key(valid.select("order_id", *SILVER_PAYLOAD), ["order_id"])
     return cleanse.silver_projection(latest, loaded_at)
 
 
@@ -96,11 +107,14 @@ def valid_sales_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def latest_per_order(spark: SparkSession, base: str) -> DataFrame:
     """Winning bronze line per order id and the number of its valid copies."""
-    valid = cleanse.valid_rows(cleanse.classify(bronze(spark, base)))
-    lineage = valid.select("order_id", "_source_file", "_ingested_at", "_row_number")
-    return dedup.latest_per_key(lineage, ["order_id"], count_col="valid_copies").select(
-        "order_id", "_source_file", "_ingested_at", "_row_number", "valid_copies"
-    )
+    classified = cleanse.classify(bronze(spark, base))
+    return dedup.latest_per_key(
+        classified,
+        ["order_id"],
+        count_col="valid_copies",
+        eligible=F.col("_reason").isNull(),
+        payload=["_source_file", "_ingested_at", "_row_number"],
+    ).select("order_id", "_source_file", "_ingested_at", "_row_number", "valid_copies")
 
 
 # ---------------------------------------------------------------- silver jobs
@@ -119,7 +133,7 @@ def silver_sales_build(
     classified = cleanse.classify(bronze(spark, base)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects = cleanse.rejected_rows(classified, run_ts)
-        built = silver_from_valid(cleanse.valid_rows(classified), run_ts)
+        built = silver_from_classified(classified, run_ts)
         assert_schema(built, SILVER_CONTRACT, "silver_sales_records")
         rejects.write.mode("overwrite").parquet(f"{out}/silver_rejection_log")
         built.write.mode("overwrite").parquet(f"{out}/silver_sales_records")
@@ -173,21 +187,23 @@ def gold_dimension_build(spark: SparkSession, base: str, out: str | None = None)
 def gold_fact_build(
     spark: SparkSession, base: str, run_ts: datetime = RUN_TS, out: str | None = None
 ) -> DataFrame:
-    """Sales fact partitioned by order month, published after an orphan-key check."""
+    """Sales fact partitioned by order month, published after an orphan-key check.
+
+    The fact is computed once and kept (memory, spilling to disk) while the
+    orphan check reads it and the publish writes it.
+    """
     out = out or session.new_run_dir(spark, "gold_fact_build")
     mem = members(spark, base)
     built = fact.build_fact(silver(spark, base, run_ts), dimensions.name_lookup(mem))
-    staged = f"{out}/_staging/fact_sales"
-    built.withColumn("order_month", F.trunc("order_date", "month")).write.mode("overwrite").partitionBy(
-        "order_month"
-    ).parquet(staged)
-    written = spark.read.parquet(staged).drop("order_month")
-    orphans = orphan_keys(written, mem).limit(1).count()
-    if orphans:
-        raise ValueError("fact_sales has keys without a dimension row; not published")
-    spark.read.parquet(staged).write.mode("overwrite").partitionBy("order_month").parquet(
-        f"{out}/fact_sales"
-    )
+    built = built.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if orphan_keys(built, mem).limit(1).count():
+            raise ValueError("fact_sales has keys without a dimension row; not published")
+        built.withColumn("order_month", F.trunc("order_date", "month")).write.mode("overwrite").partitionBy(
+            "order_month"
+        ).parquet(f"{out}/fact_sales")
+    finally:
+        built.unpersist()
     return spark.read.parquet(f"{out}/fact_sales").select(*fact.FACT_COLUMNS)
 
 

@@ -36,3 +36,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
     prepare(spark)
     return spark.read.parquet(table_path(base, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has
+    cores (a single small file, say) so the CPU-heavy steps after it run in
+    parallel. Inputs already split at least that finely are left as they
+    are, so large scans add no shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
