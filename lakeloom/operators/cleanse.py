@@ -120,9 +120,22 @@ def rejection_reason(strict: bool = False) -> Column:
     return chain.otherwise(F.lit(None).cast("string"))
 
 
+def materialize_rows(df: DataFrame) -> DataFrame:
+    """Make each row of ``df`` a real intermediate value.
+
+    A filter on a derived column is normally pushed below the projection
+    that defines it by substituting the definition, so the line parser would
+    run again inside the filter (and before any repartition, in the scan
+    task). Passing rows through a generator stops that: predicates on
+    generated columns stay above it, and the parser runs once per line.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def classify(bronze: DataFrame, strict: bool = False) -> DataFrame:
     """Parsed bronze rows with a ``_reason`` column (NULL when valid)."""
-    return parse_staged(stage_fields(bronze)).withColumn("_reason", rejection_reason(strict))
+    parsed = materialize_rows(parse_staged(stage_fields(bronze)))
+    return parsed.withColumn("_reason", rejection_reason(strict))
 
 
 def typed_fields(bronze: DataFrame) -> DataFrame:
