@@ -14,13 +14,32 @@ from pyspark.sql import functions as F
 from lakeloom.operators.identity import dense_keys
 
 
-def rollup_members(df: DataFrame, attr: str, measures: list[Column], include_all: bool = True) -> DataFrame:
-    """Members of ``attr`` with measures, plus the All row when ``include_all``.
-    Adds ``is_all``; the All row's ``attr`` is NULL."""
-    if include_all:
-        out = df.rollup(attr).agg(*measures, F.grouping(attr).alias("_g"))
-        return out.withColumn("is_all", F.col("_g") == 1).drop("_g")
-    return df.groupBy(attr).agg(*measures).withColumn("is_all", F.lit(False))
+def rollup_members(
+    df: DataFrame,
+    attr: str,
+    sums: dict[str, Column] | None = None,
+    counts: dict[str, Column] | None = None,
+    include_all: bool = True,
+) -> DataFrame:
+    """Members of ``attr`` with additive measures, plus the All row.
+
+    ``sums`` and ``counts`` map output names to aggregate expressions. The
+    All row (``attr`` NULL, ``is_all`` true) re-aggregates the member rows,
+    so it exists even when ``df`` is empty (NULL sums, zero counts) and the
+    members' shuffle is planned once and reused. A NULL value of ``attr`` is
+    an ordinary member, distinct from All.
+    """
+    sums, counts = sums or {}, counts or {}
+    aggs = [c.alias(n) for n, c in {**sums, **counts}.items()]
+    members = df.groupBy(attr).agg(*aggs).withColumn("is_all", F.lit(False))
+    if not include_all:
+        return members
+    types = {f.name: f.dataType for f in members.schema.fields}
+    total = members.agg(
+        *[F.sum(n).cast(types[n]).alias(n) for n in sums],
+        *[F.coalesce(F.sum(n), F.lit(0)).cast(types[n]).alias(n) for n in counts],
+    ).select(F.lit(None).cast(types[attr]).alias(attr), *sums, *counts, F.lit(True).alias("is_all"))
+    return members.unionByName(total)
 
 
 def members_with_empty(members: DataFrame, cells: DataFrame, key: str) -> DataFrame:

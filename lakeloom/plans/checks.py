@@ -245,3 +245,12 @@ def gated_gold_publish(
     return logged.select(
         "check_name", "failures", (F.col("failures") == 0).alias("passed"), F.lit(published).alias("published")
     )
+
+
+def rejection_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected bronze lines per rejection reason and ingest day, with the
+    number of distinct files they came from: feed quality over time."""
+    rows = cleanse.classify(sales.bronze(spark, base)).where(F.col("_reason").isNotNull())
+    return rows.groupBy(
+        F.col("_reason").alias("rejection_reason"), F.to_date("_ingested_at").alias("ingest_day")
+    ).agg(F.count(F.lit(1)).alias("rejected_lines"), F.count_distinct("_source_file").alias("source_files"))

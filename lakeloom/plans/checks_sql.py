@@ -182,3 +182,9 @@ GATE_CHECK_FAILURES = "WITH" + GOLD_CTES + r"""
                             + (SELECT count(*) FROM fact WHERE abs(total_cost - units_sold * unit_cost) >= 0.01))
 SELECT check_name, failures::BIGINT AS failures, failures = 0 AS passed, (SELECT bool_and(failures = 0) FROM f) AS published FROM f
 """
+
+REJECTIONS_PER_REASON_AND_DAY = "WITH" + CLASSIFIED_CTES + r"""
+SELECT reason AS rejection_reason, CAST(_ingested_at AS DATE) AS ingest_day, count(*)::BIGINT AS rejected_lines,
+       count(DISTINCT _source_file)::BIGINT AS source_files
+FROM classified WHERE reason IS NOT NULL GROUP BY 1, 2
+"""

@@ -103,7 +103,7 @@ def sales_cube(spark: SparkSession, base: str) -> DataFrame:
 def attribute_members(spark: SparkSession, base: str, attribute: str = "Gender", include_all: bool = True) -> DataFrame:
     """Distinct members of a customer attribute with customer counts, plus All."""
     customers = read_table(spark, base, CUBE_CUSTOMERS).select(attribute)
-    out = rollup_members(customers, attribute, [F.count(F.lit(1)).alias("customers")], include_all)
+    out = rollup_members(customers, attribute, counts={"customers": F.count(F.lit(1))}, include_all=include_all)
     return out.select(F.col(attribute).alias("member"), "is_all", "customers")
 
 
@@ -135,7 +135,7 @@ def first_names_over_threshold(spark: SparkSession, base: str, threshold: int =
     per_customer = _sales(spark, base).groupBy("CustomerKey").agg(F.sum("SalesAmount").alias("_sales"))
     customers = read_table(spark, base, CUBE_CUSTOMERS).select("CustomerKey", "FirstName")
     rows = per_customer.join(customers, "CustomerKey", "left")
-    members = rollup_members(rows, "FirstName", [F.sum("_sales").cast(MONEY_SUM).alias("sales_amount")])
+    members = rollup_members(rows, "FirstName", sums={"sales_amount": F.sum("_sales").cast(MONEY_SUM)})
     return members.where(F.col("sales_amount") > threshold).select(
         F.col("FirstName").alias("first_name"), "is_all", "sales_amount"
     )
@@ -195,7 +195,7 @@ def quarter_month_sales(spark: SparkSession, base: str, quarter: int = 1) -> Dat
 
 def _product_members(spark: SparkSession, base: str, all_products: bool) -> DataFrame:
     sales = _sales(spark, base).select("ProductKey", "SalesAmount")
-    members = rollup_members(sales, "ProductKey", [F.sum("SalesAmount").alias("sales_amount")])
+    members = rollup_members(sales, "ProductKey", sums={"sales_amount": F.sum("SalesAmount")})
     names = read_table(spark, base, CUBE_PRODUCTS).select("ProductKey", "EnglishProductName")
     if all_products:
         products = names.select("ProductKey", "EnglishProductName", F.lit(False).alias("is_all"))

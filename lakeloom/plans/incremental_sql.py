@@ -56,3 +56,8 @@ SELECT * FROM target WHERE order_id NOT IN (SELECT order_id FROM batch)
 UNION ALL SELECT * FROM batch
 """
 )
+
+LATE_ORDERS_PER_MONTH = "WITH" + SILVER_CTES + f"""
+SELECT date_trunc('month', order_date)::DATE AS order_month, count(*)::BIGINT AS orders, sum(units_sold)::BIGINT AS units
+FROM silver WHERE CAST(order_date AS TIMESTAMPTZ) <= {SALES_FEED_MARK} GROUP BY 1
+"""

@@ -24,13 +24,19 @@ def test_dense_keys_do_not_depend_on_partitioning(spark):
 
 def test_all_member_equals_sum_and_null_member_is_distinct(spark):
     df = spark.createDataFrame([("a", 1), ("a", 2), (None, 5), ("b", 4)], "m string, v int")
-    out = rollup_members(df, "m", [F.sum("v").alias("s")]).collect()
+    out = rollup_members(df, "m", sums={"s": F.sum("v")}).collect()
     all_row = [r for r in out if r["is_all"]][0]
     members = [r for r in out if not r["is_all"]]
     assert all_row["s"] == sum(r["s"] for r in members) == 12
     assert any(r["m"] is None for r in members) and len(members) == 3
 
 
+def test_all_member_exists_for_empty_input(spark):
+    df = spark.createDataFrame([], "m string, v int")
+    out = rollup_members(df, "m", sums={"s": F.sum("v")}, counts={"n": F.count(F.lit(1))}).collect()
+    assert [(r["m"], r["is_all"], r["s"], r["n"]) for r in out] == [(None, True, None, 0)]
+
+
 def test_top_count_and_member_order(spark):
     df = spark.createDataFrame([("x", 5), ("y", 9), ("z", 5), ("w", None)], "name string, s int")
     order = [F.col("s").desc_nulls_last(), F.col("name").asc()]
