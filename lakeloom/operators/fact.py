@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.keys import UNKNOWN_KEY
 from lakeloom.functions.text import strip_spaces
-from lakeloom.operators.joins import DEFAULT_BROADCAST_ROWS
+from lakeloom.operators.joins import is_bounded
 
 # Silver column looked up in each dimension, and the fact's key column.
 FACT_LOOKUPS = [
@@ -50,7 +50,7 @@ def build_fact(silver: DataFrame, lookup: DataFrame) -> DataFrame:
     """One fact row per silver row. Each of the six names is matched, after
     stripping U+0020, case-sensitively against its dimension; a miss gets the
     Unknown key '-1'. Lookups are small and broadcast after a size check."""
-    bounded = lookup.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
+    bounded = is_bounded(lookup)
     fact = silver
     for dim, col, key in FACT_LOOKUPS:
         side = lookup.where(F.col("dimension") == dim).select(

@@ -5,12 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup side, in rows, that is shipped to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest lookup side shipped to every task: rows, and estimated bytes.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_bounded(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def row_width(df: DataFrame) -> int:
+    """Estimated bytes per row from the column types (strings count 20)."""
+    return int(df._jdf.schema().defaultSize()) + 8
+
+
+def is_bounded(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """Count the side (stopping past the bound) and check rows and bytes."""
+    limit = min(max_rows, max_bytes // row_width(small))
+    return small.limit(limit + 1).count() <= limit
+
+
+def broadcast_if_bounded(
+    small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
     """Hint a broadcast only after counting the side; beyond the bound, let the
     planner choose a shuffle join (AQE may still convert it at runtime)."""
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
+    return F.broadcast(small) if is_bounded(small, max_rows, max_bytes) else small

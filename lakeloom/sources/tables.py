@@ -38,12 +38,25 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+# Stored (compressed) input bytes per task for CPU-heavy parsing of small
+# inputs; text lines expand about threefold when decoded.
+SPREAD_BYTES_PER_TASK = 512 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (file sizes for plain scans)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has
-    cores (a single small file, say) so the CPU-heavy steps after it run in
-    parallel. Inputs already split at least that finely are left as they
-    are, so large scans add no shuffle."""
+    """Spread an input that arrives in fewer partitions than its size and the
+    cluster's cores warrant (one small file in one row group, say), so the
+    CPU-heavy parse after it runs in parallel. The target is one task per
+    half MB of stored input, capped by the cores; inputs already split at least that
+    finely are left as they are, so large scans add no shuffle.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    wanted = min(cores, max(1, -(-estimated_bytes(df) // SPREAD_BYTES_PER_TASK)))
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
     return df
