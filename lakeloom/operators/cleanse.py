@@ -177,3 +177,19 @@ def silver_projection(rows: DataFrame, loaded_at: datetime) -> DataFrame:
         "_source_file",
         F.lit(loaded_at).cast("timestamp").alias("_loaded_at"),
     )
+
+
+def reject_with_reason(rows: DataFrame, reason: str, rejected_at: datetime) -> DataFrame:
+    """Rejection-log rows for bronze rows rejected for a caller-supplied reason."""
+    return rows.select(
+        F.col("_source_file").alias("source_file"),
+        F.col("_row_number").alias("row_number"),
+        F.col("raw_line").alias("raw_data"),
+        F.lit(reason).alias("rejection_reason"),
+        F.lit(rejected_at).cast("timestamp").alias("rejected_at"),
+    )
+
+
+def append_rejections(rejections: DataFrame, log_path: str) -> None:
+    """Append rejection rows to the rejection log in one set-based write."""
+    rejections.select(*REJECTION_COLUMNS).write.mode("append").parquet(log_path)
