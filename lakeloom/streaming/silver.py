@@ -1,12 +1,16 @@
 """Streaming silver upserts from newly arrived feed files.
 
-Silver is kept as versions: each micro-batch reads the current version,
-merges its valid lines with latest-wins (ingest time, then source file,
-then line number) and writes the next version to a new folder, then
-records it in a version log. The stored versions keep the lineage columns
-the merge needs; the published view drops them. Re-running a micro-batch
-after a failure reproduces the same version, so the result does not depend
-on batch boundaries or restarts.
+Silver state is split into hash buckets of order id and kept as versions.
+Each micro-batch rewrites only the buckets its orders fall into: it reads
+those buckets' current versions, merges its valid lines with latest-wins
+(ingest time, then source file, then line number) and writes a new version
+of just those buckets, then records them in a small manifest of
+(bucket, version). The stored state keeps the lineage columns the merge
+needs; the published view drops them.
+
+A replayed micro-batch reads only versions older than its own, so it
+rebuilds the same version and the result does not depend on batch
+boundaries or restarts.
 """
 
 from __future__ import annotations
@@ -25,6 +29,14 @@ STATE_COLUMNS = [
     "sales_channel_txt", "branch_txt", "category_txt", "units_sold", "unit_price",
     "unit_cost", "_source_file", "_ingested_at", "_row_number",
 ]
+# Stored bronze bytes per silver bucket when the state is first built.
+BYTES_PER_BUCKET = 64 * 1024 * 1024
+MAX_BUCKETS = 4096
+MANIFEST_SCHEMA = "bucket int, version long"
+
+
+def bucket_of(order_id: F.Column, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(order_id), F.lit(buckets)).cast("int")
 
 
 def merge_latest(state: DataFrame, valid: DataFrame) -> DataFrame:
@@ -32,43 +44,91 @@ def merge_latest(state: DataFrame, valid: DataFrame) -> DataFrame:
     return dedup.latest_per_key(state.unionByName(valid.select(*STATE_COLUMNS)), ["order_id"])
 
 
-def current_version(spark: SparkSession, out: str) -> str:
-    log = spark.read.parquet(f"{out}/silver_versions")
-    row = log.orderBy(F.col("version").desc()).select("path").limit(1).collect()
-    return row[0][0]
+def _bucket_path(out: str, version: int, bucket: int) -> str:
+    return f"{out}/silver/v{version}/bucket={bucket}"
+
+
+def current_buckets(spark: SparkSession, out: str, before_version: int | None = None) -> dict[int, int]:
+    """bucket -> its latest version (optionally only versions < ``before_version``).
+    The manifest has at most one row per bucket and version."""
+    manifest = spark.read.parquet(f"{out}/silver_manifest")
+    if before_version is not None:
+        manifest = manifest.where(F.col("version") < before_version)
+    rows = manifest.groupBy("bucket").agg(F.max("version").alias("version")).collect()
+    return {r["bucket"]: r["version"] for r in rows}
+
+
+def _read_state(spark: SparkSession, out: str, versions: dict[int, int]) -> DataFrame | None:
+    paths = [_bucket_path(out, v, b) for b, v in sorted(versions.items())]
+    return spark.read.parquet(*paths).select(*STATE_COLUMNS) if paths else None
+
 
+def bucket_count(spark: SparkSession, out: str) -> int:
+    return int(spark.read.parquet(f"{out}/silver_layout").collect()[0]["buckets"])
+
+
+def _write_buckets(rows: DataFrame, buckets: int, path: str) -> None:
+    """Write rows by bucket, each bucket from a single task."""
+    keyed = rows.withColumn("bucket", bucket_of(F.col("order_id"), buckets))
+    keyed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+
+
+def seed_state(bronze: DataFrame, out: str, buckets: int | None = None) -> None:
+    """Version 0: silver state of the existing bronze lines, by bucket.
+
+    The bucket count is fixed here (from the bronze size unless given) and
+    recorded, because every later micro-batch must hash the same way.
+    """
+    from lakeloom.sources.tables import estimated_bytes
 
-def seed_state(bronze: DataFrame, out: str) -> None:
-    """Version 0: silver state of the existing bronze lines."""
     spark = bronze.sparkSession
-    valid = cleanse.valid_rows(cleanse.classify(bronze))
-    dedup.latest_per_key(valid.select(*STATE_COLUMNS), ["order_id"]).write.mode("overwrite").parquet(f"{out}/silver/v0")
-    spark.createDataFrame([(0, f"{out}/silver/v0")], "version long, path string").write.mode("overwrite").parquet(
-        f"{out}/silver_versions"
+    if buckets is None:
+        buckets = max(1, min(MAX_BUCKETS, -(-estimated_bytes(bronze) // BYTES_PER_BUCKET)))
+    spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(f"{out}/silver_layout")
+    classified = cleanse.classify(bronze)
+    latest = dedup.latest_per_key(classified, ["order_id"], eligible=F.col("_reason").isNull(),
+                                  payload=STATE_COLUMNS[1:])
+    _write_buckets(latest, buckets, f"{out}/silver/v0")
+    written = spark.read.parquet(f"{out}/silver/v0").select("bucket").distinct()
+    written.select("bucket", F.lit(0).cast("long").alias("version")).write.mode("overwrite").parquet(
+        f"{out}/silver_manifest"
     )
 
 
 def upsert_batch(files: DataFrame, batch_id: int, out: str, run_ts: datetime) -> None:
-    """Cleanse the feed files of one micro-batch and upsert them into silver."""
+    """Cleanse the feed files of one micro-batch and upsert them into the
+    buckets they touch."""
     spark = files.sparkSession
+    buckets = bucket_count(spark, out)
+    version = batch_id + 1
     lines = file_lines(files.where(is_feed_file(F.col("path"))), F.col("modification_time"))
     classified = cleanse.classify(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cleanse.rejected_rows(classified, run_ts).write.mode("overwrite").parquet(
             f"{out}/silver_rejection_log/batch_id={batch_id}"
         )
-        state = spark.read.parquet(current_version(spark, out))
-        target = f"{out}/silver/v{batch_id + 1}"
-        merge_latest(state, cleanse.valid_rows(classified)).write.mode("overwrite").parquet(target)
+        valid = cleanse.valid_rows(classified).select(*STATE_COLUMNS)
+        valid = valid.withColumn("bucket", bucket_of(F.col("order_id"), buckets))
+        touched = [r[0] for r in valid.select("bucket").distinct().collect()]  # at most ``buckets`` ids
+        if not touched:
+            return
+        versions = current_buckets(spark, out, before_version=version)
+        base = _read_state(spark, out, {b: versions[b] for b in touched if b in versions})
+        incoming = valid.drop("bucket")
+        merged = merge_latest(base, incoming) if base is not None else dedup.latest_per_key(incoming, ["order_id"])
+        _write_buckets(merged, buckets, f"{out}/silver/v{version}")
     finally:
         classified.unpersist()
-    spark.createDataFrame([(batch_id + 1, target)], "version long, path string").write.mode("append").parquet(
-        f"{out}/silver_versions"
-    )
+    recorded = spark.read.parquet(f"{out}/silver_manifest").where(F.col("version") == version)
+    if recorded.limit(1).count() == 0:
+        spark.createDataFrame([(b, version) for b in sorted(touched)], MANIFEST_SCHEMA).write.mode("append").parquet(
+            f"{out}/silver_manifest"
+        )
 
 
 def start_silver_stream(files: DataFrame, out: str, checkpoint: str, run_ts: datetime, trigger: dict | None = None):
-    """Start the streaming upsert of feed files into the silver versions."""
+    """Start the streaming upsert of feed files into the silver buckets
+    (``seed_state`` must have run for ``out``)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert_batch(batch, batch_id, out, run_ts)
@@ -78,5 +138,8 @@ def start_silver_stream(files: DataFrame, out: str, checkpoint: str, run_ts: dat
 
 
 def published_silver(spark: SparkSession, out: str, loaded_at: datetime) -> DataFrame:
-    """The current silver version in the published layout."""
-    return cleanse.silver_projection(spark.read.parquet(current_version(spark, out)), loaded_at)
+    """The current silver state in the published layout."""
+    state = _read_state(spark, out, current_buckets(spark, out))
+    if state is None:
+        state = spark.read.parquet(f"{out}/silver/v0").select(*STATE_COLUMNS)
+    return cleanse.silver_projection(state, loaded_at)

@@ -36,7 +36,7 @@ def test_silver_stream_matches_batch_over_all_lines(spark, odd, tmp_path):
     src = str(tmp_path / "store")
     split_store(spark, odd, src, 3)
     out = str(tmp_path / "out")
-    silver.seed_state(sales.bronze(spark, odd), out)
+    silver.seed_state(sales.bronze(spark, odd), out, buckets=5)
     # One file per micro-batch, and a stop/restart between two runs.
     stream = file_record_stream(spark, src + "/*", glob="*.parquet", max_files_per_trigger=1)
     q = silver.start_silver_stream(stream, out, str(tmp_path / "ckpt"), RUN_TS, {"availableNow": True})
