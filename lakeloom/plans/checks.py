@@ -236,9 +236,7 @@ def gated_gold_publish(
         if published:
             for dim in dimensions.DIMENSION_FILES:
                 dimensions.dimension_table(members, dim).write.mode("overwrite").parquet(f"{out}/dim_{dim}")
-            gold.withColumn("order_month", F.trunc("order_date", "month")).write.mode("overwrite").partitionBy(
-                "order_month"
-            ).parquet(f"{out}/fact_sales")
+            fact.write_fact(gold, f"{out}/fact_sales")
     finally:
         gold.unpersist()
         silver.unpersist()

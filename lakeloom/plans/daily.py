@@ -112,9 +112,7 @@ def daily_batch_run(
         for dim in dimensions.DIMENSION_FILES:
             dimensions.dimension_table(members, dim).write.mode("overwrite").parquet(f"{out}/gold/dim_{dim}")
         staged = spark.read.parquet(f"{out}/_staging/fact_sales")
-        staged.withColumn("order_month", F.trunc("order_date", "month")).write.mode("overwrite").partitionBy(
-            "order_month"
-        ).parquet(f"{out}/gold/fact_sales")
+        fact.write_fact(staged, f"{out}/gold/fact_sales")
         return spark.read.parquet(f"{out}/gold/fact_sales").count()
 
     def gold_tests():

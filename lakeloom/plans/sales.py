@@ -199,9 +199,7 @@ def gold_fact_build(
     try:
         if orphan_keys(built, mem).limit(1).count():
             raise ValueError("fact_sales has keys without a dimension row; not published")
-        built.withColumn("order_month", F.trunc("order_date", "month")).write.mode("overwrite").partitionBy(
-            "order_month"
-        ).parquet(f"{out}/fact_sales")
+        fact.write_fact(built, f"{out}/fact_sales")
     finally:
         built.unpersist()
     return spark.read.parquet(f"{out}/fact_sales").select(*fact.FACT_COLUMNS)
