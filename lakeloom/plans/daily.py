@@ -4,8 +4,8 @@ Order: land new files; turn landed feed files into bronze lines; read the
 mark; build silver and its rejection log; test silver; build gold behind the
 quality gate; advance the mark only when gold was published; record row
 counts. Every step appends one row to the run's task log; after a failed
-step the remaining steps are marked ``upstream_failed``. The driver only
-sequences jobs and keeps a handful of counts.
+step the remaining steps are marked ``upstream_failed``. The Spark driver
+only sequences jobs and keeps a handful of counts.
 """
 
 from __future__ import annotations

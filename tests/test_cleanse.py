@@ -1,4 +1,8 @@
-"""Cleansing rules on hand-written bronze lines, including odd ones."""
+"""Cleansing rules on hand-written bronze lines, including odd ones.
+
+All feed lines here are made up for the tests, many of them deliberately
+malformed.
+"""
 
 from decimal import Decimal
 

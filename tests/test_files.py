@@ -1,4 +1,7 @@
-"""Round trips through real files: delimited read and write, store listing."""
+"""Round trips through real files: delimited read and write, store listing.
+
+The files are made up for the tests; some rows are deliberately malformed.
+"""
 
 import os
 

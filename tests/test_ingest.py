@@ -1,4 +1,8 @@
-"""File landing, verification, restart state and line numbering."""
+"""File landing, verification, restart state and line numbering.
+
+File contents, digests and log rows are made up for the tests, including
+deliberately invalid UTF-8 bytes.
+"""
 
 import hashlib
 

@@ -1,4 +1,8 @@
-"""Legacy delimited dataflows on hand-written files."""
+"""Legacy delimited dataflows on hand-written files.
+
+The file contents are made up for the tests; some are deliberately
+over-wide, short or unparseable.
+"""
 
 from pyspark.sql import functions as F
 

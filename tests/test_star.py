@@ -1,4 +1,7 @@
-"""Surrogate keys, dimensions, lookups and the fact."""
+"""Surrogate keys, dimensions, lookups and the fact.
+
+The reference lists and feed lines are made up for the tests.
+"""
 
 from pyspark.sql import functions as F
 
