@@ -123,24 +123,21 @@ def run_summary(audit: DataFrame) -> DataFrame:
 def ingest_state(files: DataFrame, log: DataFrame) -> DataFrame:
     """Restart state per stored file: done, changed, retry or new.
 
-    The log is reduced to per-path flags after a join on (path) with the
-    files' digests, so each file meets only its own log rows.
+    The log is first reduced to one row per (path, digest, status) with its
+    latest attempt, so a file with a long history of attempts meets the file
+    list as a handful of rows; the join then compares digests.
     """
     digests = with_digest(files).select("path", "checksum_sha256")
-    entries = log.select(
-        F.col("source_filename").alias("path"),
-        F.col("checksum_sha256").alias("_logged"),
-        "status",
-        "ingested_at",
-        F.lit(True).alias("_matched"),
-    )
-    joined = digests.join(entries, "path", "left")
+    entries = log.groupBy(
+        F.col("source_filename").alias("path"), F.col("checksum_sha256").alias("_logged"), "status"
+    ).agg(F.max("ingested_at").alias("_last"))
+    joined = digests.join(entries.withColumn("_matched", F.lit(True)), "path", "left")
     success = F.col("status") == STATUS_SUCCESS
     per_file = joined.groupBy("path", "checksum_sha256").agg(
         F.max(F.coalesce(success & (F.col("_logged") == F.col("checksum_sha256")), F.lit(False))).alias("_done"),
         F.max(F.coalesce(success, F.lit(False))).alias("_success"),
         F.count("_matched").alias("_any"),
-        F.max("ingested_at").alias("last_attempt_at"),
+        F.max("_last").alias("last_attempt_at"),
     )
     return per_file.select(
         "path",

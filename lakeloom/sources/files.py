@@ -9,7 +9,7 @@ quoting or trimming, so a well-formed file round-trips byte for byte.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -86,3 +86,43 @@ def read_reference_list(spark: SparkSession, path: str) -> DataFrame:
     """A two-column ``id,name`` list with a header, both kept as text."""
     lines = spark.read.text(path).select(F.col("value").alias("line"))
     return lines.select(F.substring_index("line", ",", 1).alias("id"), F.expr("substr(line, instr(line, ',') + 1)").alias("name"))
+
+
+def numbered_lines(spark: SparkSession, paths: str | list[str], ingested_at: F.Column, header: bool = False) -> DataFrame:
+    """Bronze lines of text files with their physical line numbers, without
+    reading any file in one task.
+
+    Files are read with Spark's text source split at LF only, so large files
+    are cut into blocks read in parallel. Within a block, lines keep their
+    order through ``monotonically_increasing_id``; per-block line counts
+    (one row per block) give each block's offset in its file. One CR before
+    an LF is removed, text is made valid UTF-8, and with ``header`` line 1 of
+    each file is dropped. The text source cannot tell whether a file's last
+    line ended with LF, so a CR ending an unterminated last line is removed
+    too. Spark's listing skips names starting with '_' or '.'.
+    """
+    raw = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_size").alias("_size"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("_line"),
+    )
+    from lakeloom.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    raw = raw.checkpoint(eager=True)  # ids must be identical for both passes below
+    counts = raw.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = raw.join(offsets, ["_file", "_block"]).select(
+        "_file", "_size", "_line", (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).alias("_row_number")
+    )
+    if header:
+        numbered = numbered.where(F.col("_row_number") > 1)
+    return numbered.select(
+        F.col("_file").alias("_source_file"),
+        ingested_at.alias("_ingested_at"),
+        F.col("_row_number").cast("bigint").alias("_row_number"),
+        F.make_valid_utf8(F.regexp_replace("_line", r"\r\z", "")).alias("raw_line"),
+    )

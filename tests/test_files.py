@@ -53,3 +53,36 @@ def test_store_listing_is_recursive(spark, tmp_path):
     write_file(str(tmp_path / "store" / "f2.json"), ["{}"])
     got = sorted(r["path"] for r in read_store(spark, str(tmp_path / "store")).collect())
     assert got == ["a/b/f1.csv", "f2.json"]
+
+
+def test_numbered_lines_across_blocks_match_python(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from lakeloom.sources.files import numbered_lines
+
+    docs = {
+        "a.csv": b"".join(b"line %d,x,y\r\n" % i for i in range(1, 200)),
+        "b.csv": b"first\nsecond\r\n\r\nlast",
+        "c.csv": b"",
+        "d.csv": b"\xff\xfebad\nok\n",
+    }
+    root = tmp_path / "feed"
+    root.mkdir()
+    for name, data in docs.items():
+        (root / name).write_bytes(data)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    spark.conf.set("spark.sql.files.openCostInBytes", "16")
+    try:
+        rows = numbered_lines(spark, str(root), F.lit(None).cast("timestamp")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    got = sorted((r["_source_file"].rsplit("/", 1)[1], r["_row_number"], r["raw_line"]) for r in rows)
+    want = []
+    for name, data in docs.items():
+        text = data.decode("utf-8", errors="replace")
+        parts = text.split("\n")
+        if parts[-1] == "":
+            parts = parts[:-1]
+        want += [(name, i + 1, p[:-1] if p.endswith("\r") else p) for i, p in enumerate(parts)]
+    assert got == sorted(want)
