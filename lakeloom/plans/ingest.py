@@ -107,9 +107,12 @@ def land_files(
 
 
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was written there yet."""
+    from pyspark.errors import AnalysisException
+
     try:
         return spark.read.parquet(path)
-    except Exception:
+    except AnalysisException:
         return None
 
 

@@ -33,14 +33,19 @@ def _good_lines(spark: SparkSession, base: str) -> DataFrame:
     return legacy.exploded_lines(files.where(legacy.file_is_well_formed(F.col("_lines"))))
 
 
-def legacy_union_sort(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Data lines of all well-formed legacy files, duplicates kept, sorted as text.
+def legacy_union_sort(
+    spark: SparkSession, base: str, drop_duplicates: bool = False, out: str | None = None
+) -> DataFrame:
+    """Data lines of all well-formed legacy files sorted on all ten fields as
+    text; duplicates are kept unless ``drop_duplicates``.
 
     The sorted rows are written as delimited text with a header: a
     range-partitioned, globally ordered set of part files.
     """
     out = out or session.new_run_dir(spark, "legacy_union_sort")
     rows = legacy.text_fields(_good_lines(spark, base))
+    if drop_duplicates:
+        rows = rows.dropDuplicates(legacy.TEXT_FIELDS)
     ranked = dense_keys(rows, legacy.TEXT_FIELDS, "pos", start=1)
     ranked.orderBy("pos").select(*legacy.TEXT_FIELDS).write.mode("overwrite").options(
         header=True, lineSep="\r\n", quote="", emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
