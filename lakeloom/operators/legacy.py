@@ -122,10 +122,10 @@ def exploded_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def text_fields(lines: DataFrame) -> DataFrame:
-    """The ten fields of each line as strings, in header order."""
+def text_fields(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The ten fields of each line as strings, in header order (plus ``keep``)."""
     parts = F.split(F.col("raw_line"), ",", -1)
-    return lines.select(*[F.get(parts, i).alias(n) for i, n in enumerate(TEXT_FIELDS)])
+    return lines.select(*[F.get(parts, i).alias(n) for i, n in enumerate(TEXT_FIELDS)], *(keep or []))
 
 
 def typed_rows(lines: DataFrame) -> DataFrame:

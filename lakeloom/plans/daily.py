@@ -124,11 +124,10 @@ def daily_batch_run(
     def advance_watermark():
         silver = spark.read.parquet(f"{out}/silver_sales_records")
         batch = incremental.above_mark(silver, "order_date", state["mark"])
-        advanced = incremental.advance_mark(batch, "order_date", source, state["mark"], run_ts)
-        new_mark = advanced.select("new_watermark").collect()[0][0]
-        marks = incremental.set_mark(read_table(spark, base, WATERMARKS), source, new_mark, run_ts)
+        advanced = incremental.advance_mark(batch, "order_date", source, state["mark"], run_ts).collect()[0]
+        marks = incremental.set_mark(read_table(spark, base, WATERMARKS), source, advanced["new_watermark"], run_ts)
         marks.write.mode("overwrite").parquet(f"{out}/watermarks")
-        return advanced.select("batch_rows").collect()[0][0]
+        return advanced["batch_rows"]
 
     def collect_metrics():
         counts = [

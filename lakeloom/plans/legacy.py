@@ -43,10 +43,12 @@ def legacy_union_sort(
     range-partitioned, globally ordered set of part files.
     """
     out = out or session.new_run_dir(spark, "legacy_union_sort")
-    rows = legacy.text_fields(_good_lines(spark, base))
+    rows = legacy.text_fields(_good_lines(spark, base), keep=["path", "line_no"])
     if drop_duplicates:
         rows = rows.dropDuplicates(legacy.TEXT_FIELDS)
-    ranked = dense_keys(rows, legacy.TEXT_FIELDS, "pos", start=1)
+    # Rows equal in all ten fields are interchangeable; the file position only
+    # spreads a large group of copies over several range partitions.
+    ranked = dense_keys(rows, [*legacy.TEXT_FIELDS, "path", "line_no"], "pos", start=1)
     ranked.orderBy("pos").select(*legacy.TEXT_FIELDS).write.mode("overwrite").options(
         header=True, lineSep="\r\n", quote="", emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     ).csv(f"{out}/merged_sorted")
