@@ -57,3 +57,12 @@ def test_strict_coercion_fails_whole_file(spark):
     assert got == {"legacy/a/R1.csv": True, "legacy/e/R1.csv": False}
     typed = legacy.typed_rows(legacy.exploded_lines(f.where(F.col("path") == "legacy/a/R1.csv"))).collect()
     assert typed[1]["UnitPrice"] is not None and str(typed[1]["UnitPrice"]) == "1.50"
+
+
+def test_union_sort_positions_follow_text_order(spark, sf001, tmp_path):
+    from lakeloom.plans.legacy import legacy_union_sort
+
+    rows = legacy_union_sort(spark, sf001, out=str(tmp_path)).collect()
+    ordered = [tuple(r)[1:] for r in sorted(rows, key=lambda r: r["pos"])]
+    assert [r["pos"] for r in sorted(rows, key=lambda r: r["pos"])] == list(range(1, len(rows) + 1))
+    assert ordered == sorted(ordered, key=lambda t: tuple(x.encode("utf-8") for x in t))
