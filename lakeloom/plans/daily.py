@@ -50,8 +50,14 @@ def daily_batch_run(
     run_ts: datetime = RUN_TS,
     source: str = "sales_feed",
     out: str | None = None,
+    previous_silver: str | None = None,
 ) -> DataFrame:
-    """Run the day and return its task log."""
+    """Run the day and return its task log.
+
+    With ``previous_silver`` (the silver table of an earlier run) silver is
+    loaded incrementally: orders dated after the mark replace same-key rows
+    of the previous table. Without it the first run rebuilds silver in full.
+    """
     out = out or session.new_run_dir(spark, "daily_batch_run")
     dag_run_id = f"scheduled__{logical_ts.isoformat()}__{source}"
     log: list[tuple] = []
@@ -87,7 +93,13 @@ def daily_batch_run(
         classified = cleanse.classify(lines).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             cleanse.rejected_rows(classified, run_ts).write.mode("overwrite").parquet(f"{out}/silver_rejection_log")
-            sales.silver_from_classified(classified, run_ts).write.mode("overwrite").parquet(f"{out}/silver_sales_records")
+            rebuilt = sales.silver_from_classified(classified, run_ts)
+            if previous_silver:
+                target = spark.read.parquet(previous_silver)
+                batch = incremental.above_mark(rebuilt, "order_date", state["mark"])
+                incremental.guard_schema(target, batch)
+                rebuilt = incremental.upsert(target, batch, ["order_id"])
+            rebuilt.write.mode("overwrite").parquet(f"{out}/silver_sales_records")
         finally:
             classified.unpersist()
         return spark.read.parquet(f"{out}/silver_sales_records").count()
