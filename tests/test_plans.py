@@ -34,3 +34,19 @@ def test_scan_prunes_columns(spark, sf0001):
     text = plan_text(cube.quarter_month_sales(spark, sf0001))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", text).group(1)
     assert sorted(re.findall(r"(\w+):", schema)) == ["OrderDate", "SalesAmount"]
+
+
+def test_results_do_not_depend_on_partition_count(spark, sf0001):
+    from tests.compare import spark_rows
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = spark_rows(sales.monthly_revenue_by_country(spark, sf0001))
+        silver_one = spark_rows(sales.silver(spark, sf0001))
+        spark.conf.set("spark.sql.shuffle.partitions", "7")
+        seven = spark_rows(sales.monthly_revenue_by_country(spark, sf0001))
+        silver_seven = spark_rows(sales.silver(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == seven and silver_one == silver_seven
