@@ -252,3 +252,37 @@ def rejection_summary(spark: SparkSession, base: str) -> DataFrame:
     return rows.groupBy(
         F.col("_reason").alias("rejection_reason"), F.to_date("_ingested_at").alias("ingest_day")
     ).agg(F.count(F.lit(1)).alias("rejected_lines"), F.count_distinct("_source_file").alias("source_files"))
+
+
+def feed_file_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per bronze source file: loads, lines, valid and rejected lines,
+    distinct valid orders and their order-date range."""
+    rows = cleanse.classify(sales.bronze(spark, base))
+    valid = F.col("_reason").isNull()
+    return rows.groupBy(F.col("_source_file").alias("source_file")).agg(
+        F.min("_ingested_at").alias("first_ingested_at"),
+        F.count_distinct("_ingested_at").alias("loads"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(valid).alias("valid_lines"),
+        F.count_if(~valid).alias("rejected_lines"),
+        F.count_distinct(F.when(valid, F.col("order_id"))).alias("distinct_orders"),
+        F.min(F.when(valid, F.col("order_date"))).alias("min_order_date"),
+        F.max(F.when(valid, F.col("order_date"))).alias("max_order_date"),
+    )
+
+
+RESENT_FIELDS = ["order_date", "ship_date", "country_txt", "region_txt", "item_type_txt", "sales_channel_txt",
+                 "branch_txt", "category_txt", "units_sold", "unit_price", "unit_cost"]
+
+
+def resent_order_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Orders whose valid copies disagree: re-sent lines that changed any
+    field, with the number of copies and of distinct versions."""
+    rows = cleanse.valid_rows(cleanse.classify(sales.bronze(spark, base)))
+    per_order = rows.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("valid_copies"),
+        F.count_distinct(F.struct(*[F.col(c) for c in RESENT_FIELDS])).alias("versions"),
+        F.min("_ingested_at").alias("first_ingested_at"),
+        F.max("_ingested_at").alias("last_ingested_at"),
+    )
+    return per_order.where(F.col("versions") > 1)

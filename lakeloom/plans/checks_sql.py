@@ -188,3 +188,21 @@ SELECT reason AS rejection_reason, CAST(_ingested_at AS DATE) AS ingest_day, cou
        count(DISTINCT _source_file)::BIGINT AS source_files
 FROM classified WHERE reason IS NOT NULL GROUP BY 1, 2
 """
+
+FEED_FILE_PROFILE = "WITH" + CLASSIFIED_CTES + r"""
+SELECT _source_file AS source_file, min(_ingested_at) AS first_ingested_at, count(DISTINCT _ingested_at)::BIGINT AS loads,
+       count(*)::BIGINT AS lines, count(*) FILTER (WHERE reason IS NULL)::BIGINT AS valid_lines,
+       count(*) FILTER (WHERE reason IS NOT NULL)::BIGINT AS rejected_lines,
+       count(DISTINCT order_id) FILTER (WHERE reason IS NULL)::BIGINT AS distinct_orders,
+       min(order_date) FILTER (WHERE reason IS NULL) AS min_order_date, max(order_date) FILTER (WHERE reason IS NULL) AS max_order_date
+FROM classified GROUP BY 1
+"""
+
+RESENT_ORDERS_WITH_CHANGES = "WITH" + CLASSIFIED_CTES + r"""
+, v AS (SELECT * FROM classified WHERE reason IS NULL)
+SELECT order_id, count(*)::BIGINT AS valid_copies,
+       count(DISTINCT (order_date, ship_date, country_raw, region_raw, item_type_raw, sales_channel, branch_raw,
+                       category_raw, units_sold, unit_price, unit_cost))::BIGINT AS versions,
+       min(_ingested_at) AS first_ingested_at, max(_ingested_at) AS last_ingested_at
+FROM v GROUP BY 1 HAVING versions > 1
+"""
