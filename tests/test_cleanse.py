@@ -6,7 +6,6 @@ malformed.
 
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from lakeloom.operators import cleanse
 from lakeloom.plans.sales import silver_from_bronze

@@ -1,6 +1,5 @@
 """Quality checks on small rows made up for the tests, including NULLs."""
 
-from pyspark.sql import functions as F
 
 from lakeloom.operators import quality
 from tests.helpers import list_lines
