@@ -76,7 +76,13 @@ def verify_copies(manifest: DataFrame, copies: DataFrame) -> DataFrame:
     Returns (path, source_checksum, copy_checksum, status) with status
     'verified', 'mismatch' or 'missing'.
     """
-    copy_digests = copies.select(F.col("path").alias("_copy_path"), sha256_hex(F.col("content")).alias("copy_checksum"))
+    digests = copies.select("path", sha256_hex(F.col("content")).alias("copy_checksum"))
+    return verify_digests(manifest, digests)
+
+
+def verify_digests(manifest: DataFrame, copy_digests: DataFrame) -> DataFrame:
+    """``verify_copies`` on already computed copy digests (path, copy_checksum)."""
+    copy_digests = copy_digests.select(F.col("path").alias("_copy_path"), "copy_checksum")
     joined = manifest.join(copy_digests, manifest["path"] == copy_digests["_copy_path"], "left")
     return joined.select(
         "path",

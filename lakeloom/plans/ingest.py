@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lakeloom import session
 from lakeloom.functions.paths import landing_path
 from lakeloom.operators import ingest
+from lakeloom.operators.joins import broadcast_if_bounded
 from lakeloom.sources.tables import INGEST_LOG, LANDING_FILES, read_table
 
 LOGICAL_TS = datetime(2026, 3, 15, 0, 0, tzinfo=timezone.utc)
@@ -63,41 +64,66 @@ def land_files(
 ) -> DataFrame:
     """Land ``files`` not yet successfully logged; return this run's audit rows.
 
-    Steps: digest; skip (path, digest) pairs already logged as success;
-    append bytes to ``out/bronze_files`` by landing date (skipping copies
-    already stored); re-read the stored copies and compare digests; append
-    one audit row per file to ``out/ingest_audit``; raise at the end if any
-    file failed.
+    File bytes never cross a shuffle. Digests are computed where the bytes
+    are read, and every join (against the log and against copies already
+    stored) works on narrow (path, digest) rows. The bytes of the files to
+    land are then fetched with a semi-join against the size-checked manifest
+    and appended to ``out/bronze_files`` by landing date. Verification
+    re-reads only the landing-date partitions that can hold this run's
+    copies. One audit row per file is appended to ``out/ingest_audit``; the
+    run raises at the end if any file failed.
     """
     storage = f"{out}/bronze_files"
     audit_log = f"{out}/ingest_audit"
+    run_dir = f"{out}/_runs/{uuid.uuid4().hex[:12]}"
     prior = _existing(spark, audit_log)
     if prior is not None:
-        log = log.select(*[c for c in ingest.AUDIT_COLUMNS if c in log.columns]).unionByName(
-            prior.select(*[c for c in ingest.AUDIT_COLUMNS if c in log.columns])
-        )
-    todo = ingest.not_yet_landed(ingest.with_digest(files), log)
-    manifest_dir = f"{out}/_runs/{uuid.uuid4().hex[:12]}"
+        shared = [c for c in ingest.AUDIT_COLUMNS if c in log.columns]
+        log = log.select(*shared).unionByName(prior.select(*shared))
+
+    digests = ingest.with_digest(files).select("path", "checksum_sha256", "size_bytes")
+    todo = ingest.not_yet_landed(digests, log)
     todo.select("path", "checksum_sha256", "size_bytes", landing_path(F.col("path"), run_ts).alias("bronze_path")).write.parquet(
-        f"{manifest_dir}/manifest"
+        f"{run_dir}/manifest"
     )
-    manifest = spark.read.parquet(f"{manifest_dir}/manifest")
-    records = ingest.landing_records(todo, run_ts)
+    manifest = spark.read.parquet(f"{run_dir}/manifest")
+    keys = manifest.select(F.col("path").alias("source_path"), "checksum_sha256")
+
     stored = _existing(spark, storage)
+    to_store = keys
+    dates = {run_ts.astimezone(timezone.utc).date()}
     if stored is not None:
-        have = stored.select("source_path", "checksum_sha256").distinct()
-        records = records.join(have, ["source_path", "checksum_sha256"], "left_anti")
+        have = stored.select("source_path", "checksum_sha256", "landing_date")
+        already = have.join(keys, ["source_path", "checksum_sha256"], "left_semi")
+        dates |= {r[0] for r in already.select("landing_date").distinct().collect()}  # a few days at most
+        to_store = keys.join(have.select("source_path", "checksum_sha256"), ["source_path", "checksum_sha256"], "left_anti")
+
+    wanted = broadcast_if_bounded(to_store.withColumnRenamed("source_path", "path"))
+    fetched = ingest.with_digest(files.join(wanted.select("path"), "path", "left_semi"))
+    # A file that changed since its digest was taken is stored as it is now;
+    # its copy then fails verification against the manifest digest.
+    fetched = fetched.join(wanted.select("path", F.col("checksum_sha256").alias("_manifest_digest")), "path")
+    records = ingest.landing_records(
+        fetched.withColumn("checksum_sha256", F.col("_manifest_digest")).drop("_manifest_digest"), run_ts
+    )
     records.write.mode("append").partitionBy("landing_date").parquet(storage)
-    copies = spark.read.parquet(storage).join(
-        manifest.select(F.col("path").alias("source_path"), "checksum_sha256"), ["source_path", "checksum_sha256"], "left_semi"
+
+    copies = (
+        spark.read.parquet(storage)
+        .where(F.col("landing_date").isin(sorted(dates)))
+        .join(broadcast_if_bounded(keys), ["source_path", "checksum_sha256"], "left_semi")
+    )
+    # Digests first, so a copy stored twice by an interrupted run is
+    # de-duplicated as a narrow row rather than by moving its bytes.
+    copy_digests = copies.select(
+        F.col("source_path").alias("path"), ingest.sha256_hex(F.col("content")).alias("copy_checksum")
+    ).dropDuplicates(["path", "copy_checksum"])
+    verified = ingest.verify_digests(manifest.select("path", "checksum_sha256"), copy_digests).join(
+        manifest.select("path", "bronze_path", "size_bytes", "checksum_sha256"), "path"
     )
-    verified = ingest.verify_copies(
-        manifest.select("path", "checksum_sha256"),
-        copies.select(F.col("source_path").alias("path"), "content"),
-    ).join(manifest.select("path", "bronze_path", "size_bytes", "checksum_sha256"), "path")
     audit = ingest.audit_rows(verified.drop("source_checksum"), run_ts)
-    audit.write.parquet(f"{manifest_dir}/audit")
-    this_run = spark.read.parquet(f"{manifest_dir}/audit")
+    audit.write.parquet(f"{run_dir}/audit")
+    this_run = spark.read.parquet(f"{run_dir}/audit")
     this_run.write.mode("append").parquet(audit_log)
     if fail_on_error:
         failed = this_run.where(F.col("status") == ingest.STATUS_FAILED).select("source_filename").limit(20).collect()
