@@ -85,7 +85,10 @@ def daily_batch_run(
         return None
 
     def silver_build():
-        landed = spark.read.parquet(f"{out}/bronze_files").where(F.col("landed_at") == F.lit(run_ts).cast("timestamp"))
+        landed = spark.read.parquet(f"{out}/bronze_files").where(
+            (F.col("landing_date") == F.lit(run_ts.astimezone(timezone.utc).date()))
+            & (F.col("landed_at") == F.lit(run_ts).cast("timestamp"))
+        )
         records = landed.select(F.col("source_path").alias("path"), "content").where(ingest.is_feed_file(F.col("path")))
         new_lines = ingest.file_lines(records, F.lit(run_ts).cast("timestamp"))
         new_lines.write.mode("append").parquet(f"{out}/bronze_lines")

@@ -31,6 +31,7 @@ RUN_TS = datetime(2026, 3, 15, 2, 0, tzinfo=timezone.utc)
 
 
 def bronze(spark: SparkSession, base: str) -> DataFrame:
+    """The bronze feed lines, spread over the cores when they arrive in few partitions."""
     return spread(read_table(spark, base, FEED_LINES).select(*cleanse.BRONZE_COLUMNS))
 
 
@@ -62,14 +63,17 @@ def silver_from_valid(valid: DataFrame, loaded_at: datetime = RUN_TS) -> DataFra
 
 
 def silver(spark: SparkSession, base: str, loaded_at: datetime = RUN_TS) -> DataFrame:
+    """Silver computed from all bronze lines (not published)."""
     return silver_from_bronze(bronze(spark, base), loaded_at)
 
 
 def members(spark: SparkSession, base: str) -> DataFrame:
+    """Members of the six dimensions from the reference lists."""
     return dimensions.dimension_members(read_table(spark, base, LIST_LINES))
 
 
 def gold_fact(spark: SparkSession, base: str, loaded_at: datetime = RUN_TS) -> DataFrame:
+    """The sales fact computed from bronze and the reference lists (not published)."""
     return fact.build_fact(silver(spark, base, loaded_at), dimensions.name_lookup(members(spark, base)))
 
 
