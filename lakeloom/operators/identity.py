@@ -39,6 +39,7 @@ def dense_keys(
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # One offset row per range partition: bounded by ``n``, which this function chose.
     keyed = ordered.join(F.broadcast(offsets), "_part")
     return keyed.withColumn(key_col, (F.lit(start) + F.col("_offset") + F.col("_pos")).cast("bigint")).drop(
         "_mid", "_part", "_pos", "_offset"

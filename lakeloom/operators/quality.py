@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from lakeloom.functions.keys import UNKNOWN_KEY, UNKNOWN_NAME
 from lakeloom.functions.parse import is_digits
 from lakeloom.functions.text import strip_spaces
+from lakeloom.operators.joins import broadcast_if_bounded
 
 # Published column contracts: (name, Spark type, required not-null).
 SILVER_CONTRACT = [
@@ -166,7 +167,7 @@ def orphan_keys(fact: DataFrame, members: DataFrame) -> DataFrame:
     )
     known = members.select("dimension", F.col("member_key").alias("key_value"))
     return counted.where(F.col("key_value") != F.lit(UNKNOWN_KEY)).join(
-        F.broadcast(known), ["dimension", "key_value"], "left_anti"
+        broadcast_if_bounded(known), ["dimension", "key_value"], "left_anti"
     )
 
 

@@ -9,6 +9,7 @@ from lakeloom import session
 from lakeloom.functions.text import split_first_comma
 from lakeloom.operators import legacy
 from lakeloom.operators.identity import dense_keys
+from lakeloom.operators.joins import broadcast_if_bounded
 from lakeloom.sources.tables import LANDING_FILES, LIST_LINES, read_table
 
 
@@ -106,7 +107,8 @@ def legacy_star_load(spark: SparkSession, base: str, out: str | None = None) ->
         names[F.col("list_file")].alias("table_name"), parse_int(ident).alias("id"), ident.alias("_id_text"), name.alias("name")
     ).where(F.col("table_name").isNotNull())
     failed = lines.where(F.col("id").isNull()).select("table_name").distinct()
-    loaded = lines.join(F.broadcast(failed), "table_name", "left_anti").select("table_name", "id", "name")
+    # At most one row per reference list file.
+    loaded = lines.join(broadcast_if_bounded(failed), "table_name", "left_anti").select("table_name", "id", "name")
     for table in STAR_TABLES.values():
         loaded.where(F.col("table_name") == table).select("id", "name").write.mode("overwrite").parquet(f"{out}/dim_{table}")
     return spark.read.parquet(*[f"{out}/dim_{t}" for t in STAR_TABLES.values()]).limit(0).unionByName(

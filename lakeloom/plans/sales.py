@@ -17,6 +17,7 @@ from lakeloom import session
 from lakeloom.functions.keys import surrogate_key
 from lakeloom.operators import cleanse, dedup, dimensions, fact
 from lakeloom.operators.identity import dense_keys
+from lakeloom.operators.joins import broadcast_if_bounded
 from lakeloom.operators.quality import (
     SILVER_CONTRACT,
     assert_schema,
@@ -82,7 +83,7 @@ def fact_with_names(spark: SparkSession, base: str, dimension: str, key: str) ->
     names = dimensions.member_display_names(members(spark, base)).where(
         F.col("dimension") == dimension
     )
-    names = F.broadcast(names.select(F.col("member_key").alias(key), "display_name"))
+    names = broadcast_if_bounded(names.select(F.col("member_key").alias(key), "display_name"))
     # '-1' always resolves, even when a list lacks its Unknown row.
     return gold_fact(spark, base).join(names, key, "left").withColumn(
         "display_name",
