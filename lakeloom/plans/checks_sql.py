@@ -184,7 +184,7 @@ SELECT check_name, failures::BIGINT AS failures, failures = 0 AS passed, (SELECT
 """
 
 REJECTIONS_PER_REASON_AND_DAY = "WITH" + CLASSIFIED_CTES + r"""
-SELECT reason AS rejection_reason, CAST(_ingested_at AS DATE) AS ingest_day, count(*)::BIGINT AS rejected_lines,
+SELECT reason AS rejection_reason, CAST(timezone('UTC', _ingested_at) AS DATE) AS ingest_day, count(*)::BIGINT AS rejected_lines,
        count(DISTINCT _source_file)::BIGINT AS source_files
 FROM classified WHERE reason IS NOT NULL GROUP BY 1, 2
 """

@@ -25,13 +25,13 @@ FROM (VALUES ('sales_feed'), ('stream_feed'), ('legacy_sales')) v(s) WHERE s NOT
 """
 
 SALES_FEED_BATCH = "WITH" + SILVER_CTES + f"""
-SELECT * FROM silver WHERE CAST(order_date AS TIMESTAMPTZ) > {SALES_FEED_MARK}
+SELECT * FROM silver WHERE timezone('UTC', CAST(order_date AS TIMESTAMP)) > {SALES_FEED_MARK}
 """
 
 SALES_FEED_ADVANCE = "WITH" + SILVER_CTES + f"""
-, b AS (SELECT * FROM silver WHERE CAST(order_date AS TIMESTAMPTZ) > {SALES_FEED_MARK})
+, b AS (SELECT * FROM silver WHERE timezone('UTC', CAST(order_date AS TIMESTAMP)) > {SALES_FEED_MARK})
 SELECT 'sales_feed' AS source_name, {SALES_FEED_MARK} AS old_watermark,
-       greatest({SALES_FEED_MARK}, coalesce((SELECT max(CAST(order_date AS TIMESTAMPTZ)) FROM b), {SALES_FEED_MARK})) AS new_watermark,
+       greatest({SALES_FEED_MARK}, coalesce((SELECT max(timezone('UTC', CAST(order_date AS TIMESTAMP))) FROM b), {SALES_FEED_MARK})) AS new_watermark,
        (SELECT count(*) FROM b)::BIGINT AS batch_rows, TIMESTAMPTZ '2026-03-15 02:00:00+00' AS updated_at
 """
 
@@ -51,7 +51,7 @@ SILVER_AFTER_UPSERT = (
     + ","
     + SILVER_CTES
     + f"""
-, batch AS (SELECT * FROM silver WHERE CAST(order_date AS TIMESTAMPTZ) > {SALES_FEED_MARK})
+, batch AS (SELECT * FROM silver WHERE timezone('UTC', CAST(order_date AS TIMESTAMP)) > {SALES_FEED_MARK})
 SELECT * FROM target WHERE order_id NOT IN (SELECT order_id FROM batch)
 UNION ALL SELECT * FROM batch
 """
@@ -59,5 +59,5 @@ UNION ALL SELECT * FROM batch
 
 LATE_ORDERS_PER_MONTH = "WITH" + SILVER_CTES + f"""
 SELECT date_trunc('month', order_date)::DATE AS order_month, count(*)::BIGINT AS orders, sum(units_sold)::BIGINT AS units
-FROM silver WHERE CAST(order_date AS TIMESTAMPTZ) <= {SALES_FEED_MARK} GROUP BY 1
+FROM silver WHERE timezone('UTC', CAST(order_date AS TIMESTAMP)) <= {SALES_FEED_MARK} GROUP BY 1
 """

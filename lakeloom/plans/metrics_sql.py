@@ -3,7 +3,7 @@
 from lakeloom.plans.sales_sql import GOLD_CTES
 
 LAST_30_DAYS_TASK_HISTORY = """
-SELECT CAST(started_at AS DATE) AS run_day, task_id, count(*)::BIGINT AS attempts,
+SELECT CAST(timezone('UTC', started_at) AS DATE) AS run_day, task_id, count(*)::BIGINT AS attempts,
        count(*) FILTER (WHERE status = 'success')::BIGINT AS succeeded, count(*) FILTER (WHERE status = 'failed')::BIGINT AS failed,
        avg(epoch_us(finished_at) - epoch_us(started_at)) / 1e6 AS avg_duration_secs,
        sum(records_processed)::BIGINT AS records_processed
@@ -16,7 +16,7 @@ LAST_30_DAYS_PASS_RATES = """
 WITH l AS (
   SELECT DISTINCT * FROM check_results
   WHERE snapshot_at >= TIMESTAMPTZ '2026-03-02 00:00:00+00' AND snapshot_at < TIMESTAMPTZ '2026-04-01 00:00:00+00')
-SELECT CAST(snapshot_at AS DATE) AS check_day, test_name, count(*)::BIGINT AS runs,
+SELECT CAST(timezone('UTC', snapshot_at) AS DATE) AS check_day, test_name, count(*)::BIGINT AS runs,
        count(*) FILTER (WHERE lower(trim(status, ' ')) = 'pass')::BIGINT AS passes,
        count(*) FILTER (WHERE lower(trim(status, ' ')) = 'fail')::BIGINT AS failures,
        count(*) FILTER (WHERE lower(trim(status, ' ')) = 'error')::BIGINT AS errors,
