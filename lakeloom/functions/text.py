@@ -22,19 +22,9 @@ def positional_fields(line: Column, names: list[str]) -> list[Column]:
     return [F.coalesce(F.get(parts, i), F.lit("")).alias(n) for i, n in enumerate(names)]
 
 
-def before_first_comma(line: Column) -> Column:
-    """Text before the first comma (the whole line when there is none)."""
-    return F.substring_index(line, ",", 1)
-
-
 def split_first_comma(line: Column) -> tuple[Column, Column]:
     """(id, name) of a reference-list line split at its first comma, kept as written."""
     pos = F.instr(line, ",")
     ident = F.when(pos > 0, F.substring_index(line, ",", 1)).otherwise(line)
     name = F.when(pos > 0, F.substr(line, pos + 1)).otherwise(F.lit(None).cast("string"))
     return ident, name
-
-
-def field_count(line: Column, sep: str = ",") -> Column:
-    """Number of separator-delimited fields in ``line`` (an empty line has one)."""
-    return F.size(F.split(line, sep, -1))

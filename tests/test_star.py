@@ -66,3 +66,13 @@ def test_fact_has_one_row_per_silver_row(spark, sf001):
 
     silver = sales.silver(spark, sf001)
     assert sales.gold_fact(spark, sf001).count() == silver.count()
+
+
+def test_single_unknown_member_per_dimension(spark):
+    rows = [("country", "k1", "1", "Norvania"), ("country", "-1", "-1", "N/A"), ("region", "k2", "1", "North")]
+    members = spark.createDataFrame(rows, "dimension string, member_key string, member_id string, member_name string")
+    out = dimensions.with_single_unknown(members).collect()
+    unknown = [r for r in out if r["member_key"] == "-1"]
+    assert sorted(r["dimension"] for r in unknown) == sorted(dimensions.DIMENSION_FILES)
+    assert all(r["member_name"] == "Unknown" for r in unknown)
+    assert len(out) == 2 + len(dimensions.DIMENSION_FILES)
