@@ -78,8 +78,20 @@ def normalized(rows) -> list:
     return sorted(out, key=_key)
 
 
+def _instant_to_utc(v):
+    """PySpark returns TIMESTAMP values as naive datetimes in the process's
+    local zone; turn them into naive UTC (TIMESTAMP_NTZ values stay as they are)."""
+    if isinstance(v, dt.datetime) and v.tzinfo is None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return v
+
+
 def spark_rows(df) -> list:
-    return normalized([tuple(r) for r in df.collect()])
+    from pyspark.sql.types import TimestampType
+
+    instants = [isinstance(f.dataType, TimestampType) for f in df.schema.fields]
+    rows = [tuple(_instant_to_utc(v) if is_ts else v for v, is_ts in zip(r, instants)) for r in df.collect()]
+    return normalized(rows)
 
 
 def duck_rows(con, sql: str) -> list:
