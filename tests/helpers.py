@@ -11,6 +11,11 @@ def ts(*parts) -> datetime:
     return datetime(*parts, tzinfo=timezone.utc)
 
 
+def utc(value: datetime) -> datetime:
+    """A collected instant (naive, in the process's zone) as an aware UTC datetime."""
+    return value.astimezone(timezone.utc)
+
+
 def bronze(spark, lines):
     """Bronze rows from (file, ingested_at, row_number, raw_line) tuples."""
     return spark.createDataFrame(lines, BRONZE_SCHEMA)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeloom.functions.paths import landing_path
 from lakeloom.operators import ingest
 from lakeloom.plans.ingest import land_files
-from tests.helpers import ts
+from tests.helpers import ts, utc
 
 FILES = "path string, modification_time timestamp, content binary"
 LOG = (
@@ -81,7 +81,7 @@ def test_ingest_state_classes(spark):
     )
     got = {r["path"]: (r["state"], r["last_attempt_at"]) for r in ingest.ingest_state(files, log).collect()}
     assert got["a"][0] == "done" and got["b"][0] == "changed" and got["c"][0] == "retry" and got["d"] == ("new", None)
-    assert got["c"][1].day == 4
+    assert utc(got["c"][1]) == ts(2026, 1, 4)
 
 
 def _python_lines(path: str, content: bytes, header: bool):
