@@ -32,7 +32,6 @@ STATE_COLUMNS = [
 # Stored bronze bytes per silver bucket when the state is first built.
 BYTES_PER_BUCKET = 64 * 1024 * 1024
 MAX_BUCKETS = 4096
-MANIFEST_SCHEMA = "bucket int, version long"
 
 
 def bucket_of(order_id: F.Column, buckets: int) -> F.Column:
@@ -50,7 +49,7 @@ def _bucket_path(out: str, version: int, bucket: int) -> str:
 
 def current_buckets(spark: SparkSession, out: str, before_version: int | None = None) -> dict[int, int]:
     """bucket -> its latest version (optionally only versions < ``before_version``).
-    The manifest has at most one row per bucket and version."""
+    The manifest keeps one folder per version listing the buckets it rewrote."""
     manifest = spark.read.parquet(f"{out}/silver_manifest")
     if before_version is not None:
         manifest = manifest.where(F.col("version") < before_version)
@@ -90,16 +89,14 @@ def seed_state(bronze: DataFrame, out: str, buckets: int | None = None) -> None:
                                   payload=STATE_COLUMNS[1:])
     _write_buckets(latest, buckets, f"{out}/silver/v0")
     written = spark.read.parquet(f"{out}/silver/v0").select("bucket").distinct()
-    written.select("bucket", F.lit(0).cast("long").alias("version")).write.mode("overwrite").parquet(
-        f"{out}/silver_manifest"
-    )
+    written.write.mode("overwrite").parquet(f"{out}/silver_manifest/version=0")
 
 
-def upsert_batch(files: DataFrame, batch_id: int, out: str, run_ts: datetime) -> None:
+def upsert_batch(files: DataFrame, batch_id: int, out: str, run_ts: datetime, buckets: int | None = None) -> None:
     """Cleanse the feed files of one micro-batch and upsert them into the
     buckets they touch."""
     spark = files.sparkSession
-    buckets = bucket_count(spark, out)
+    buckets = buckets or bucket_count(spark, out)
     version = batch_id + 1
     lines = file_lines(files.where(is_feed_file(F.col("path"))), F.col("modification_time"))
     classified = cleanse.classify(lines).persist(StorageLevel.MEMORY_AND_DISK)
@@ -119,19 +116,20 @@ def upsert_batch(files: DataFrame, batch_id: int, out: str, run_ts: datetime) ->
         _write_buckets(merged, buckets, f"{out}/silver/v{version}")
     finally:
         classified.unpersist()
-    recorded = spark.read.parquet(f"{out}/silver_manifest").where(F.col("version") == version)
-    if recorded.limit(1).count() == 0:
-        spark.createDataFrame([(b, version) for b in sorted(touched)], MANIFEST_SCHEMA).write.mode("append").parquet(
-            f"{out}/silver_manifest"
-        )
+    # One manifest folder per version, replaced on replay, so recording is idempotent.
+    spark.createDataFrame([(b,) for b in sorted(touched)], "bucket int").write.mode("overwrite").parquet(
+        f"{out}/silver_manifest/version={version}"
+    )
 
 
 def start_silver_stream(files: DataFrame, out: str, checkpoint: str, run_ts: datetime, trigger: dict | None = None):
     """Start the streaming upsert of feed files into the silver buckets
     (``seed_state`` must have run for ``out``)."""
 
+    buckets = bucket_count(files.sparkSession, out)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, batch_id, out, run_ts)
+        upsert_batch(batch, batch_id, out, run_ts, buckets)
 
     writer = files.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
