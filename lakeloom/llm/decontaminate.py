@@ -114,7 +114,7 @@ class ItemMatcher:
                 yield item_id, edits, end - length, end
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1, min_chars: int = 25) -> DataFrame:
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.08, min_chars: int = 25) -> DataFrame:
     """One row per document and benchmark item that occurs in it.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns
@@ -152,7 +152,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float =
     return found
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.08) -> DataFrame:
     """``docs`` without those that hold a benchmark item; all columns stay."""
     leaks = checkpointed(benchmark_matches(docs, benchmark, error_rate).select("doc_id").distinct())
     return docs.join(broadcast_if_bounded(leaks), "doc_id", "left_anti")
