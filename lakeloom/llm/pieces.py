@@ -23,7 +23,7 @@ SPACE = "▁"
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 INFINITE = float("inf")
 START, CHARACTER_BYTES, NOT_REACHED, PREFIX = -1, -2, -3, -4
-CACHED_MOVES = 2_000_000
+CACHED_UNITS, CACHED_MOVES = 300_000, 300_000
 
 
 def read_model(model: bytes) -> list[tuple[str, float, int]]:
@@ -44,6 +44,9 @@ def read_model(model: bytes) -> list[tuple[str, float, int]]:
     return [(p.piece, p.score, p.type) for p in spec.pieces]
 
 
+_transducers: dict[int, PieceTransducer] = {}  # of this Python worker, kept from task to task
+
+
 class PieceTransducer:
     """The compiled transducer: encode a text to ids, decode ids to the text."""
 
@@ -57,11 +60,19 @@ class PieceTransducer:
         self.text = [p for p, _, _ in pieces]
         self.scores = {p: pieces[i][1] for p, i in arcs.items()}
         self.bytes = {int(p[1:-1], 16): i for i, (p, _, kind) in enumerate(pieces) if kind == BYTE}
-        self.weights: dict[tuple[int, int], float] = {}
-        self.units = UnitCache(self._unit_ids)
+        self.weights: dict[int, float] = {}  # by last piece * vocabulary size + next piece
+        self.units = UnitCache(self._unit_ids, CACHED_UNITS)
         raw = {i: bytes([b]) for b, i in self.bytes.items()}
         self.surface = [raw.get(i, p.replace(SPACE, " ").encode() if p in arcs else b"") for i, p in enumerate(self.text)]
 
+    @classmethod
+    def of(cls, pieces: list[tuple[str, float, int]]) -> PieceTransducer:
+        key = hash(tuple(pieces))
+        if key not in _transducers:
+            _transducers.clear()
+            _transducers[key] = cls(pieces)
+        return _transducers[key]
+
     def merged(self, text: str) -> list[str]:
         """``text`` after the model's merges: the best-scored neighbours join first, leftmost of equals."""
         parts = list(text)
@@ -82,7 +93,7 @@ class PieceTransducer:
         if len(self.weights) >= CACHED_MOVES:
             self.weights.clear()
         a, b = self.text[last], self.text[piece]
-        found = self.weights[last, piece] = 0.0 if self.merged(a + b) == [a, b] else INFINITE
+        found = self.weights[last * len(self.text) + piece] = 0.0 if self.merged(a + b) == [a, b] else INFINITE
         return found
 
     def shortest_path(self, text: str) -> list[int]:
@@ -90,7 +101,7 @@ class PieceTransducer:
         size = len(text)
         written, began = [NOT_REACHED] * (size + 1), [0] * (size + 1)  # the last arc into each place
         written[0] = START
-        arcs, weights, weight = self.arcs, self.weights, self.weight
+        arcs, weights, weight, size_of_vocabulary = self.arcs, self.weights, self.weight, len(self.text)
         for start in range(size):
             last = written[start]
             if last == NOT_REACHED:
@@ -104,7 +115,7 @@ class PieceTransducer:
                 if piece == PREFIX and end == start + 1:
                     written[end], began[end] = CHARACTER_BYTES, start
                 if piece >= 0 and written[end] == NOT_REACHED:
-                    move = weights.get((last, piece))
+                    move = weights.get(last * size_of_vocabulary + piece)
                     if (weight(last, piece) if move is None else move) == 0:
                         written[end], began[end] = piece, start
         path: list[int] = []
@@ -140,7 +151,7 @@ def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(read_model(model))
 
     def convert(rows: Iterator[tuple]) -> Iterator[tuple]:
-        transducer = PieceTransducer(shared.value)
+        transducer = PieceTransducer.of(shared.value)
         for doc_id, text in rows:
             if text is None:
                 yield doc_id, None, None
