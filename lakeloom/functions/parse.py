@@ -2,7 +2,8 @@
 
 Spark's own casts are lenient in ways the feed must not be: ``try_cast``
 trims whitespace and accepts '2016' as a date, so every parser first checks
-the whole field against a pattern and only then casts.
+the whole field against a pattern and only then casts. Patterns end in ``\\z``,
+the very end of the text: ``$`` would also match before a final line break.
 """
 
 from __future__ import annotations
@@ -11,12 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted calendar layouts: ISO year-month-day and US month/day/year.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Legacy strict decimals carry at most two fraction digits.
-CENTS_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
+CENTS_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def parse_date(col: Column) -> Column:
@@ -58,4 +59,4 @@ def parse_cents(col: Column, type_name: str = "decimal(10,2)") -> Column:
 
 def is_digits(col: Column) -> Column:
     """True when the text is one or more ASCII digits."""
-    return col.rlike(r"^[0-9]+$")
+    return col.rlike(r"^[0-9]+\z")

@@ -46,13 +46,16 @@ def derived_amount(units: str, rate: str) -> F.Column:
     return (F.col(units).cast("decimal(10,0)") * F.col(rate)).try_cast(AMOUNT_TYPE)
 
 
-def build_fact(silver: DataFrame, lookup: DataFrame) -> DataFrame:
+def build_fact(silver: DataFrame, lookup: DataFrame, wanted: tuple[str, ...] | None = None) -> DataFrame:
     """One fact row per silver row. Each of the six names is matched, after
     stripping U+0020, case-sensitively against its dimension; a miss gets the
-    Unknown key '-1'. Lookups are small and broadcast after a size check."""
-    bounded = is_bounded(lookup)
+    Unknown key '-1'. Lookups are small and broadcast after a size check. A report
+    that needs some keys only names their dimensions in ``wanted``; the fact then
+    has no other keys."""
+    lookups = [x for x in FACT_LOOKUPS if wanted is None or x[0] in wanted]
+    bounded = bool(lookups) and is_bounded(lookup)
     fact = silver
-    for dim, col, key in FACT_LOOKUPS:
+    for dim, col, key in lookups:
         side = lookup.where(F.col("dimension") == dim).select(
             F.col("match_name").alias(f"_m_{dim}"), F.col("member_key").alias(key)
         )
@@ -64,7 +67,7 @@ def build_fact(silver: DataFrame, lookup: DataFrame) -> DataFrame:
         "order_id",
         "order_date",
         "ship_date",
-        *[F.coalesce(F.col(key), F.lit(UNKNOWN_KEY)).alias(key) for _, _, key in FACT_LOOKUPS],
+        *[F.coalesce(F.col(key), F.lit(UNKNOWN_KEY)).alias(key) for _, _, key in lookups],
         "units_sold",
         "unit_price",
         "unit_cost",

@@ -56,6 +56,13 @@ def not_yet_landed(files: DataFrame, log: DataFrame) -> DataFrame:
     return files.join(done, cond, "left_anti")
 
 
+# Columns of the stored files, partitioned by landing date.
+LANDED_SCHEMA = (
+    "source_path string, bronze_path string, checksum_sha256 string, size_bytes bigint, content binary, "
+    "landed_at timestamp, landing_date date"
+)
+
+
 def landing_records(files: DataFrame, run_ts: datetime) -> DataFrame:
     """Rows to store in bronze: bytes, source path, digest and dated landing path."""
     return files.select(

@@ -87,10 +87,6 @@ def assert_schema(df: DataFrame, contract: list[tuple[str, str, bool]], table: s
         raise ContractViolation(f"{table}: " + "; ".join(diffs))
 
 
-def _unpivot(df: DataFrame, ids: list[str], cols: list[str], name: str, value: str) -> DataFrame:
-    return df.unpivot(ids, cols, name, value) if ids else df.unpivot([], cols, name, value)
-
-
 def null_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, null_rows) for ``columns`` from one aggregate."""
     agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])

@@ -25,6 +25,7 @@ from lakeloom.sources.tables import (
     LIST_LINES,
     TERRITORIES,
     WATERMARKS,
+    append_run,
     read_table,
 )
 
@@ -113,7 +114,7 @@ def ship_before_order(spark: SparkSession, base: str) -> DataFrame:
 
 def amount_mismatch(spark: SparkSession, base: str, tolerance: str = "0.01") -> DataFrame:
     """Stored amounts a cent or more away from quantity × rate (sales fact and cube)."""
-    gold = sales.gold_fact(spark, base)
+    gold = sales.gold_fact(spark, base, dimensions_wanted=())
     cube_sales = read_table(spark, base, INTERNET_SALES)
     return quality.fact_amount_mismatches(gold, tolerance).unionByName(
         quality.cube_amount_mismatches(cube_sales, tolerance)
@@ -217,7 +218,8 @@ def gated_gold_publish(
 ) -> DataFrame:
     """Run every gating check; write gold only when all pass.
 
-    Check results are written (with the run time) before anything else, and
+    Check results are written (with the run time) before anything else; only this
+    run's results count, so a repaired run publishes again after a failed one, and
     gold is written to its location only when every failure count is zero,
     so a failing run leaves published tables untouched.
     """
@@ -227,10 +229,7 @@ def gated_gold_publish(
     gold = fact.build_fact(silver, dimensions.name_lookup(members)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         results = gate_checks(silver, members, gold)
-        results.withColumn("checked_at", F.lit(run_ts).cast("timestamp")).write.mode("append").parquet(
-            f"{out}/gate_results"
-        )
-        logged = spark.read.parquet(f"{out}/gate_results")
+        logged = append_run(results.withColumn("checked_at", F.lit(run_ts).cast("timestamp")), f"{out}/gate_results")
         failing = logged.where(F.col("failures") > 0).limit(1).count()
         published = failing == 0
         if published:

@@ -14,7 +14,6 @@ import time
 import uuid
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from lakeloom.operators import cleanse, dimensions, fact, incremental, ingest
 from lakeloom.plans import sales
 from lakeloom.plans.checks import gate_checks
 from lakeloom.plans.ingest import land_files
-from lakeloom.sources.tables import INGEST_LOG, LANDING_FILES, WATERMARKS, read_table
+from lakeloom.sources.tables import INGEST_LOG, LANDING_FILES, WATERMARKS, append_run, read_table
 
 LOGICAL_TS = datetime(2026, 3, 15, tzinfo=timezone.utc)
 RUN_TS = datetime(2026, 3, 15, 2, 0, tzinfo=timezone.utc)
@@ -70,7 +69,7 @@ def daily_batch_run(
             records = body()
             status, error = "success", None
         except Exception as exc:  # the log records the failure; later steps are skipped
-            records, status, error = None, "failed", f"{type(exc).__name__}: {str(exc)[:500]}"
+            records, status, error = None, "failed", f"{type(exc).__name__}: {exc}"
         finished = datetime.fromtimestamp(start.timestamp() + (time.perf_counter() - t0), timezone.utc)
         log.append((str(uuid.uuid4()), dag_run_id, task, status, start, finished, error, records))
         return status == "success"
@@ -85,26 +84,23 @@ def daily_batch_run(
         return None
 
     def silver_build():
-        landed = spark.read.parquet(f"{out}/bronze_files").where(
+        landed = spark.read.schema(ingest.LANDED_SCHEMA).parquet(f"{out}/bronze_files").where(
             (F.col("landing_date") == F.lit(run_ts.astimezone(timezone.utc).date()))
             & (F.col("landed_at") == F.lit(run_ts).cast("timestamp"))
         )
         records = landed.select(F.col("source_path").alias("path"), "content").where(ingest.is_feed_file(F.col("path")))
         new_lines = ingest.file_lines(records, F.lit(run_ts).cast("timestamp"))
         new_lines.write.mode("append").parquet(f"{out}/bronze_lines")
-        lines = sales.bronze(spark, base).unionByName(spark.read.parquet(f"{out}/bronze_lines"))
-        classified = cleanse.classify(lines).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            cleanse.rejected_rows(classified, run_ts).write.mode("overwrite").parquet(f"{out}/silver_rejection_log")
-            rebuilt = sales.silver_from_classified(classified, run_ts)
-            if previous_silver:
-                target = spark.read.parquet(previous_silver)
-                batch = incremental.above_mark(rebuilt, "order_date", state["mark"])
-                incremental.guard_schema(target, batch)
-                rebuilt = incremental.upsert(target, batch, ["order_id"])
-            rebuilt.write.mode("overwrite").parquet(f"{out}/silver_sales_records")
-        finally:
-            classified.unpersist()
+        lines = sales.bronze(spark, base).unionByName(spark.read.schema(new_lines.schema).parquet(f"{out}/bronze_lines"))
+        classified = cleanse.classify(lines)
+        cleanse.rejected_rows(classified, run_ts).write.mode("overwrite").parquet(f"{out}/silver_rejection_log")
+        rebuilt = sales.silver_from_classified(classified, run_ts)
+        if previous_silver:
+            target = spark.read.parquet(previous_silver)
+            batch = incremental.above_mark(rebuilt, "order_date", state["mark"])
+            incremental.guard_schema(target, batch)
+            rebuilt = incremental.upsert(target, batch, ["order_id"])
+        rebuilt.write.mode("overwrite").parquet(f"{out}/silver_sales_records")
         return spark.read.parquet(f"{out}/silver_sales_records").count()
 
     def silver_and_gold_tests():
@@ -114,10 +110,7 @@ def daily_batch_run(
         gold.write.mode("overwrite").parquet(f"{out}/_staging/fact_sales")
         staged = spark.read.parquet(f"{out}/_staging/fact_sales")
         results = gate_checks(silver, members, staged).withColumn("checked_at", F.lit(run_ts).cast("timestamp"))
-        results.write.mode("append").parquet(f"{out}/gate_results")
-        state["failures"] = spark.read.parquet(f"{out}/gate_results").where(
-            (F.col("checked_at") == F.lit(run_ts).cast("timestamp")) & (F.col("failures") > 0)
-        ).count()
+        state["failures"] = append_run(results, f"{out}/gate_results").where(F.col("failures") > 0).count()
         return state["failures"]
 
     def gold_build():
@@ -176,5 +169,4 @@ def daily_batch_run(
             log.append((str(uuid.uuid4()), dag_run_id, task, "upstream_failed", None, None, None, None))
             continue
         failed = not step(task, bodies[task])
-    spark.createDataFrame(log, TASK_LOG_SCHEMA).write.mode("append").parquet(f"{out}/task_runs")
-    return spark.read.parquet(f"{out}/task_runs")
+    return append_run(spark.createDataFrame(log, TASK_LOG_SCHEMA), f"{out}/task_runs")

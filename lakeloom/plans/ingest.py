@@ -19,7 +19,7 @@ from lakeloom import session
 from lakeloom.functions.paths import landing_path
 from lakeloom.operators import ingest
 from lakeloom.operators.joins import broadcast_if_bounded
-from lakeloom.sources.tables import INGEST_LOG, LANDING_FILES, read_table
+from lakeloom.sources.tables import INGEST_LOG, LANDING_FILES, append_run, read_table
 
 LOGICAL_TS = datetime(2026, 3, 15, 0, 0, tzinfo=timezone.utc)
 RUN_TS = datetime(2026, 3, 15, 2, 0, tzinfo=timezone.utc)
@@ -109,7 +109,7 @@ def land_files(
     records.write.mode("append").partitionBy("landing_date").parquet(storage)
 
     copies = (
-        spark.read.parquet(storage)
+        spark.read.schema(records.schema).parquet(storage)  # given, since a run without new files may have stored none
         .where(F.col("landing_date").isin(sorted(dates)))
         .join(broadcast_if_bounded(keys), ["source_path", "checksum_sha256"], "left_semi")
     )
@@ -126,12 +126,17 @@ def land_files(
     this_run = spark.read.parquet(f"{run_dir}/audit")
     this_run.write.mode("append").parquet(audit_log)
     if fail_on_error:
-        failed = this_run.where(F.col("status") == ingest.STATUS_FAILED).select("source_filename").limit(20).collect()
-        if failed:
-            raise IngestFailed("files failed to land: " + ", ".join(sorted(r[0] for r in failed)))
+        raise_if_failed(this_run, audit_log)
     return this_run
 
 
+def raise_if_failed(audit: DataFrame, audit_log: str) -> None:
+    """Raise with the number of failed files and the place where all are listed."""
+    failed = audit.where(F.col("status") == ingest.STATUS_FAILED).count()
+    if failed:
+        raise IngestFailed(f"{failed} files failed to land; {audit_log} lists each with its error")
+
+
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written there yet."""
     from pyspark.errors import AnalysisException
@@ -150,26 +155,40 @@ def bronze_file_ingest(
     out: str | None = None,
     fail_on_error: bool = True,
 ) -> DataFrame:
-    """Land every file modified since the logical date and return its audit rows."""
+    """Land every file modified since the logical date and return its audit rows.
+    The run's summary is stored beside them before any failure is raised."""
     out = out or session.new_run_dir(spark, "bronze_file_ingest")
     files = ingest.modified_since(_files(spark, base), logical_ts)
-    return land_files(spark, files, read_table(spark, base, INGEST_LOG), run_ts, out, fail_on_error)
+    audit = land_files(spark, files, read_table(spark, base, INGEST_LOG), run_ts, out, fail_on_error=False)
+    append_run(ingest.run_summary(audit), f"{out}/ingest_summary")
+    if fail_on_error:
+        raise_if_failed(audit, f"{out}/ingest_audit")
+    return audit
 
 
 def ingest_summary(
-    spark: SparkSession, base: str, logical_ts: datetime = LOGICAL_TS, run_ts: datetime = RUN_TS
+    spark: SparkSession,
+    base: str,
+    logical_ts: datetime = LOGICAL_TS,
+    run_ts: datetime = RUN_TS,
+    out: str | None = None,
 ) -> DataFrame:
-    """One summary row for an ingest run: files, bytes and sorted failed names."""
-    audit = bronze_file_ingest(spark, base, logical_ts, run_ts, fail_on_error=False)
-    return ingest.run_summary(audit)
+    """One summary row for an ingest run: files, bytes and sorted failed names;
+    zeros when nothing was new. Raises, after storing the row, when files failed."""
+    return ingest.run_summary(bronze_file_ingest(spark, base, logical_ts, run_ts, out))
 
 
 def bronze_line_load(
     spark: SparkSession, base: str, run_ts: datetime = RUN_TS, header: bool = False, out: str | None = None
 ) -> DataFrame:
-    """Turn feed files into numbered bronze lines and append them to the bronze table."""
+    """Turn feed files into numbered bronze lines and append them to the bronze table.
+    Files whose lines are there already are skipped, so a rerun adds nothing."""
     out = out or session.new_run_dir(spark, "bronze_line_load")
     files = _files(spark, base).where(ingest.is_feed_file(F.col("path")))
+    table = f"{out}/raw_sales_records"
+    loaded = _existing(spark, table)
+    if loaded is not None:
+        files = files.join(loaded.select(F.col("_source_file").alias("path")).distinct(), "path", "left_anti")
     lines = ingest.file_lines(files, F.lit(run_ts).cast("timestamp"), header)
-    lines.write.mode("append").parquet(f"{out}/raw_sales_records")
-    return spark.read.parquet(f"{out}/raw_sales_records")
+    lines.write.mode("append").parquet(table)
+    return spark.read.schema(lines.schema).parquet(table)

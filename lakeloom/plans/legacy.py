@@ -70,11 +70,12 @@ def _typed_load(spark: SparkSession, base: str, prefix: str = "legacy/") -> tupl
 
 def legacy_union_load(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Union legacy files into the typed legacy sales table; a file with any
-    line that fails to coerce loads no rows and is reported as failed."""
+    line that fails to coerce loads no rows and is reported as failed. The table is
+    replaced, so loading again gives the same rows."""
     out = out or session.new_run_dir(spark, "legacy_union_load")
     rows, status = _typed_load(spark, base)
-    rows.write.mode("append").parquet(f"{out}/legacy_sales")
-    status.where(F.col("status") == "failed").write.mode("append").parquet(f"{out}/legacy_load_failures")
+    rows.write.mode("overwrite").parquet(f"{out}/legacy_sales")
+    status.where(F.col("status") == "failed").write.mode("overwrite").parquet(f"{out}/legacy_load_failures")
     return spark.read.parquet(f"{out}/legacy_sales")
 
 

@@ -23,7 +23,7 @@ from lakeloom.operators.quality import (
     assert_schema,
     orphan_keys,
 )
-from lakeloom.sources.tables import FEED_LINES, LIST_LINES, read_table, spread
+from lakeloom.sources.tables import FEED_LINES, LIST_LINES, append_run, read_table, spread
 
 RUN_TS = datetime(2026, 3, 15, 2, 0, tzinfo=timezone.utc)
 
@@ -73,9 +73,13 @@ def members(spark: SparkSession, base: str) -> DataFrame:
     return dimensions.dimension_members(read_table(spark, base, LIST_LINES))
 
 
-def gold_fact(spark: SparkSession, base: str, loaded_at: datetime = RUN_TS) -> DataFrame:
-    """The sales fact computed from bronze and the reference lists (not published)."""
-    return fact.build_fact(silver(spark, base, loaded_at), dimensions.name_lookup(members(spark, base)))
+def gold_fact(
+    spark: SparkSession, base: str, loaded_at: datetime = RUN_TS, dimensions_wanted: tuple[str, ...] | None = None
+) -> DataFrame:
+    """The sales fact computed from bronze and the reference lists (not published).
+    Only the keys of ``dimensions_wanted`` are looked up (None: all six)."""
+    rows = silver(spark, base, loaded_at)
+    return fact.build_fact(rows, dimensions.name_lookup(members(spark, base)), dimensions_wanted)
 
 
 def fact_with_names(spark: SparkSession, base: str, dimension: str, key: str) -> DataFrame:
@@ -85,7 +89,7 @@ def fact_with_names(spark: SparkSession, base: str, dimension: str, key: str) ->
     )
     names = broadcast_if_bounded(names.select(F.col("member_key").alias(key), "display_name"))
     # '-1' always resolves, even when a list lacks its Unknown row.
-    return gold_fact(spark, base).join(names, key, "left").withColumn(
+    return gold_fact(spark, base, dimensions_wanted=(dimension,)).join(names, key, "left").withColumn(
         "display_name",
         F.when(F.col(key) == F.lit("-1"), F.lit("Unknown")).otherwise(F.col("display_name")),
     )
@@ -130,20 +134,16 @@ def silver_sales_build(
 ) -> DataFrame:
     """Full refresh of silver and the rejection log from all bronze lines.
 
-    Bronze is scanned and classified once; the classified rows are kept
-    (memory, spilling to disk) while both outputs are written. Silver's
-    column contract is checked before it is published.
+    Each output scans bronze for the columns it needs, which is cheaper at scale
+    than keeping every parsed line on the executors. Silver's column contract is
+    checked before it is published.
     """
     out = out or session.new_run_dir(spark, "silver_sales_build")
-    classified = cleanse.classify(bronze(spark, base)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rejects = cleanse.rejected_rows(classified, run_ts)
-        built = silver_from_classified(classified, run_ts)
-        assert_schema(built, SILVER_CONTRACT, "silver_sales_records")
-        rejects.write.mode("overwrite").parquet(f"{out}/silver_rejection_log")
-        built.write.mode("overwrite").parquet(f"{out}/silver_sales_records")
-    finally:
-        classified.unpersist()
+    classified = cleanse.classify(bronze(spark, base))
+    built = silver_from_classified(classified, run_ts)
+    assert_schema(built, SILVER_CONTRACT, "silver_sales_records")
+    cleanse.rejected_rows(classified, run_ts).write.mode("overwrite").parquet(f"{out}/silver_rejection_log")
+    built.write.mode("overwrite").parquet(f"{out}/silver_sales_records")
     return spark.read.parquet(f"{out}/silver_sales_records")
 
 
@@ -164,8 +164,7 @@ def silver_strict_validation(
     lines are appended to the rejection log."""
     out = out or session.new_run_dir(spark, "silver_strict_validation")
     rejects = cleanse.rejected_rows(cleanse.classify(bronze(spark, base), strict=True), run_ts)
-    rejects.write.mode("append").parquet(f"{out}/silver_rejection_log")
-    return spark.read.parquet(f"{out}/silver_rejection_log")
+    return append_run(rejects, f"{out}/silver_rejection_log")
 
 
 # ---------------------------------------------------------------- gold jobs
@@ -194,19 +193,15 @@ def gold_fact_build(
 ) -> DataFrame:
     """Sales fact partitioned by order month, published after an orphan-key check.
 
-    The fact is computed once and kept (memory, spilling to disk) while the
-    orphan check reads it and the publish writes it.
+    The fact is written to a staging folder, checked there, and published from it.
     """
     out = out or session.new_run_dir(spark, "gold_fact_build")
     mem = members(spark, base)
     built = fact.build_fact(silver(spark, base, run_ts), dimensions.name_lookup(mem))
-    built = built.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if orphan_keys(built, mem).limit(1).count():
-            raise ValueError("fact_sales has keys without a dimension row; not published")
-        fact.write_fact(built, f"{out}/fact_sales")
-    finally:
-        built.unpersist()
+    staged = append_run(built, f"{out}/_staging/fact_sales")
+    if orphan_keys(staged, mem).limit(1).count():
+        raise ValueError("fact_sales has keys without a dimension row; not published")
+    fact.write_fact(staged, f"{out}/fact_sales")
     return spark.read.parquet(f"{out}/fact_sales").select(*fact.FACT_COLUMNS)
 
 

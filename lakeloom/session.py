@@ -8,7 +8,6 @@ tests, a fresh temporary folder is created and recorded in the session.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,6 +60,8 @@ def work_root(spark: SparkSession) -> str:
         return explicit.rstrip("/")
     ckpt = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not ckpt:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         ckpt = tempfile.mkdtemp(prefix="lakeloom-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, ckpt)
         spark.sparkContext.setCheckpointDir(ckpt)
@@ -83,12 +84,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     target = conf_dir or (work_root(spark) + "/_rdd_checkpoints")
     spark.sparkContext.setCheckpointDir(target)
     return target
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python-side helpers can open local outputs."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

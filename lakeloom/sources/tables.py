@@ -6,6 +6,8 @@ DataFrames, so filters and projections applied later reach the Parquet scan.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 FEED_LINES = "feed_lines"
@@ -20,6 +22,20 @@ SALES_REASONS = "sales_reasons"
 CUBE_CUSTOMERS = "cube_customers"
 CUBE_PRODUCTS = "cube_products"
 TERRITORIES = "territories"
+PROMOTIONS = "promotions"
+CURRENCIES = "currencies"
+BRONZE_FILES = "bronze_files"
+
+
+def append_run(df: DataFrame, path: str) -> DataFrame:
+    """Append ``df`` to the log at ``path`` as one run, and return that run's rows only.
+
+    Each run is a folder ``run_id=<id>`` of its own, so the log reads as one table
+    with a ``run_id`` column while no run sees the rows of an earlier one.
+    """
+    folder = f"{path}/run_id={uuid.uuid4().hex[:12]}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def table_path(base: str, name: str) -> str:

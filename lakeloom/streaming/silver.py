@@ -50,7 +50,7 @@ def _bucket_path(out: str, version: int, bucket: int) -> str:
 def current_buckets(spark: SparkSession, out: str, before_version: int | None = None) -> dict[int, int]:
     """bucket -> its latest version (optionally only versions < ``before_version``).
     The manifest keeps one folder per version listing the buckets it rewrote."""
-    manifest = spark.read.parquet(f"{out}/silver_manifest")
+    manifest = spark.read.schema("bucket int, version int").parquet(f"{out}/silver_manifest")
     if before_version is not None:
         manifest = manifest.where(F.col("version") < before_version)
     rows = manifest.groupBy("bucket").agg(F.max("version").alias("version")).collect()
@@ -88,7 +88,7 @@ def seed_state(bronze: DataFrame, out: str, buckets: int | None = None) -> None:
     latest = dedup.latest_per_key(classified, ["order_id"], eligible=F.col("_reason").isNull(),
                                   payload=STATE_COLUMNS[1:])
     _write_buckets(latest, buckets, f"{out}/silver/v0")
-    written = spark.read.parquet(f"{out}/silver/v0").select("bucket").distinct()
+    written = spark.read.schema("bucket int").parquet(f"{out}/silver/v0").distinct()
     written.write.mode("overwrite").parquet(f"{out}/silver_manifest/version=0")
 
 
