@@ -128,10 +128,10 @@ def text_fields(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return lines.select(*[F.get(parts, i).alias(n) for i, n in enumerate(TEXT_FIELDS)], *(keep or []))
 
 
-def typed_rows(lines: DataFrame) -> DataFrame:
-    """Lines coerced to the typed legacy sales layout."""
+def typed_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Lines coerced to the typed legacy sales layout (after the columns ``keep``)."""
     parts = F.split(F.col("raw_line"), ",", -1)
-    return lines.select(*[_coerce(F.get(parts, i), kind).alias(target) for i, (target, _, kind) in enumerate(TYPED_MAPPING)])
+    return lines.select(*keep, *[_coerce(F.get(parts, i), kind).alias(target) for i, (target, _, kind) in enumerate(TYPED_MAPPING)])
 
 
 def error_rows(lines: DataFrame) -> DataFrame:

@@ -8,15 +8,16 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom import session
+from lakeloom.functions.paths import path_segment
 from lakeloom.functions.text import strip_spaces
 from lakeloom.operators import cleanse, dimensions, fact, quality
 from lakeloom.plans import sales
 from lakeloom.sources.tables import (
+    BRONZE_FILES,
     CHECK_RESULTS,
     CUBE_CUSTOMERS,
     CUBE_PRODUCTS,
@@ -224,21 +225,17 @@ def gated_gold_publish(
     so a failing run leaves published tables untouched.
     """
     out = out or session.new_run_dir(spark, "gated_gold_publish")
-    silver = sales.silver(spark, base, run_ts).persist(StorageLevel.MEMORY_AND_DISK)
+    silver = append_run(sales.silver(spark, base, run_ts), f"{out}/_staging/silver_sales_records")
     members = sales.members(spark, base)
-    gold = fact.build_fact(silver, dimensions.name_lookup(members)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        results = gate_checks(silver, members, gold)
-        logged = append_run(results.withColumn("checked_at", F.lit(run_ts).cast("timestamp")), f"{out}/gate_results")
-        failing = logged.where(F.col("failures") > 0).limit(1).count()
-        published = failing == 0
-        if published:
-            for dim in dimensions.DIMENSION_FILES:
-                dimensions.dimension_table(members, dim).write.mode("overwrite").parquet(f"{out}/dim_{dim}")
-            fact.write_fact(gold, f"{out}/fact_sales")
-    finally:
-        gold.unpersist()
-        silver.unpersist()
+    gold = append_run(fact.build_fact(silver, dimensions.name_lookup(members)), f"{out}/_staging/fact_sales")
+    results = gate_checks(silver, members, gold)
+    logged = append_run(results.withColumn("checked_at", F.lit(run_ts).cast("timestamp")), f"{out}/gate_results")
+    failing = logged.where(F.col("failures") > 0).limit(1).count()
+    published = failing == 0
+    if published:
+        for dim in dimensions.DIMENSION_FILES:
+            dimensions.dimension_table(members, dim).write.mode("overwrite").parquet(f"{out}/dim_{dim}")
+        fact.write_fact(gold, f"{out}/fact_sales")
     return logged.select(
         "check_name", "failures", (F.col("failures") == 0).alias("passed"), F.lit(published).alias("published")
     )
@@ -253,6 +250,26 @@ def rejection_summary(spark: SparkSession, base: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("rejected_lines"), F.count_distinct("_source_file").alias("source_files"))
 
 
+def rejection_by_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected and all bronze lines per feed and ingest day. A file's feed is the
+    store folder it was copied from; unregistered files have none."""
+    source = F.col("source_filename")
+    in_feed = source.startswith("source/") & (F.size(F.split(source, "/", -1)) >= 3)
+    feeds = read_table(spark, base, BRONZE_FILES).select(
+        F.col("bronze_path").alias("_source_file"), F.when(in_feed, path_segment(source, 2)).alias("feed")
+    )
+    # Lines are counted per file first, so only files meet the register.
+    per_file = cleanse.classify(sales.bronze(spark, base)).groupBy(
+        "_source_file", F.to_date("_ingested_at").alias("ingest_day")
+    ).agg(F.count_if(F.col("_reason").isNotNull()).alias("rejected"), F.count("*").alias("lines"))
+    return (
+        per_file.join(feeds, "_source_file", "left")
+        .groupBy("feed", "ingest_day")
+        .agg(F.sum("rejected").alias("rejected_lines"), F.sum("lines").alias("total_lines"))
+        .where("rejected_lines > 0")
+    )
+
+
 def feed_file_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per bronze source file: loads, lines, valid and rejected lines,
     distinct valid orders and their order-date range."""

@@ -189,6 +189,14 @@ SELECT reason AS rejection_reason, CAST(timezone('UTC', _ingested_at) AS DATE) A
 FROM classified WHERE reason IS NOT NULL GROUP BY 1, 2
 """
 
+REJECTIONS_PER_FEED_AND_DAY = "WITH" + CLASSIFIED_CTES + r"""
+, f AS (SELECT bronze_path, CASE WHEN source_filename LIKE 'source/%' AND len(string_split(source_filename, '/')) >= 3
+        THEN string_split(source_filename, '/')[2] END AS feed FROM bronze_files)
+SELECT feed, CAST(timezone('UTC', _ingested_at) AS DATE) AS ingest_day,
+       count(*) FILTER (WHERE reason IS NOT NULL)::BIGINT AS rejected_lines, count(*)::BIGINT AS total_lines
+FROM classified LEFT JOIN f ON bronze_path = _source_file GROUP BY 1, 2 HAVING count(*) FILTER (WHERE reason IS NOT NULL) > 0
+"""
+
 FEED_FILE_PROFILE = "WITH" + CLASSIFIED_CTES + r"""
 SELECT _source_file AS source_file, min(_ingested_at) AS first_ingested_at, count(DISTINCT _ingested_at)::BIGINT AS loads,
        count(*)::BIGINT AS lines, count(*) FILTER (WHERE reason IS NULL)::BIGINT AS valid_lines,

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom import session
+from lakeloom.functions.keys import UNKNOWN_KEY
 from lakeloom.functions.text import split_first_comma
-from lakeloom.operators import legacy
+from lakeloom.operators import fact, legacy
 from lakeloom.operators.identity import dense_keys
 from lakeloom.operators.joins import broadcast_if_bounded
-from lakeloom.sources.tables import LANDING_FILES, LIST_LINES, read_table
+from lakeloom.operators.quality import orphan_keys
+from lakeloom.plans import sales
+from lakeloom.sources.published import publish
+from lakeloom.sources.tables import LANDING_FILES, LIST_LINES, append_run, read_table
 
 
 def _legacy_files(spark: SparkSession, base: str, prefix: str = "legacy/") -> DataFrame:
@@ -56,7 +60,9 @@ def legacy_union_sort(
     return ranked.select("pos", *legacy.TEXT_FIELDS)
 
 
-def _typed_load(spark: SparkSession, base: str, prefix: str = "legacy/") -> tuple[DataFrame, DataFrame]:
+def _typed_load(
+    spark: SparkSession, base: str, prefix: str = "legacy/", keep: tuple[str, ...] = ()
+) -> tuple[DataFrame, DataFrame]:
     """(typed rows of files that load, per-file load status)."""
     files = _legacy_files(spark, base, prefix)
     ok = legacy.file_is_well_formed(F.col("_lines")) & F.forall(
@@ -64,7 +70,7 @@ def _typed_load(spark: SparkSession, base: str, prefix: str = "legacy/") -> tupl
     )
     flagged = files.withColumn("_loads", ok)
     status = flagged.select("path", F.when(F.col("_loads"), F.lit("loaded")).otherwise(F.lit("failed")).alias("status"))
-    rows = legacy.typed_rows(legacy.exploded_lines(flagged.where("_loads")))
+    rows = legacy.typed_rows(legacy.exploded_lines(flagged.where("_loads")), keep)
     return rows, status
 
 
@@ -153,3 +159,59 @@ def legacy_mixed_union(spark: SparkSession, base: str, out: str | None = None) -
     second = legacy.map_columns(as_text.where(F.col("path").endswith("/R2.csv")), csv_mapping).withColumn("input", F.lit("R2.csv"))
     typed = table.select(*[F.col(s).cast(k).alias(t) for t, s, k in TABLE_MAPPING]).withColumn("input", F.lit("typed_table"))
     return first.unionByName(second).unionByName(typed)
+
+
+# Legacy id column of each dimension; legacy files hold no branch or category.
+LEGACY_IDS = {"country": "Country", "region": "Region", "product": "ItemType", "channel": "SalesChannel"}
+
+
+def legacy_history_migration(
+    spark: SparkSession, base: str, run_ts: datetime = sales.RUN_TS, out: str | None = None
+) -> DataFrame:
+    """The sales fact with the legacy orders beside the daily ones.
+
+    A legacy order takes its latest copy (by file time, path and line) with units
+    above zero, and resolves its numeric ids through the reference lists, Unknown on
+    a miss. Daily orders win over legacy ones of the same id. Files that fail to load
+    are listed in ``legacy_load_failures``; the fact is published only if every key
+    exists in its dimension.
+    """
+    out = out or session.new_run_dir(spark, "legacy_history_migration")
+    rows, status = _typed_load(spark, base, keep=("path", "line_no"))
+    append_run(status.where(F.col("status") == "failed"), f"{out}/legacy_load_failures")
+    times = read_table(spark, base, LANDING_FILES).select("path", "modification_time")
+    columns = [name for name, _, _ in legacy.TYPED_MAPPING if name != "OrderID"]
+    orders = (
+        rows.where("UnitsSold > 0")
+        .join(times, "path")
+        .groupBy("OrderID")
+        .agg(F.max_by(F.struct(*columns), F.struct("modification_time", "path", "line_no")).alias("last"))
+        .select(F.col("OrderID").cast("string").alias("order_id"), "last.*")
+    )
+    members = sales.members(spark, base)
+    for dimension, column in LEGACY_IDS.items():
+        ids = members.where(F.col("dimension") == dimension).groupBy(F.col("member_id").alias(f"_{dimension}")).agg(
+            F.min("member_key").alias(f"{dimension}_key")
+        )
+        orders = orders.join(broadcast_if_bounded(ids), F.col(column).cast("string") == F.col(f"_{dimension}"), "left")
+    unknown = F.lit(UNKNOWN_KEY)
+    history = orders.select(
+        "order_id",
+        F.col("OrderDate").alias("order_date"),
+        F.col("ShipDate").alias("ship_date"),
+        *[F.coalesce(f"{dimension}_key", unknown).alias(f"{dimension}_key") for dimension in LEGACY_IDS],
+        unknown.alias("branch_key"),
+        unknown.alias("category_key"),
+        F.col("UnitsSold").alias("units_sold"),
+        F.col("UnitPrice").alias("unit_price"),
+        F.col("UnitCost").alias("unit_cost"),
+        fact.derived_amount("UnitsSold", "UnitPrice").alias("total_revenue"),
+        fact.derived_amount("UnitsSold", "UnitCost").alias("total_cost"),
+        F.lit(run_ts).cast("timestamp").alias("_loaded_at"),
+        F.lit("legacy").alias("origin"),
+    )
+    daily = append_run(sales.gold_fact(spark, base, run_ts).withColumn("origin", F.lit("daily")), f"{out}/_staging/daily")
+    merged = append_run(daily.unionByName(history.join(daily, "order_id", "left_anti")), f"{out}/_staging/fact_sales")
+    if orphan_keys(merged, members).limit(1).count():
+        raise ValueError("fact_sales has keys without a dimension row; not published")
+    return publish(merged, out, "fact_sales")
