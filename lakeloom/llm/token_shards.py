@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.llm.common import UnitCache, map_rows
 
+CACHED_WORDS = 1_200_000
 BLOCK = 512  # bits per running count
 STRIDE = 1 << 16  # ids moved at once, so that they stay in the processor's cache
 SHARD_TOKENS = 4_000_000
@@ -156,8 +158,9 @@ class UnitEncoder:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.first = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
-        self.after_space = UnitCache(lambda word: self.first(" " + word))
+        code = "H" if self.dtype.itemsize == 2 else "I"
+        self.first = lambda text: array(code, tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self.after_space = UnitCache(lambda word: self.first(" " + word), CACHED_WORDS)
 
     @classmethod
     def of(cls, tokenizer_json: str) -> UnitEncoder:
