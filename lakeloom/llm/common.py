@@ -21,6 +21,8 @@ ARROW_TYPES = {
     "array<long>": pa.list_(pa.int64()),
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Rows and text bytes a task turns into Python objects at once.
 SLICE_ROWS = 512
 FLUSH_ROWS = 4096
@@ -80,10 +82,17 @@ class UnitCache(dict):
 
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back: later steps
-    neither recompute it nor depend on any one executor."""
-    path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    neither recompute it nor depend on any one executor. The shuffle files behind
+    it are of no more use then, so Spark is told to remove them right away."""
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

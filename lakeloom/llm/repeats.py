@@ -135,18 +135,27 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
 
 
 def merge_transforms(transforms: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """(shard of each row, starts of the intervals with ``WINDOW`` bytes in common) in merged order."""
-    shard = np.repeat(np.arange(len(transforms), dtype=np.uint16), [len(t) for t in transforms])
-    before = np.empty(len(shard), np.uint8)
-    interval = np.zeros(len(shard), np.int32)
+    """(rows in merged order, starts of the intervals with ``WINDOW`` bytes in common).
+
+    A row is a place in the joined transforms. Each round reads the byte before every
+    row, orders the rows by it, and steps each row back by that byte within its own
+    shard (the last-to-first mapping); the shards' own orders are never sorted anew.
+    """
+    joined = np.concatenate(transforms)
+    back, base = np.empty(len(joined), np.int32), 0
+    for t in transforms:
+        back[base + np.argsort(t, kind="stable")] = np.arange(base, base + len(t), dtype=np.int32)
+        base += len(t)
+    rows = np.arange(len(joined), dtype=np.int32)
+    interval = np.zeros(len(joined), np.int32)
+    new = np.ones(len(joined), bool)
     for _ in range(WINDOW):
-        by_shard = np.argsort(shard, kind="stable")
-        before[by_shard] = np.concatenate(transforms)  # the next unread byte of each row's transform
+        before = joined[rows]
         order = np.argsort(before, kind="stable")
-        byte, interval = before[order], interval[order]
-        new = (byte[1:] != byte[:-1]) | (interval[1:] != interval[:-1])
-        shard, interval = shard[order], np.concatenate([[0], np.cumsum(new, dtype=np.int32)])
-    return shard, np.flatnonzero(np.concatenate([[True], interval[1:] != interval[:-1]]))
+        byte, interval, rows = before[order], interval[order], back[rows[order]]
+        new[1:] = (byte[1:] != byte[:-1]) | (interval[1:] != interval[:-1])
+        interval = np.cumsum(new, dtype=np.int32)
+    return rows, np.flatnonzero(new)
 
 
 def first_owners(strings: list[bytes], owners: list[int]) -> list[np.ndarray]:
@@ -170,9 +179,8 @@ def first_owners(strings: list[bytes], owners: list[int]) -> list[np.ndarray]:
         places.append(left > WINDOW)
         whose.append(np.repeat(np.array([owners[i] for i in members], np.int64), lengths))
         base += len(text)
-    shard, starts = merge_transforms(transforms)
-    position = np.empty(base, np.int64)
-    position[np.argsort(shard, kind="stable")] = np.concatenate(orders)
+    rows, starts = merge_transforms(transforms)
+    position = np.concatenate(orders)[rows]
     whole, owner = np.concatenate(places), np.concatenate(whose)
     least = np.minimum.reduceat(np.where(whole[position], owner[position], NEVER), starts)
     first = np.empty(base, np.int64)
@@ -264,7 +272,9 @@ def drop_repeated_spans(docs: DataFrame) -> DataFrame:
         removed,
         {"doc_id": "long", "start": "long", "end": "long"},
     )
-    per_doc = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    per_doc = stored(
+        spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")), "repeated_spans"
+    )
     whole = copies.select("doc_id", F.lit(True).alias("is_copy"))
     marked = texts.join(per_doc, "doc_id", "left").join(broadcast_if_bounded(whole), "doc_id", "left")
 
