@@ -61,6 +61,7 @@ def map_rows(df: DataFrame, fn: Callable[[Iterator[tuple]], Iterable[tuple]], sc
                 out, size = [], 0
         if out:
             yield pack(out)
+        pa.default_memory_pool().release_unused()  # the worker lives on, beside others of its executor
 
     return df.mapInArrow(run, ", ".join(f"`{name}` {kind}" for name, kind in schema.items()))
 
@@ -89,7 +90,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     before = spark.conf.get(SHUFFLE_CLEANUP, "false")
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)

@@ -23,7 +23,7 @@ SPACE = "▁"
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 INFINITE = float("inf")
 START, CHARACTER_BYTES, NOT_REACHED, PREFIX = -1, -2, -3, -4
-CACHED_UNITS, CACHED_MOVES = 300_000, 300_000
+CACHED_UNITS, CACHED_MOVES = 200_000, 150_000
 
 
 def read_model(model: bytes) -> list[tuple[str, float, int]]:
@@ -57,6 +57,7 @@ class PieceTransducer:
         arcs = {p: i for i, (p, _, kind) in enumerate(pieces) if kind in (NORMAL, USER_DEFINED)}
         prefixes = {p[:n] for p in arcs for n in range(1, len(p))}
         self.arcs = dict.fromkeys(prefixes, PREFIX) | arcs
+        self.neighbours = {p[i : i + 2] for p in arcs for i in range(len(p) - 1)}
         self.text = [p for p, _, _ in pieces]
         self.scores = {p: pieces[i][1] for p, i in arcs.items()}
         self.bytes = {int(p[1:-1], 16): i for i, (p, _, kind) in enumerate(pieces) if kind == BYTE}
@@ -127,6 +128,9 @@ class PieceTransducer:
         return path[::-1]
 
     def _unit_ids(self, unit: str) -> bytes:
+        cuts = [i for i in range(1, len(unit)) if unit[i - 1 : i + 1] not in self.neighbours]
+        if cuts:  # no piece spans these places, so the parts are coded apart and shared with other units
+            return b"".join(self.units[unit[a:b]] for a, b in zip([0, *cuts], [*cuts, len(unit)], strict=True))
         return np.array(self.shortest_path(unit), "<i4").tobytes()
 
     def encode(self, text: str) -> np.ndarray:
