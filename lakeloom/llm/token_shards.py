@@ -150,6 +150,9 @@ class UnitEncoder:
     #: A space that starts no word: the cut would change what the tokenizer sees.
     LOOSE_SPACE = re.compile(r" (?:\s|$)")
     WORD_START = re.compile(r" (?=\S)")
+    LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+(?![^\\W\\d_])")
+    #: Signs and one line break before a letter: the break is a token of its own.
+    LINE_START = re.compile(r"[^\w\s]*\n(?=[A-Za-zÀ-ÖØ-öø-ÿ])")
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
@@ -159,8 +162,20 @@ class UnitEncoder:
         tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         code = "H" if self.dtype.itemsize == 2 else "I"
-        self.first = lambda text: array(code, tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        self.after_space = UnitCache(lambda word: self.first(" " + word), CACHED_WORDS)
+        self.whole = lambda text: array(code, tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self.first = UnitCache(lambda text: self._parts(text, "", self.first), CACHED_WORDS // 4)
+        self.after_space = UnitCache(lambda word: self._parts(word, " ", self.after_space), CACHED_WORDS)
+
+    def _parts(self, text: str, before: str, known: UnitCache) -> bytes:
+        """Ids of ``before + text``, from the parts before and after its first letters where
+        it has more: letters always end a token, and other words share the parts."""
+        found = self.LETTERS.match(text)
+        if found and found.end() < len(text):
+            return known[found[0]] + self.first[text[found.end() :]]
+        inner = None if found or before else self.LINE_START.match(text)
+        if inner:
+            return self.whole(text[: inner.end()]) + self.first[text[inner.end() :]]
+        return self.whole(before + text)
 
     @classmethod
     def of(cls, tokenizer_json: str) -> UnitEncoder:
@@ -172,7 +187,7 @@ class UnitEncoder:
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` in the encoder's dtype."""
         words = text.split(" ") if not self.LOOSE_SPACE.search(text) else self.WORD_START.split(text)
-        return self.first(words[0]) + b"".join(map(self.after_space.__getitem__, words[1:]))
+        return self.first[words[0]] + b"".join(map(self.after_space.__getitem__, words[1:]))
 
 
 def write_token_shards(
