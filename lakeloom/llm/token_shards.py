@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from lakeloom.llm.common import UnitCache, map_rows
 
 CACHED_WORDS = 1_200_000
+BYTE_SPACE = "Ġ"  # a space in the alphabet that byte-level vocabularies write bytes in
 BLOCK = 512  # bits per running count
 STRIDE = 1 << 16  # ids moved at once, so that they stay in the processor's cache
 SHARD_TOKENS = 4_000_000
@@ -163,6 +164,8 @@ class UnitEncoder:
         self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         code = "H" if self.dtype.itemsize == 2 else "I"
         self.whole = lambda text: array(code, tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        # Letters alone are not split further, so the tokenizer's model can take them as they are.
+        self.letters = lambda text: array(code, [token.id for token in tokenizer.model.tokenize(text)]).tobytes()
         self.first = UnitCache(lambda text: self._parts(text, "", self.first), CACHED_WORDS // 4)
         self.after_space = UnitCache(lambda word: self._parts(word, " ", self.after_space), CACHED_WORDS)
 
@@ -172,6 +175,8 @@ class UnitEncoder:
         found = self.LETTERS.match(text)
         if found and found.end() < len(text):
             return known[found[0]] + self.first[text[found.end() :]]
+        if found and text.isascii():
+            return self.letters(before.replace(" ", BYTE_SPACE) + text)
         inner = None if found or before else self.LINE_START.match(text)
         if inner:
             return self.whole(text[: inner.end()]) + self.first[text[inner.end() :]]
