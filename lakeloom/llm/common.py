@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ ARROW_TYPES = {
     "array<long>": pa.list_(pa.int64()),
 }
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Rows and text bytes a task turns into Python objects at once.
@@ -35,8 +37,10 @@ def map_rows(df: DataFrame, fn: Callable[[Iterator[tuple]], Iterable[tuple]], sc
     ``fn`` gets an iterator over the partition and yields output tuples in the
     order of ``schema`` (column name to Spark type). Memory stays bounded: rows
     are decoded in small slices and results leave in batches limited by count
-    and by the size of their strings.
+    and by the size of their strings. The session's limit for the batches that Spark
+    sends is lowered to the same size, since each task holds several copies of one.
     """
+    df.sparkSession.conf.set(BATCH_BYTES, str(FLUSH_BYTES))
     arrow = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in schema.items()])
     sized = [i for i, kind in enumerate(schema.values()) if kind in ("string", "binary") or kind.startswith("array")]
 
@@ -70,11 +74,11 @@ class UnitCache(dict):
     """Results of ``compute`` per text unit, worked out when first asked for. The
     cache starts over when full, so its memory is bounded whatever the corpus holds."""
 
-    def __init__(self, compute: Callable[[str], bytes], limit: int = 400_000):
+    def __init__(self, compute: Callable[[str], Any], limit: int = 400_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 
-    def __missing__(self, unit: str) -> bytes:
+    def __missing__(self, unit: str) -> Any:
         if len(self) >= self.limit:
             self.clear()
         found = self[unit] = self.compute(unit)

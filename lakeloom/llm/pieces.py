@@ -12,7 +12,9 @@ weight: the model's own segmentation, found as the shortest path over (min, +).
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
+from operator import add
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,8 +24,8 @@ from lakeloom.llm.common import UnitCache, map_rows
 SPACE = "▁"
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 INFINITE = float("inf")
-START, CHARACTER_BYTES, NOT_REACHED, PREFIX = -1, -2, -3, -4
-CACHED_UNITS, CACHED_MOVES = 200_000, 150_000
+START, CHARACTER_BYTES = -1, -2
+CACHED_UNITS, CACHED_MOVES, CACHED_PIECES = 200_000, 150_000, 20_000
 
 
 def read_model(model: bytes) -> list[tuple[str, float, int]]:
@@ -54,14 +56,14 @@ class PieceTransducer:
     UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
     def __init__(self, pieces: list[tuple[str, float, int]]):
-        arcs = {p: i for i, (p, _, kind) in enumerate(pieces) if kind in (NORMAL, USER_DEFINED)}
-        prefixes = {p[:n] for p in arcs for n in range(1, len(p))}
-        self.arcs = dict.fromkeys(prefixes, PREFIX) | arcs
+        self.arcs = arcs = {p: i for i, (p, _, kind) in enumerate(pieces) if kind in (NORMAL, USER_DEFINED)}
+        self.longest = max(map(len, arcs))
         self.neighbours = {p[i : i + 2] for p in arcs for i in range(len(p) - 1)}
         self.text = [p for p, _, _ in pieces]
         self.scores = {p: pieces[i][1] for p, i in arcs.items()}
         self.bytes = {int(p[1:-1], 16): i for i, (p, _, kind) in enumerate(pieces) if kind == BYTE}
         self.weights: dict[int, float] = {}  # by last piece * vocabulary size + next piece
+        self.stages = UnitCache(self._merge_stages, CACHED_PIECES)
         self.units = UnitCache(self._unit_ids, CACHED_UNITS)
         raw = {i: bytes([b]) for b, i in self.bytes.items()}
         self.surface = [raw.get(i, p.replace(SPACE, " ").encode() if p in arcs else b"") for i, p in enumerate(self.text)]
@@ -74,64 +76,84 @@ class PieceTransducer:
             _transducers[key] = cls(pieces)
         return _transducers[key]
 
-    def merged(self, text: str) -> list[str]:
-        """``text`` after the model's merges: the best-scored neighbours join first, leftmost of equals."""
-        parts = list(text)
+    def _merge_stages(self, piece: str) -> list[tuple[float, str, str]]:
+        """(score of the next merge, first part, last part) at each stage of building
+        ``piece``: the best-scored neighbours join first, leftmost of equals."""
+        parts, stages = list(piece), []
         scores = [self.scores.get(a + b, -INFINITE) for a, b in zip(parts, parts[1:], strict=False)]
         while scores and (best := max(scores)) > -INFINITE:
+            stages.append((best, parts[0], parts[-1]))
             at = scores.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
             del scores[at]
             for i in (at - 1, at):
                 if 0 <= i < len(scores):
                     scores[i] = self.scores.get(parts[i] + parts[i + 1], -INFINITE)
-        return parts
+        return [*stages, (-INFINITE, parts[0], parts[-1])]
 
     def weight(self, last: int, piece: int) -> float:
-        """Weight of the move from the state ``last`` along the arc ``piece``."""
-        if last < 0:  # the start, or the bytes of a character without a piece
-            return 0.0
+        """Weight of the move from the state ``last`` along the arc ``piece``: infinite if a
+        merge across their border comes first at any stage of building the two."""
         if len(self.weights) >= CACHED_MOVES:
             self.weights.clear()
-        a, b = self.text[last], self.text[piece]
-        found = self.weights[last * len(self.text) + piece] = 0.0 if self.merged(a + b) == [a, b] else INFINITE
+        before, after = self.stages[self.text[last]], self.stages[self.text[piece]]
+        i = j = 0
+        found = None
+        while found is None:
+            next_before, _, left = before[i]
+            next_after, right, _ = after[j]
+            across = self.scores.get(left + right, -INFINITE)
+            if across > next_before and across >= next_after:
+                found = INFINITE
+            elif next_before == next_after == -INFINITE:
+                found = 0.0
+            elif next_before >= next_after:
+                i += 1
+            else:
+                j += 1
+        self.weights[last * len(self.text) + piece] = found
         return found
 
     def shortest_path(self, text: str) -> list[int]:
-        """Ids on the path of least weight through the lattice of ``text``."""
-        size = len(text)
-        written, began = [NOT_REACHED] * (size + 1), [0] * (size + 1)  # the last arc into each place
-        written[0] = START
-        arcs, weights, weight, size_of_vocabulary = self.arcs, self.weights, self.weight, len(self.text)
-        for start in range(size):
-            last = written[start]
-            if last == NOT_REACHED:
-                continue
-            for end in range(start + 1, size + 1):
-                piece = arcs.get(text[start:end])
-                if piece is None:  # no arc reads on from here
-                    if end == start + 1:  # nor for this character: its bytes follow
-                        written[end], began[end] = CHARACTER_BYTES, start
+        """Ids on the path of least weight through the lattice of ``text``.
+
+        Moves weigh nothing or infinity, so the first path to arrive is a shortest one.
+        Long arcs are tried first. Only one path of finite weight leads to a place, so a
+        place that leads nowhere is left for good.
+        """
+        size, arcs, weights, vocabulary = len(text), self.arcs.get, self.weights.get, len(self.text)
+        path, places, closed = [START], [0], set()
+        while (start := places[-1]) < size:
+            last = path[-1]
+            for end in range(min(size, start + self.longest), start, -1):
+                piece = arcs(text[start:end])
+                if piece is None or end in closed:
+                    continue
+                move = weights(last * vocabulary + piece) if last >= 0 else 0.0
+                if (self.weight(last, piece) if move is None else move) == 0:
                     break
-                if piece == PREFIX and end == start + 1:
-                    written[end], began[end] = CHARACTER_BYTES, start
-                if piece >= 0 and written[end] == NOT_REACHED:
-                    move = weights.get(last * size_of_vocabulary + piece)
-                    if (weight(last, piece) if move is None else move) == 0:
-                        written[end], began[end] = piece, start
-        path: list[int] = []
-        end = size
-        while end > 0:
-            piece, start = written[end], began[end]
-            path.extend([piece] if piece >= 0 else [self.bytes[b] for b in reversed(text[start:end].encode())])
-            end = start
-        return path[::-1]
+            else:
+                end, piece = start + 1, CHARACTER_BYTES
+                if end in closed or arcs(text[start]) is not None:  # no way on from here
+                    closed.add(places.pop())
+                    path.pop()
+                    continue
+            path.append(piece)
+            places.append(end)
+        if CHARACTER_BYTES not in path:
+            return path[1:]
+        ids: list[int] = []
+        for start, piece in zip(places, path[1:], strict=False):
+            ids.extend([piece] if piece >= 0 else [self.bytes[b] for b in text[start].encode()])
+        return ids
 
     def _unit_ids(self, unit: str) -> bytes:
-        cuts = [i for i in range(1, len(unit)) if unit[i - 1 : i + 1] not in self.neighbours]
-        if cuts:  # no piece spans these places, so the parts are coded apart and shared with other units
-            return b"".join(self.units[unit[a:b]] for a, b in zip([0, *cuts], [*cuts, len(unit)], strict=True))
-        return np.array(self.shortest_path(unit), "<i4").tobytes()
+        pairs = list(map(add, unit, unit[1:]))
+        if self.neighbours.issuperset(pairs):
+            return array("i", self.shortest_path(unit)).tobytes()
+        # No piece spans the other places, so the parts are coded apart and shared with other units.
+        cuts = [i for i, pair in enumerate(pairs, 1) if pair not in self.neighbours]
+        return b"".join(self.units[unit[a:b]] for a, b in zip([0, *cuts], [*cuts, len(unit)], strict=True))
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of ``text`` (none for an empty text)."""
