@@ -28,7 +28,7 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows and text bytes a task turns into Python objects at once.
 SLICE_ROWS = 512
 FLUSH_ROWS = 4096
-FLUSH_BYTES = 8 << 20
+FLUSH_BYTES = 4 << 20
 
 
 def map_rows(df: DataFrame, fn: Callable[[Iterator[tuple]], Iterable[tuple]], schema: dict[str, str]) -> DataFrame:

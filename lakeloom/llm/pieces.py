@@ -25,7 +25,7 @@ SPACE = "▁"
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 INFINITE = float("inf")
 START, CHARACTER_BYTES = -1, -2
-CACHED_UNITS, CACHED_MOVES, CACHED_PIECES = 200_000, 150_000, 20_000
+CACHED_UNITS, CACHED_MOVES, CACHED_PIECES = 60_000, 100_000, 20_000
 
 
 def read_model(model: bytes) -> list[tuple[str, float, int]]:
