@@ -126,6 +126,14 @@ def test_site_lines(spark):
     assert by_id[30]["text"] is None and by_id[31]["text"] == "" and len(found) == 32
 
 
+def test_copies_of_a_document_keep_their_text(spark):
+    copied = "\n".join(f"line {i} of the " + "copied document " * 3 for i in range(20))
+    texts = [copied] * 30 + ["menu\n" + " ".join(f"w{i}x{j}" for j in range(80)) for i in range(20)]
+    found = {r["doc_id"]: r["text"] for r in lines.drop_site_boilerplate(frame(spark, texts)).collect()}
+    assert all(found[i] == copied for i in range(30))
+    assert not any("menu" in found[i] for i in range(30, 50))
+
+
 def test_text_measures(spark):
     for text in [*random_texts(5, 40, alphabet="ab \n#é"), "a b c a b c d", "x\nx\n \ny", "a b c"]:
         words = [w for w in (text or "").replace("\n", " ").split(" ") if w]
