@@ -145,7 +145,9 @@ class UnitEncoder:
 
     A byte-level tokenizer never joins what lies before a space with the word after
     it, so a text can be cut there, each distinct word encoded once and the ids
-    strung together. The result is the tokenizer's own.
+    strung together. Texts that hold an added token's string, such as an end mark,
+    are encoded whole, since that string is found before any cut. The result is the
+    tokenizer's own.
     """
 
     #: A space that starts no word: the cut would change what the tokenizer sees.
@@ -160,7 +162,8 @@ class UnitEncoder:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
+        added = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or r"(?!)")
         self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         code = "H" if self.dtype.itemsize == 2 else "I"
         self.whole = lambda text: array(code, tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -191,6 +194,8 @@ class UnitEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` in the encoder's dtype."""
+        if self.added.search(text):
+            return self.whole(text)
         words = text.split(" ") if not self.LOOSE_SPACE.search(text) else self.WORD_START.split(text)
         return self.first[words[0]] + b"".join(map(self.after_space.__getitem__, words[1:]))
 

@@ -217,8 +217,7 @@ def test_token_shards(spark, tmp_path):
 
     vocabulary = tokenizer_file("byte_bpe_50k.json").decode()
     tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True
-    texts = [*random_texts(6, 30, alphabet="the of  and\n\té'1,"), "a <|endoftext|> b", "x  y \n z "]
+    texts = [*random_texts(6, 30, alphabet="the of  and\n\té'1,"), "a <|endoftext|> b", "é<|endoftext|><|endoftext|>", "x  y \n z "]
     token_shards.write_token_shards(frame(spark, texts), str(tmp_path / "s"), vocabulary, shard_tokens=300)
     start, expected = 0, {}
     for i, text in enumerate(texts):
