@@ -152,6 +152,19 @@ def test_quality_rejects_depleted_texts(spark):
     assert all(found[i]["kept"] for i in range(20, 60)) and found[60]["base_failed"]
 
 
+def test_shared_lines_count_the_same_on_a_host_of_any_size(spark):
+    shared = "\n".join(f"s{i}a s{i}b s{i}c s{i}d" for i in range(20))
+    copied = " ".join(f"c{j}" for j in range(80))
+    texts = [f"{shared}\nown words {i}" for i in range(6)] + [copied] * 20 + [" ".join(f"w{i}x{j}" for j in range(80)) for i in range(200)]
+    found = {r["doc_id"]: r["kept"] for r in lines.judge_quality(frame(spark, texts)).collect()}
+    assert found == {i: i >= 6 for i in range(226)}
+
+
+def test_small_sites_lose_their_menu(spark):
+    found = lines.drop_site_boilerplate(frame(spark, [f"menu\nown {i}" for i in range(4)])).collect()
+    assert {r["text"] for r in found} == {f"own {i}" for i in range(4)}
+
+
 def test_language_accuracy_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     found = language.hold_out_languages(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out")
