@@ -18,8 +18,15 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language; fill in missing labels."""
-    found = language.detect_languages(docs, language.fit_trees(docs))
+    """Drop documents without a recognisable language; fill in missing labels.
+
+    If no document is labelled, there is nothing to learn languages from: then only
+    null texts and texts without a letter are dropped, and ``lang`` stays null.
+    """
+    trees = language.fit_trees(docs)
+    if not trees.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(COLUMNS)
+    found = language.detect_languages(docs, trees)
     kept = found.where(F.col("lang_pred") != language.UNDETERMINED)
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
 

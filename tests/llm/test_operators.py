@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lakeloom.llm import decontaminate, language, lines, pieces, repeats, simhash, surrogates, token_shards, url_rules
 from lakeloom.llm.common import connected_components
 from lakeloom.llm.corpus import tokenizer_file
@@ -181,6 +182,12 @@ def test_language_of_odd_texts(spark):
     assert language.detect_languages(frame(spark, ["of"]), language.fit_trees(labelled.where("false"))).first()["lang_pred"] == "und"
 
 
+def test_unlabelled_corpus_is_kept(spark):
+    docs = frame(spark, [None, "", "12 !", "words", "Ünï", "中"]).withColumns({"lang": F.lit(None).cast("string"), "source": F.col("host")})
+    found = corpus_pipeline.known_language(spark, docs, "").collect()
+    assert {(r["doc_id"], r["lang"]) for r in found} == {(3, None), (4, None), (5, None)}
+
+
 def test_url_rules(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("a.example.net", "/en/x", "block"), ("org", "", "block"), ("org", "", "allow"), (None, "/", "block")]
     urls = [f"HTTP://{h}{p}" for h in ("net", "example.NET", "a.example.net", "b.a.example.net", "xnet", "example.org", "net.", "a b.net") for p in ("", "/", "/en/", "/en/xy?q", "/EN/", "?/en/", "#")]
