@@ -105,6 +105,15 @@ def test_benchmark_matches(spark):
     assert found == {(0, 1, 0), (1, 1, 4), (5, 1, 0)}
 
 
+def test_benchmark_items_with_a_tenth_changed(spark):
+    rng = random.Random(8)
+    item = "".join(rng.choice("abcdefgh") for _ in range(100))
+    changed = ["".join("X" if i % 9 == 4 and i < 9 * n else ch for i, ch in enumerate(item)) for n in (9, 10, 11)]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {(r["doc_id"], r["edits"]) for r in decontaminate.benchmark_matches(frame(spark, changed), benchmark).collect()}
+    assert found == {(0, 9), (1, 10)}
+
+
 def test_bit_parallel_distance():
     rng = random.Random(4)
     for _ in range(60):
