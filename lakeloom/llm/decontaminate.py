@@ -122,7 +122,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float =
     item may differ by ``error_rate`` edits per character. Returns doc_id, item_id,
     edits (the least), and the start and end of that match in the normalised text.
 
-    Null and empty texts match nothing. Items of fewer than ``min_chars``
+    Null and empty texts match nothing; null ids are reported as null. Items of fewer than ``min_chars``
     characters say nothing about a leak and are left out. Repeated items give one
     row; of equally good places the first is reported. The items are searched in
     blocks of bounded size, so the benchmark may grow; each block reads the
@@ -135,7 +135,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float =
     found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        texts = sorted((r["item_id"], t) for r in rows if len(t := normalise(r["text"])) >= min_chars)
+        texts = [(r["item_id"], t) for r in rows if len(t := normalise(r["text"])) >= min_chars]
+        texts.sort(key=lambda item: item[1])  # ids may be null
         shared = spark.sparkContext.broadcast(texts)
 
         def search(rows: Iterator[tuple], shared=shared) -> Iterator[tuple]:

@@ -35,6 +35,8 @@ CELLS_PER_PARTITION = 16
 GROUP_BYTES = 8 << 20
 MULTIPLIERS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 NEVER = np.iinfo(np.int64).max
+# Rows without an id get one from their text, below this and so before all others.
+UNNAMED = np.iinfo(np.int64).min + (1 << 40)
 
 
 def window_anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -250,21 +252,26 @@ def drop_repeated_spans(docs: DataFrame) -> DataFrame:
     documents. Returns doc_id, n_bytes, n_removed, n_spans (runs of removed bytes),
     kept_sha256 (of the rest) and kept (the rest, as UTF-8 bytes).
 
-    Null texts count as empty; texts shorter than a window stay whole. Whole copies
+    A null doc_id sorts before all others: such rows stay whole, and later documents
+    lose what these hold. Null texts count as empty; texts shorter than a window stay whole. Whole copies
     of an earlier text are found by their digest and take no part in the search.
     """
     cells = CELLS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("data"))
+    unnamed = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) + F.lit(UNNAMED - (1 << 40))
+    texts = docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), unnamed).alias("doc_id"),
+        F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("data"),
+    )
     digests = texts.where(F.length("data") >= WINDOW).select("doc_id", F.unhex(F.md5("data")).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = stored(digests.join(first, "digest").where("doc_id > first").select("doc_id"), "text_copies")
+    copies = stored(digests.join(first, "digest").where(F.col("doc_id") > F.greatest("first", F.lit(UNNAMED - 1))).select("doc_id"), "text_copies")
     strings = stored(window_strings(texts.join(broadcast_if_bounded(copies), "doc_id", "left_anti"), cells), "window_strings")
     runs = earlier_windows(strings, cells)
 
     def removed(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, start, found in rows:
             for offset, count, owner in zip(found[::3], found[1::3], found[2::3], strict=True):
-                if owner < doc_id:
+                if owner < doc_id >= UNNAMED:
                     yield doc_id, start + offset, start + offset + count + WINDOW - 1
 
     spans = map_rows(
@@ -288,7 +295,8 @@ def drop_repeated_spans(docs: DataFrame) -> DataFrame:
                 at = max(at, end)
             kept.append(data[at:])
             rest = b"".join(kept)
-            yield doc_id, len(data), len(data) - len(rest), count, hashlib.sha256(rest).hexdigest(), rest
+            named = doc_id if doc_id >= UNNAMED else None
+            yield named, len(data), len(data) - len(rest), count, hashlib.sha256(rest).hexdigest(), rest
 
     kinds = {"doc_id": "long", "n_bytes": "long", "n_removed": "long", "n_spans": "long", "kept_sha256": "string", "kept": "binary"}
     return map_rows(marked.select("doc_id", "data", "spans.start", "spans.end", "is_copy"), finish, kinds)

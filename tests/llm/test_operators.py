@@ -60,6 +60,16 @@ def test_repeated_passages(spark):
     assert found == expected
 
 
+def test_null_ids(spark):
+    passage = "".join(random.Random(9).choice("abcdefgh") for _ in range(80))
+    docs = spark.createDataFrame([(None, passage + " one"), (None, passage + " two"), (5, passage + " three"), (6, None)], "doc_id long, text string")
+    kept = sorted((r["doc_id"] or 0, r["kept"].decode()) for r in repeats.drop_repeated_spans(docs).collect())
+    assert kept == [(0, passage + " one"), (0, passage + " two"), (5, "hree"), (6, "")]
+    items = spark.createDataFrame([(None, passage), (1, passage), (None, passage[::-1])], "item_id long, text string")
+    found = decontaminate.benchmark_matches(docs.where("doc_id = 5"), items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(5, None), (5, 1)} and len(found) == 2
+
+
 def test_near_duplicates(spark):
     rng = random.Random(2)
     base = [str(rng.randint(0, 10**6)) for _ in range(400)]
