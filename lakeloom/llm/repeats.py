@@ -14,6 +14,10 @@ so the work is dealt out in a way that keeps equal windows together:
    refining their interleave: each round orders the rows by one more character,
    which it reads off the transforms, and so finds where common prefixes end. After
    ``WINDOW`` rounds the rows of one interval are the places of one repeated window.
+
+An anchor may have any number of different strings around it, such as a short line
+that stands between other text in every document. Beyond ``ANCHOR_BYTES`` its
+windows are dealt out one by one, by their own hash, so no task holds them together.
 """
 
 from __future__ import annotations
@@ -31,7 +35,11 @@ from lakeloom.operators.joins import broadcast_if_bounded
 WINDOW = 50
 ANCHOR = 16
 SHARD_BYTES = 1 << 18
-CELLS_PER_PARTITION = 16
+# Bytes of strings that are merged together, for one anchor at most and on average.
+ANCHOR_BYTES = 1 << 20
+CELL_BYTES = 1 << 20
+# Bytes of text whose anchors are compared together, on average.
+TEXT_CELL_BYTES = 4 << 20
 GROUP_BYTES = 8 << 20
 MULTIPLIERS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 NEVER = np.iinfo(np.int64).max
@@ -244,6 +252,24 @@ def earlier_windows(strings: DataFrame, cells: int) -> DataFrame:
     return map_rows(ordered, search, {"key": "long", "runs": "array<long>"})
 
 
+def anchor_sizes(strings: DataFrame) -> DataFrame:
+    """(anchor, bytes) of the distinct strings around each anchor."""
+    distinct = strings.groupBy("anchor", "key").agg(F.max(F.length("string")).alias("bytes"))
+    return distinct.groupBy("anchor").agg(F.sum("bytes").alias("bytes"))
+
+
+def single_windows(strings: DataFrame) -> DataFrame:
+    """(doc_id, start, key) of every window in ``strings``."""
+
+    def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, start, string in rows:
+            for i in range(len(string) - WINDOW + 1):
+                yield doc_id, start + i, string[i : i + WINDOW]
+
+    found = map_rows(strings.select("doc_id", "start", "string"), cut, {"doc_id": "long", "start": "long", "window": "binary"})
+    return found.select("doc_id", "start", F.xxhash64("window").alias("key"))
+
+
 def drop_repeated_spans(docs: DataFrame) -> DataFrame:
     """What remains of every row of ``docs`` (doc_id, text) without repeated passages.
 
@@ -256,7 +282,6 @@ def drop_repeated_spans(docs: DataFrame) -> DataFrame:
     lose what these hold. Null texts count as empty; texts shorter than a window stay whole. Whole copies
     of an earlier text are found by their digest and take no part in the search.
     """
-    cells = CELLS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     unnamed = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) + F.lit(UNNAMED - (1 << 40))
     texts = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), unnamed).alias("doc_id"),
@@ -265,8 +290,16 @@ def drop_repeated_spans(docs: DataFrame) -> DataFrame:
     digests = texts.where(F.length("data") >= WINDOW).select("doc_id", F.unhex(F.md5("data")).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = stored(digests.join(first, "digest").where(F.col("doc_id") > F.greatest("first", F.lit(UNNAMED - 1))).select("doc_id"), "text_copies")
-    strings = stored(window_strings(texts.join(broadcast_if_bounded(copies), "doc_id", "left_anti"), cells), "window_strings")
-    runs = earlier_windows(strings, cells)
+    cells = 1 + (texts.agg(F.sum(F.length("data"))).first()[0] or 0) // TEXT_CELL_BYTES
+    every = stored(window_strings(texts.join(broadcast_if_bounded(copies), "doc_id", "left_anti"), cells), "window_strings")
+    sizes = stored(anchor_sizes(every), "anchor_sizes")
+    crowded = broadcast_if_bounded(sizes.where(F.col("bytes") > ANCHOR_BYTES).select("anchor"))
+    strings = every.join(crowded, "anchor", "left_anti")
+    to_merge = sizes.where(F.col("bytes") <= ANCHOR_BYTES).agg(F.sum("bytes")).first()[0] or 0
+    runs = earlier_windows(strings, 1 + to_merge // CELL_BYTES)
+    windows = single_windows(every.join(crowded, "anchor", "left_semi"))
+    firsts = windows.groupBy("key").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last")
+    single_runs = firsts.select("key", F.array(F.lit(0).cast("long"), F.lit(1).cast("long"), "owner").alias("runs"))
 
     def removed(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, start, found in rows:
@@ -274,8 +307,9 @@ def drop_repeated_spans(docs: DataFrame) -> DataFrame:
                 if owner < doc_id >= UNNAMED:
                     yield doc_id, start + offset, start + offset + count + WINDOW - 1
 
+    located = strings.select("key", "doc_id", "start").join(runs, "key").select("doc_id", "start", "runs")
     spans = map_rows(
-        strings.select("key", "doc_id", "start").join(runs, "key").select("doc_id", "start", "runs"),
+        located.unionByName(windows.join(single_runs, "key").select("doc_id", "start", "runs")),
         removed,
         {"doc_id": "long", "start": "long", "end": "long"},
     )

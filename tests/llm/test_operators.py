@@ -44,8 +44,11 @@ def test_components(spark):
     assert found | {(5, 5)} == expected
 
 
-def test_repeated_passages(spark):
-    texts = random_texts(1, 60)
+@pytest.mark.parametrize("anchor_bytes", [repeats.ANCHOR_BYTES, 300, 0])
+def test_repeated_passages(spark, monkeypatch, anchor_bytes):
+    monkeypatch.setattr(repeats, "ANCHOR_BYTES", anchor_bytes)
+    monkeypatch.setattr(repeats, "CELL_BYTES", 1000)
+    texts = random_texts(1, 60) + [f"{i:030d}\na line between other texts\n{i * 7:030d}" for i in range(30)]
     seen, expected = {}, {}
     for i, text in enumerate(texts):
         data = (text or "").encode()
