@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.llm.common import checkpointed, map_rows
+from lakeloom.llm.given_names import FEMALE, MALE
 from lakeloom.operators.joins import broadcast_if_bounded
 
 #: Runs of characters that stand for one another: (first character, how many).
@@ -36,19 +37,36 @@ GIVEN_NAMES = {
     ("female", "cyrillic"): "Анна Вера Елена Ирина Лидия Мария Нина Ольга София Юлия".split(),
     ("male", "cyrillic"): "Антон Борис Виктор Денис Иван Максим Олег Павел Роман Юрий".split(),
 }
-GENDERS = {name: gender for (gender, _), names in GIVEN_NAMES.items() for name in names}
+#: Names that mark a person: far more than surrogates are drawn from.
+GENDERS = dict.fromkeys(FEMALE, "female") | dict.fromkeys(MALE, "male")
+GENDERS |= {name: gender for (gender, _), names in GIVEN_NAMES.items() for name in names}
 
 TITLES = "|".join(map(re.escape, FEMALE_TITLES + MALE_TITLES + OTHER_TITLES))
-KNOWN = "|".join(GENDERS)
-WORD = r"[^\W\d_a-zа-я][^\W\d_]+(?:-[^\W\d_a-zа-я][^\W\d_]+)?"
-PERSON = re.compile(rf"\b(?:(?P<title>{TITLES})\b\.? (?:(?P<given>{WORD}) (?={WORD}))?|(?P<known>{KNOWN}) )(?P<surname>{WORD})")
+KNOWN = "|".join(  # by first letter, so that most words fail at once
+    f"{first}(?:{'|'.join(name[1:] for name in GENDERS if name[0] == first)})" for first in sorted({name[0] for name in GENDERS})
+)
+SMALL = "".join(ch for ch in map(chr, range(0x530)) if ch.islower())
+CAPITAL = rf"[^\W\d_{SMALL}]"
+WORD = rf"{CAPITAL}[^\W\d_]+(?:-{CAPITAL}[^\W\d_]+)?"
+PERSON = re.compile(
+    rf"\b(?={CAPITAL})(?:(?P<title>{TITLES})\b\.? (?:(?P<given>{WORD}) (?={WORD}))?|(?P<known>{KNOWN}) )(?P<surname>{WORD})"
+)
+EMAIL = r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)+"
+COUNTRY = re.compile(r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
+PHONE = "|".join([
+    r"\+\d(?:[ .()/-]{0,2}\d){7,14}",  # international, in any groups or none
+    r"(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{2,5}",
+    r"(?:0\d{1,4}|\d{3})(?:[ .-]\d{2}){3,5}",  # groups of two digits
+    r"0\d{1,4}[ ./-]\d{5,8}",
+    r"0\d{8,11}|[2-9]\d\d[2-9]\d{6}|[67]\d{8}",  # national, without separators
+])
 ENTITY = re.compile(
-    r"(?P<email>[\w.%+-]+@[\w-]+(?:\.[\w-]+)+)"
+    rf"(?P<email>{EMAIL})"
     r"|\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\b[\"']?\s*[:=]\s*[\"']?(?P<secret>[\w+/=-]{8,})"
     r"|(?<![\d.])(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?![\d.]*\d)"
     r"|\b(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)\b"
     r"|(?<![\w.])(?P<card>\d(?:[ -]?\d){12,18})(?![\w]|\.\d)"
-    r"|(?<![\w.])(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{2,5})(?![\w]|\.\d)",
+    rf"|(?<![\w.])(?P<phone>{PHONE})(?![\w]|\.\d)",
     re.IGNORECASE,
 )
 
@@ -141,7 +159,7 @@ class Surrogates:
         return f"{text[:2]}{98 - int(''.join(str(int(ch, 36)) for ch in moved)) % 97:02d}{body}"
 
     def phone(self, text: str) -> str:
-        country = re.match(r"\+\d+", text)
+        country = COUNTRY.match(text)
         end = country.end() if country else 0
         return text[:end] + self.same_shape(f"phone {text[:end]}", text[end:])
 
@@ -198,7 +216,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
     Found are e-mail and IP addresses, phone, card and account numbers, secrets given
     after a name like ``token``, and people named with a title or a common given name.
-    Everything else is left as it is. ``key`` decides the surrogates: keep it to get
+    Wherever the same text has a found person's given name or surname again, alone or
+    not, it gets the same surrogate. Everything else is left as it is. ``key`` decides the surrogates: keep it to get
     the same ones again, throw it away to make them final. Null texts stay null with
     0; repeated rows are all returned; other columns are ignored.
     """
@@ -221,6 +240,9 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     )
     with_names = texts.join(broadcast_if_bounded(per_doc), texts["doc_id"].eqNullSafe(F.col("_doc_id")), "left")
 
+    def surname(name: str) -> str:
+        return surrogates.same_shape("surname", name, spoken=True)
+
     def replace(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text, names in rows:
             count = 0
@@ -240,10 +262,31 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
                 found = match["given"] or match["known"]
                 start = match.start("given") if match["given"] else match.start("known") if match["known"] else match.start("surname")
                 new = given[found, person_gender(match)] + " " if found else ""
-                return match[0][: start - match.start()] + new + surrogates.same_shape("surname", match["surname"], spoken=True)
+                return match[0][: start - match.start()] + new + surname(match["surname"])
+
+            def people(text: str) -> str:
+                """All people in one pass, so that no surrogate is taken for a name."""
+                found = list(PERSON.finditer(text))
+                if not found:
+                    return text
+                known = {m["given"] or m["known"]: given[m["given"] or m["known"], person_gender(m)] for m in found if m["given"] or m["known"]}
+                known |= {m["surname"]: surname(m["surname"]) for m in found}
+                names = "|".join(sorted(known, key=len, reverse=True))
+                again = re.compile(rf"{EMAIL}|\b(?:{names})\b") if "@" in text else re.compile(rf"\b(?:{names})\b")
+
+                def mention(match: re.Match) -> str:
+                    nonlocal count
+                    count += match[0] in known
+                    return known.get(match[0], match[0])
+
+                parts, at = [], 0
+                for m in found:
+                    parts += again.sub(mention, text[at : m.start()]), person(m)
+                    at = m.end()
+                return "".join(parts) + again.sub(mention, text[at:])
 
             if text:
-                text = PERSON.sub(person, text)
+                text = people(text)
                 if "@" in text or DIGIT_OR_SECRET.search(text):
                     text = ENTITY.sub(entity, text)
             yield doc_id, text, count

@@ -246,6 +246,27 @@ def test_surrogates(spark):
     assert surrogates.luhn(card) % 10 == 0 and [c.isdigit() for c in card] == [c.isdigit() for c in "4111 1111 1111 1111"]
 
 
+def test_every_mention_of_a_person(spark):
+    # People and numbers are made up for the test.
+    texts = ["Smith came. Mr John Smith said so; then John left, and Smith's dog. Mail: Smith@mail.example", "Kevin Miller était là", "Anna était là", "Smith alone, Mail: Smith@mail.example"]
+    found = [r["text"] for r in sorted(surrogates.replace_personal_data(frame(spark, texts), b"key").collect())]
+    assert "Smith" not in found[0] and "John" not in found[0]
+    name = found[0].split(" ")[0]
+    assert f" {name} said" in found[0] and f"and {name}'s dog" in found[0]
+    assert found[0].split("Mail: ")[1] == found[3].split("Mail: ")[1]
+    assert "Miller" not in found[1] and found[1].endswith(" était là") and found[2] == texts[2]
+
+
+def test_phone_numbers_of_several_countries(spark):
+    # The numbers are made up for the test.
+    numbers = ["+33 6 12 34 56 78", "+49 30 12345678", "+15551234567", "06 12 34 56 78", "0612345678", "612 34 56 78", "030 12345678", "+49 (030) 555-1234"]
+    found = {r["doc_id"]: r for r in surrogates.replace_personal_data(frame(spark, [f"call {n}, please" for n in numbers]), b"key").collect()}
+    for i, number in enumerate(numbers):
+        new = found[i]["text"].removeprefix("call ").removesuffix(", please")
+        assert new != number and [c.isdigit() for c in new] == [c.isdigit() for c in number] and found[i]["n_replaced"] == 1
+    assert [found[i]["text"][5:8] for i in range(3)] == ["+33", "+49", "+1" + found[2]["text"][7]]
+
+
 def test_surrogates_stay_distinct(spark):
     make = surrogates.Surrogates(b"key")
     assert len({make.same_shape("n", f"{i:03d}") for i in range(1000)}) == 1000
