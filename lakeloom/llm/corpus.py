@@ -1,7 +1,7 @@
 """The operators applied to the stored corpus tables.
 
-Each job takes (spark, tables folder) and reads ``documents``, ``pages`` or
-``benchmark`` whole. A document's site is its ``source``.
+Each job takes (spark, tables folder) and reads ``documents``, ``pages``,
+``embeddings`` or ``benchmark`` whole. A document's site is its ``source``.
 """
 
 from __future__ import annotations
@@ -12,7 +12,20 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm import decontaminate, language, lines, pieces, repeats, simhash, surrogates, token_shards, url_rules
+from lakeloom.llm import (
+    clusters,
+    decontaminate,
+    filter_audit,
+    language,
+    lines,
+    neighbours,
+    pieces,
+    repeats,
+    simhash,
+    surrogates,
+    token_shards,
+    url_rules,
+)
 from lakeloom.session import new_run_dir
 from lakeloom.sources.tables import read_table
 
@@ -88,3 +101,18 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's language, predicted from the labelled ones."""
     return language.hold_out_languages(documents(spark, tables_dir))
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str, every: int = 100) -> DataFrame:
+    """The ten nearest vectors of each vector whose id is divisible by ``every``."""
+    return neighbours.nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % every == 0)
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's cluster and its distance to the centroid."""
+    return clusters.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each text filter removes from each source, in every order of the filters."""
+    return filter_audit.audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
