@@ -63,8 +63,6 @@ SILVER_COLUMNS = [
     "_loaded_at",
 ]
 
-REJECTION_COLUMNS = ["source_file", "row_number", "raw_data", "rejection_reason", "rejected_at"]
-
 # Rejection reasons of the coded rules, in priority order.
 REASON_EMPTY_ID = "NULL or empty order_id"
 REASON_BAD_DATE = "Invalid order_date format (expected DATE)"
@@ -74,6 +72,8 @@ REASON_UNITS_NOT_POSITIVE = "units_sold must be greater than 0"
 REASON_BAD_PRICE = "Invalid unit_price (NULL or negative)"
 REASON_BAD_COST = "Invalid unit_cost (NULL or negative)"
 REASON_SHIP_BEFORE_ORDER = "ship_date before order_date"
+# Greatest plausible number of units in one order.
+MOST_UNITS = 10000
 
 
 def stage_fields(bronze: DataFrame, line_col: str = "raw_line") -> DataFrame:
@@ -120,6 +120,12 @@ def rejection_reason(strict: bool = False) -> Column:
     return chain.otherwise(F.lit(None).cast("string"))
 
 
+def published_row_fault() -> Column:
+    """Why a valid row should not have been published: too many units, or the first strict rule it breaks."""
+    too_many = F.col("units_sold") > MOST_UNITS
+    return F.when(too_many, F.lit(f"units_sold above {MOST_UNITS}")).otherwise(rejection_reason(strict=True))
+
+
 def materialize_rows(df: DataFrame) -> DataFrame:
     """Make each row of ``df`` a real intermediate value.
 
@@ -149,7 +155,7 @@ def valid_rows(classified: DataFrame) -> DataFrame:
 
 
 def rejected_rows(classified: DataFrame, rejected_at: datetime) -> DataFrame:
-    """The rejection log: one row per invalid bronze row with its first broken rule."""
+    """The rejection log: one row per bronze row that has a reason (its first broken rule)."""
     return classified.where(F.col("_reason").isNotNull()).select(
         F.col("_source_file").alias("source_file"),
         F.col("_row_number").alias("row_number"),
@@ -177,19 +183,3 @@ def silver_projection(rows: DataFrame, loaded_at: datetime) -> DataFrame:
         "_source_file",
         F.lit(loaded_at).cast("timestamp").alias("_loaded_at"),
     )
-
-
-def reject_with_reason(rows: DataFrame, reason: str, rejected_at: datetime) -> DataFrame:
-    """Rejection-log rows for bronze rows rejected for a caller-supplied reason."""
-    return rows.select(
-        F.col("_source_file").alias("source_file"),
-        F.col("_row_number").alias("row_number"),
-        F.col("raw_line").alias("raw_data"),
-        F.lit(reason).alias("rejection_reason"),
-        F.lit(rejected_at).cast("timestamp").alias("rejected_at"),
-    )
-
-
-def append_rejections(rejections: DataFrame, log_path: str) -> None:
-    """Append rejection rows to the rejection log in one set-based write."""
-    rejections.select(*REJECTION_COLUMNS).write.mode("append").parquet(log_path)

@@ -76,16 +76,3 @@ def build_fact(silver: DataFrame, lookup: DataFrame, wanted: tuple[str, ...] | N
         "_loaded_at",
     )
 
-
-def write_fact(fact: DataFrame, path: str) -> None:
-    """Publish the fact partitioned by order month, replacing ``path``.
-
-    Rows are range-partitioned on (order month, order id) first, so each
-    task writes a contiguous slice (a few files per month rather than one
-    per task and month) and a large month is spread over several tasks;
-    AQE sizes the ranges.
-    """
-    monthly = fact.withColumn("order_month", F.trunc("order_date", "month"))
-    monthly.repartitionByRange("order_month", "order_id").write.mode("overwrite").partitionBy(
-        "order_month"
-    ).parquet(path)

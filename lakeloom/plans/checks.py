@@ -11,7 +11,6 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom import session
 from lakeloom.functions.paths import path_segment
 from lakeloom.functions.text import strip_spaces
 from lakeloom.operators import cleanse, dimensions, fact, quality
@@ -217,25 +216,21 @@ def gate_checks(silver: DataFrame, members: DataFrame, gold: DataFrame) -> DataF
 def gated_gold_publish(
     spark: SparkSession, base: str, run_ts: datetime = sales.RUN_TS, out: str | None = None
 ) -> DataFrame:
-    """Run every gating check; write gold only when all pass.
+    """Run every gating check; publish silver and gold only when all pass.
 
     Check results are written (with the run time) before anything else; only this
-    run's results count, so a repaired run publishes again after a failed one, and
-    gold is written to its location only when every failure count is zero,
-    so a failing run leaves published tables untouched.
+    run's results count, so a repaired run publishes again after a failed one. Silver, the
+    dimensions and the fact become visible together, or not at all.
     """
-    out = out or session.new_run_dir(spark, "gated_gold_publish")
-    silver = append_run(sales.silver(spark, base, run_ts), f"{out}/_staging/silver_sales_records")
+    home = sales.warehouse(spark, out, "gated_gold_publish")
+    silver = home.stage(sales.SILVER, sales.silver(spark, base, run_ts))
     members = sales.members(spark, base)
-    gold = append_run(fact.build_fact(silver, dimensions.name_lookup(members)), f"{out}/_staging/fact_sales")
-    results = gate_checks(silver, members, gold)
-    logged = append_run(results.withColumn("checked_at", F.lit(run_ts).cast("timestamp")), f"{out}/gate_results")
-    failing = logged.where(F.col("failures") > 0).limit(1).count()
-    published = failing == 0
+    gold = home.stage(sales.FACT, fact.build_fact(silver.rows, dimensions.name_lookup(members)))
+    results = gate_checks(silver.rows, members, gold.rows)
+    logged = append_run(results.withColumn("checked_at", F.lit(run_ts).cast("timestamp")), f"{home.root}/gate_results")
+    published = logged.where(F.col("failures") > 0).isEmpty()
     if published:
-        for dim in dimensions.DIMENSION_FILES:
-            dimensions.dimension_table(members, dim).write.mode("overwrite").parquet(f"{out}/dim_{dim}")
-        fact.write_fact(gold, f"{out}/fact_sales")
+        home.commit(run_ts, [silver, gold, *sales.stage_dimensions(home, members)])
     return logged.select(
         "check_name", "failures", (F.col("failures") == 0).alias("passed"), F.lit(published).alias("published")
     )

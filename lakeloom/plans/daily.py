@@ -2,7 +2,7 @@
 
 Order: land new files; turn landed feed files into bronze lines; read the
 mark; build silver and its rejection log; test silver; build gold behind the
-quality gate; advance the mark only when gold was published; record row
+quality gate; publish them together with the new mark; record row
 counts. Every step appends one row to the run's task log; after a failed
 step the remaining steps are marked ``upstream_failed``. The Spark driver
 only sequences jobs and keeps a handful of counts.
@@ -17,15 +17,17 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom import session
 from lakeloom.operators import cleanse, dimensions, fact, incremental, ingest
 from lakeloom.plans import sales
 from lakeloom.plans.checks import gate_checks
 from lakeloom.plans.ingest import land_files
+from lakeloom.operators.quality import orphan_keys
 from lakeloom.sources.tables import INGEST_LOG, LANDING_FILES, WATERMARKS, append_run, read_table
 
 LOGICAL_TS = datetime(2026, 3, 15, tzinfo=timezone.utc)
 RUN_TS = datetime(2026, 3, 15, 2, 0, tzinfo=timezone.utc)
+#: Lines of the files that daily runs have landed, beside the feed's older bronze lines.
+BRONZE = "bronze_lines"
 TASKS = [
     "bronze_ingest",
     "read_watermark",
@@ -49,15 +51,15 @@ def daily_batch_run(
     run_ts: datetime = RUN_TS,
     source: str = "sales_feed",
     out: str | None = None,
-    previous_silver: str | None = None,
 ) -> DataFrame:
     """Run the day and return its task log.
 
-    With ``previous_silver`` (the silver table of an earlier run) silver is
-    loaded incrementally: orders dated after the mark replace same-key rows
-    of the previous table. Without it the first run rebuilds silver in full.
+    The first run below ``out`` builds silver in full; a later one loads it
+    incrementally: orders dated after the published mark replace same-key rows. Silver, the rejection log, gold and the
+    mark are published together once all checks pass. Running a day again adds no line twice.
     """
-    out = out or session.new_run_dir(spark, "daily_batch_run")
+    home = sales.warehouse(spark, out, "daily_batch_run")
+    out, before = home.root, home.current()
     dag_run_id = f"scheduled__{logical_ts.isoformat()}__{source}"
     log: list[tuple] = []
     state: dict = {}
@@ -80,7 +82,8 @@ def daily_batch_run(
         return audit.count()
 
     def read_watermark():
-        state["mark"] = incremental.mark_value(read_table(spark, base, WATERMARKS), source)
+        stored = incremental.mark_value(read_table(spark, base, WATERMARKS), source)
+        state["mark"] = before.marks.get(source, stored)
         return None
 
     def silver_build():
@@ -89,60 +92,50 @@ def daily_batch_run(
             & (F.col("landed_at") == F.lit(run_ts).cast("timestamp"))
         )
         records = landed.select(F.col("source_path").alias("path"), "content").where(ingest.is_feed_file(F.col("path")))
-        new_lines = ingest.file_lines(records, F.lit(run_ts).cast("timestamp"))
-        new_lines.write.mode("append").parquet(f"{out}/bronze_lines")
-        lines = sales.bronze(spark, base).unionByName(spark.read.schema(new_lines.schema).parquet(f"{out}/bronze_lines"))
-        classified = cleanse.classify(lines)
-        cleanse.rejected_rows(classified, run_ts).write.mode("overwrite").parquet(f"{out}/silver_rejection_log")
+        loaded = home.read(BRONZE, before)
+        if loaded is not None:
+            at_this_run = loaded.where(F.col("_ingested_at") == F.lit(run_ts).cast("timestamp"))
+            records = records.join(at_this_run.select(F.col("_source_file").alias("path")).distinct(), "path", "left_anti")
+        added = home.stage(BRONZE, ingest.file_lines(records, F.lit(run_ts).cast("timestamp")))
+        lines = sales.bronze(spark, base).unionByName(added.rows)
+        classified = cleanse.classify(lines if loaded is None else lines.unionByName(loaded))
         rebuilt = sales.silver_from_classified(classified, run_ts)
-        if previous_silver:
-            target = spark.read.parquet(previous_silver)
+        target = home.read(sales.SILVER, before)
+        if target is not None:
             batch = incremental.above_mark(rebuilt, "order_date", state["mark"])
             incremental.guard_schema(target, batch)
             rebuilt = incremental.upsert(target, batch, ["order_id"])
-        rebuilt.write.mode("overwrite").parquet(f"{out}/silver_sales_records")
-        return spark.read.parquet(f"{out}/silver_sales_records").count()
+        state["silver"] = home.stage(sales.SILVER, rebuilt)
+        state["bronze"] = added
+        state["rejections"] = home.stage(sales.REJECTIONS, cleanse.rejected_rows(classified, run_ts))
+        return state["silver"].rows.count()
 
     def silver_and_gold_tests():
-        silver = spark.read.parquet(f"{out}/silver_sales_records")
-        members = sales.members(spark, base)
-        gold = fact.build_fact(silver, dimensions.name_lookup(members))
-        gold.write.mode("overwrite").parquet(f"{out}/_staging/fact_sales")
-        staged = spark.read.parquet(f"{out}/_staging/fact_sales")
-        results = gate_checks(silver, members, staged).withColumn("checked_at", F.lit(run_ts).cast("timestamp"))
+        silver, members = state["silver"].rows, sales.members(spark, base)
+        state["gold"] = home.stage(sales.FACT, fact.build_fact(silver, dimensions.name_lookup(members)))
+        results = gate_checks(silver, members, state["gold"].rows).withColumn("checked_at", F.lit(run_ts).cast("timestamp"))
         state["failures"] = append_run(results, f"{out}/gate_results").where(F.col("failures") > 0).count()
         return state["failures"]
 
     def gold_build():
         if state["failures"]:
-            raise RuntimeError(f"{state['failures']} quality checks failed; gold left unchanged")
-        members = sales.members(spark, base)
-        for dim in dimensions.DIMENSION_FILES:
-            dimensions.dimension_table(members, dim).write.mode("overwrite").parquet(f"{out}/gold/dim_{dim}")
-        staged = spark.read.parquet(f"{out}/_staging/fact_sales")
-        fact.write_fact(staged, f"{out}/gold/fact_sales")
-        return spark.read.parquet(f"{out}/gold/fact_sales").count()
+            raise RuntimeError(f"{state['failures']} quality checks failed; published tables left unchanged")
+        state["dimensions"] = sales.stage_dimensions(home, sales.members(spark, base))
+        return state["gold"].rows.count()
 
     def gold_tests():
-        gold = spark.read.parquet(f"{out}/gold/fact_sales")
-        from lakeloom.operators.quality import orphan_keys
-
-        return orphan_keys(gold, sales.members(spark, base)).count()
+        return orphan_keys(state["gold"].rows, sales.members(spark, base)).count()
 
     def advance_watermark():
-        silver = spark.read.parquet(f"{out}/silver_sales_records")
-        batch = incremental.above_mark(silver, "order_date", state["mark"])
-        advanced = incremental.advance_mark(batch, "order_date", source, state["mark"], run_ts).collect()[0]
-        marks = incremental.set_mark(read_table(spark, base, WATERMARKS), source, advanced["new_watermark"], run_ts)
-        marks.write.mode("overwrite").parquet(f"{out}/watermarks")
+        batch = incremental.above_mark(state["silver"].rows, "order_date", state["mark"])
+        advanced = incremental.advance_mark(batch, "order_date", source, state["mark"], run_ts).first()
+        tables = [state["silver"], state["rejections"], state["gold"], *state["dimensions"]]
+        mark = advanced["new_watermark"].astimezone(timezone.utc)
+        home.commit(run_ts, tables, [state["bronze"]], {source: mark})
         return advanced["batch_rows"]
 
     def collect_metrics():
-        counts = [
-            ("silver", "silver_sales_records", spark.read.parquet(f"{out}/silver_sales_records")),
-            ("silver", "silver_rejection_log", spark.read.parquet(f"{out}/silver_rejection_log")),
-            ("gold", "fact_sales", spark.read.parquet(f"{out}/gold/fact_sales")),
-        ]
+        counts = [(layer, name, home.read(name)) for layer, name in (("silver", sales.SILVER), ("silver", sales.REJECTIONS), ("gold", sales.FACT))]
         snap = None
         for layer, table, df in counts:
             one = df.agg(F.count(F.lit(1)).alias("row_count")).select(

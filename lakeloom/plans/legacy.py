@@ -11,9 +11,7 @@ from lakeloom.functions.text import split_first_comma
 from lakeloom.operators import fact, legacy
 from lakeloom.operators.identity import dense_keys
 from lakeloom.operators.joins import broadcast_if_bounded
-from lakeloom.operators.quality import orphan_keys
 from lakeloom.plans import sales
-from lakeloom.sources.published import publish
 from lakeloom.sources.tables import LANDING_FILES, LIST_LINES, append_run, read_table
 
 
@@ -176,9 +174,9 @@ def legacy_history_migration(
     are listed in ``legacy_load_failures``; the fact is published only if every key
     exists in its dimension.
     """
-    out = out or session.new_run_dir(spark, "legacy_history_migration")
+    home = sales.warehouse(spark, out, "legacy_history_migration")
     rows, status = _typed_load(spark, base, keep=("path", "line_no"))
-    append_run(status.where(F.col("status") == "failed"), f"{out}/legacy_load_failures")
+    append_run(status.where(F.col("status") == "failed"), f"{home.root}/legacy_load_failures")
     times = read_table(spark, base, LANDING_FILES).select("path", "modification_time")
     columns = [name for name, _, _ in legacy.TYPED_MAPPING if name != "OrderID"]
     orders = (
@@ -210,8 +208,7 @@ def legacy_history_migration(
         F.lit(run_ts).cast("timestamp").alias("_loaded_at"),
         F.lit("legacy").alias("origin"),
     )
-    daily = append_run(sales.gold_fact(spark, base, run_ts).withColumn("origin", F.lit("daily")), f"{out}/_staging/daily")
-    merged = append_run(daily.unionByName(history.join(daily, "order_id", "left_anti")), f"{out}/_staging/fact_sales")
-    if orphan_keys(merged, members).limit(1).count():
-        raise ValueError("fact_sales has keys without a dimension row; not published")
-    return publish(merged, out, "fact_sales")
+    daily = append_run(sales.gold_fact(spark, base, run_ts).withColumn("origin", F.lit("daily")), f"{home.root}/_staging/daily")
+    merged = daily.unionByName(history.join(daily, "order_id", "left_anti"))
+    home.commit(run_ts, [sales.stage_fact(home, merged, members)])
+    return home.read(sales.FACT).select(*fact.FACT_COLUMNS, "origin")

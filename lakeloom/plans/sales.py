@@ -23,11 +23,24 @@ from lakeloom.operators.quality import (
     assert_schema,
     orphan_keys,
 )
+from lakeloom.sources.published import Layout, Staged, Warehouse
 from lakeloom.sources.tables import FEED_LINES, LIST_LINES, append_run, read_table, spread
 
 RUN_TS = datetime(2026, 3, 15, 2, 0, tzinfo=timezone.utc)
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
+SILVER = "silver_sales_records"
+REJECTIONS = "silver_rejection_log"
+FACT = "fact_sales"
+MEMBERS = "dimension_members"
+#: Published tables that loads change by order id; the fact is kept by order month.
+LAYOUTS = {SILVER: Layout(("order_id",)), FACT: Layout(("order_id",), "order_date")}
+
+
+def warehouse(spark: SparkSession, out: str | None, job: str) -> Warehouse:
+    """The published sales tables below ``out``, or below a new folder of the job's own."""
+    return Warehouse(spark, out or session.new_run_dir(spark, job), LAYOUTS)
+
 
 # ---------------------------------------------------------------- building blocks
 
@@ -83,19 +96,22 @@ def gold_fact(
     return fact.build_fact(rows, dimensions.name_lookup(members(spark, base)), dimensions_wanted)
 
 
-def fact_with_names(spark: SparkSession, base: str, dimension: str, key: str) -> DataFrame:
-    """Fact rows with the display name of one dimension's member."""
-    names = dimensions.member_display_names(members(spark, base)).where(
-        F.col("dimension") == dimension
-    )
+def with_member_name(rows: DataFrame, members: DataFrame, dimension: str, key: str) -> DataFrame:
+    """Fact rows with ``display_name``, the name of one dimension's member."""
+    names = dimensions.member_display_names(members).where(F.col("dimension") == dimension)
     names = broadcast_if_bounded(names.select(F.col("member_key").alias(key), "display_name"))
     # '-1' always resolves, even when a list lacks its Unknown row.
-    return gold_fact(spark, base, dimensions_wanted=(dimension,)).join(names, key, "left").withColumn(
+    return rows.join(names, key, "left").withColumn(
         "display_name",
         F.when(F.col(key) == F.lit("-1"), F.lit("Unknown")).otherwise(F.col("display_name")),
     )
 
 
+def fact_with_names(spark: SparkSession, base: str, dimension: str, key: str) -> DataFrame:
+    """Fact rows with the display name of one dimension's member."""
+    return with_member_name(gold_fact(spark, base, dimensions_wanted=(dimension,)), members(spark, base), dimension, key)
+
+
 # ---------------------------------------------------------------- staged views
 
 
@@ -137,25 +153,25 @@ def silver_sales_build(
 
     Each output scans bronze for the columns it needs, which is cheaper at scale
     than keeping every parsed line on the executors. Silver's column contract is
-    checked before it is published.
+    checked before anything is written, and both tables are published together.
     """
-    out = out or session.new_run_dir(spark, "silver_sales_build")
+    home = warehouse(spark, out, "silver_sales_build")
     classified = cleanse.classify(bronze(spark, base))
     built = silver_from_classified(classified, run_ts)
-    assert_schema(built, SILVER_CONTRACT, "silver_sales_records")
-    cleanse.rejected_rows(classified, run_ts).write.mode("overwrite").parquet(f"{out}/silver_rejection_log")
-    built.write.mode("overwrite").parquet(f"{out}/silver_sales_records")
-    return spark.read.parquet(f"{out}/silver_sales_records")
+    assert_schema(built, SILVER_CONTRACT, SILVER)
+    rejected = home.stage(REJECTIONS, cleanse.rejected_rows(classified, run_ts))
+    home.commit(run_ts, [home.stage(SILVER, built), rejected])
+    return home.read(SILVER)
 
 
 def silver_rejection_build(
     spark: SparkSession, base: str, run_ts: datetime = RUN_TS, out: str | None = None
 ) -> DataFrame:
     """Replace the rejection log: every invalid bronze line with its reason."""
-    out = out or session.new_run_dir(spark, "silver_rejection_build")
+    home = warehouse(spark, out, "silver_rejection_build")
     rejects = cleanse.rejected_rows(cleanse.classify(bronze(spark, base)), run_ts)
-    rejects.write.mode("overwrite").parquet(f"{out}/silver_rejection_log")
-    return spark.read.parquet(f"{out}/silver_rejection_log")
+    home.commit(run_ts, [home.stage(REJECTIONS, rejects)])
+    return home.read(REJECTIONS)
 
 
 def silver_strict_validation(
@@ -171,39 +187,42 @@ def silver_strict_validation(
 # ---------------------------------------------------------------- gold jobs
 
 
-def gold_dimension_build(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Six keyed dimensions, each with one Unknown member, written as tables."""
+def stage_dimensions(home: Warehouse, members: DataFrame) -> list[Staged]:
+    """The six dimension tables and the list of all members, staged after a check of their keys."""
     from lakeloom.operators.quality import assert_dimension_keys
 
-    out = out or session.new_run_dir(spark, "gold_dimension_build")
-    built = members(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
+    built = members.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         assert_dimension_keys(built)
-        for dim in dimensions.DIMENSION_FILES:
-            dimensions.dimension_table(built, dim).coalesce(1).write.mode("overwrite").parquet(
-                f"{out}/dim_{dim}"
-            )
-        built.write.mode("overwrite").parquet(f"{out}/dimension_members")
+        tables = {f"dim_{dim}": dimensions.dimension_table(built, dim).coalesce(1) for dim in dimensions.DIMENSION_FILES}
+        return [home.stage(name, rows) for name, rows in {**tables, MEMBERS: built}.items()]
     finally:
         built.unpersist()
-    return spark.read.parquet(f"{out}/dimension_members").select(*dimensions.MEMBER_COLUMNS)
+
+
+def stage_fact(home: Warehouse, rows: DataFrame, members: DataFrame) -> Staged:
+    """Fact rows, staged and then checked: every key must exist in its dimension."""
+    staged = home.stage(FACT, rows)
+    if not orphan_keys(staged.rows, members).isEmpty():
+        raise ValueError("fact_sales has keys without a dimension row; not published")
+    return staged
+
+
+def gold_dimension_build(spark: SparkSession, base: str, run_ts: datetime = RUN_TS, out: str | None = None) -> DataFrame:
+    """Six keyed dimensions, each with one Unknown member, published together."""
+    home = warehouse(spark, out, "gold_dimension_build")
+    home.commit(run_ts, stage_dimensions(home, members(spark, base)))
+    return home.read(MEMBERS).select(*dimensions.MEMBER_COLUMNS)
 
 
 def gold_fact_build(
     spark: SparkSession, base: str, run_ts: datetime = RUN_TS, out: str | None = None
 ) -> DataFrame:
-    """Sales fact partitioned by order month, published after an orphan-key check.
-
-    The fact is written to a staging folder, checked there, and published from it.
-    """
-    out = out or session.new_run_dir(spark, "gold_fact_build")
+    """Replace the sales fact, partitioned by order month, once its keys are checked."""
+    home = warehouse(spark, out, "gold_fact_build")
     mem = members(spark, base)
-    built = fact.build_fact(silver(spark, base, run_ts), dimensions.name_lookup(mem))
-    staged = append_run(built, f"{out}/_staging/fact_sales")
-    if orphan_keys(staged, mem).limit(1).count():
-        raise ValueError("fact_sales has keys without a dimension row; not published")
-    fact.write_fact(staged, f"{out}/fact_sales")
-    return spark.read.parquet(f"{out}/fact_sales").select(*fact.FACT_COLUMNS)
+    home.commit(run_ts, [stage_fact(home, fact.build_fact(silver(spark, base, run_ts), dimensions.name_lookup(mem)), mem)])
+    return home.read(FACT).select(*fact.FACT_COLUMNS)
 
 
 def monthly_revenue_by_country(spark: SparkSession, base: str) -> DataFrame:

@@ -1,135 +1,72 @@
-"""Streaming silver upserts from newly arrived feed files.
-
-Silver state is split into hash buckets of order id and kept as versions.
-Each micro-batch rewrites only the buckets its orders fall into: it reads
-those buckets' current versions, merges its valid lines with latest-wins
-(ingest time, then source file, then line number) and writes a new version
-of just those buckets, then records them in a small manifest of
-(bucket, version). The stored state keeps the lineage columns the merge
-needs; the published view drops them.
-
-A replayed micro-batch reads only versions older than its own, so it
-rebuilds the same version and the result does not depend on batch
-boundaries or restarts.
+"""Streaming silver: new feed files change the published silver by their own rows only.
+
+Each micro-batch keeps its latest valid line per order, compares it with the
+published line of that order, and publishes a delta of the orders that it wins
+(by ingest time, then source file, then line number). The stored
+rows keep the lineage columns that this takes; the published view drops them.
+
+A replayed micro-batch wins nothing, because its lines are there already. So the
+result does not depend on batch boundaries or restarts.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.operators import cleanse, dedup
 from lakeloom.operators.ingest import file_lines, is_feed_file
+from lakeloom.operators.joins import broadcast_if_bounded
+from lakeloom.plans import sales
+from lakeloom.sources.published import Layout, Warehouse
+from lakeloom.sources.tables import append_run
 
-STATE_COLUMNS = [
-    "order_id", "order_date", "ship_date", "country_txt", "region_txt", "item_type_txt",
-    "sales_channel_txt", "branch_txt", "category_txt", "units_sold", "unit_price",
-    "unit_cost", "_source_file", "_ingested_at", "_row_number",
-]
-# Stored bronze bytes per silver bucket when the state is first built.
-BYTES_PER_BUCKET = 64 * 1024 * 1024
-MAX_BUCKETS = 4096
-
-
-def bucket_of(order_id: F.Column, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(order_id), F.lit(buckets)).cast("int")
-
-
-def merge_latest(state: DataFrame, valid: DataFrame) -> DataFrame:
-    """Latest-wins merge of valid parsed rows into the silver state."""
-    return dedup.latest_per_key(state.unionByName(valid.select(*STATE_COLUMNS)), ["order_id"])
-
-
-def _bucket_path(out: str, version: int, bucket: int) -> str:
-    return f"{out}/silver/v{version}/bucket={bucket}"
+STREAMED = "streamed_silver"
 
 
-def current_buckets(spark: SparkSession, out: str, before_version: int | None = None) -> dict[int, int]:
-    """bucket -> its latest version (optionally only versions < ``before_version``).
-    The manifest keeps one folder per version listing the buckets it rewrote."""
-    manifest = spark.read.schema("bucket int, version int").parquet(f"{out}/silver_manifest")
-    if before_version is not None:
-        manifest = manifest.where(F.col("version") < before_version)
-    rows = manifest.groupBy("bucket").agg(F.max("version").alias("version")).collect()
-    return {r["bucket"]: r["version"] for r in rows}
+def streamed_tables(spark: SparkSession, out: str) -> Warehouse:
+    return Warehouse(spark, out, {STREAMED: Layout(("order_id",))})
 
 
-def _read_state(spark: SparkSession, out: str, versions: dict[int, int]) -> DataFrame | None:
-    paths = [_bucket_path(out, v, b) for b, v in sorted(versions.items())]
-    return spark.read.parquet(*paths).select(*STATE_COLUMNS) if paths else None
-
-
-def bucket_count(spark: SparkSession, out: str) -> int:
-    return int(spark.read.parquet(f"{out}/silver_layout").collect()[0]["buckets"])
-
-
-def _write_buckets(rows: DataFrame, buckets: int, path: str) -> None:
-    """Write rows by bucket, each bucket from a single task."""
-    keyed = rows.withColumn("bucket", bucket_of(F.col("order_id"), buckets))
-    keyed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
-
-
-def seed_state(bronze: DataFrame, out: str, buckets: int | None = None) -> None:
-    """Version 0: silver state of the existing bronze lines, by bucket.
+def latest_valid(lines: DataFrame) -> DataFrame:
+    """The latest valid line per order, with the columns that rank it."""
+    return dedup.latest_per_key(
+        cleanse.classify(lines), ["order_id"], eligible=F.col("_reason").isNull(), payload=sales.SILVER_PAYLOAD
+    )
 
-    The bucket count is fixed here (from the bronze size unless given) and
-    recorded, because every later micro-batch must hash the same way.
-    """
-    from lakeloom.sources.tables import estimated_bytes
 
-    spark = bronze.sparkSession
-    if buckets is None:
-        buckets = max(1, min(MAX_BUCKETS, -(-estimated_bytes(bronze) // BYTES_PER_BUCKET)))
-    spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(f"{out}/silver_layout")
-    classified = cleanse.classify(bronze)
-    latest = dedup.latest_per_key(classified, ["order_id"], eligible=F.col("_reason").isNull(),
-                                  payload=STATE_COLUMNS[1:])
-    _write_buckets(latest, buckets, f"{out}/silver/v0")
-    written = spark.read.schema("bucket int").parquet(f"{out}/silver/v0").distinct()
-    written.write.mode("overwrite").parquet(f"{out}/silver_manifest/version=0")
+def seed_state(bronze: DataFrame, out: str, run_ts: datetime = sales.RUN_TS) -> None:
+    """Publish the silver state of the existing bronze lines."""
+    home = streamed_tables(bronze.sparkSession, out)
+    home.commit(run_ts, [home.stage(STREAMED, latest_valid(bronze))])
 
 
-def upsert_batch(files: DataFrame, batch_id: int, out: str, run_ts: datetime, buckets: int | None = None) -> None:
-    """Cleanse the feed files of one micro-batch and upsert them into the
-    buckets they touch."""
+def upsert_batch(files: DataFrame, batch_id: int, out: str, run_ts: datetime) -> None:
+    """Cleanse the feed files of one micro-batch and publish the orders that they bring or change."""
     spark = files.sparkSession
-    buckets = buckets or bucket_count(spark, out)
-    version = batch_id + 1
+    home = streamed_tables(spark, out)
     lines = file_lines(files.where(is_feed_file(F.col("path"))), F.col("modification_time"))
-    classified = cleanse.classify(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        cleanse.rejected_rows(classified, run_ts).write.mode("overwrite").parquet(
-            f"{out}/silver_rejection_log/batch_id={batch_id}"
-        )
-        valid = cleanse.valid_rows(classified).select(*STATE_COLUMNS)
-        valid = valid.withColumn("bucket", bucket_of(F.col("order_id"), buckets))
-        touched = [r[0] for r in valid.select("bucket").distinct().collect()]  # at most ``buckets`` ids
-        if not touched:
-            return
-        versions = current_buckets(spark, out, before_version=version)
-        base = _read_state(spark, out, {b: versions[b] for b in touched if b in versions})
-        incoming = valid.drop("bucket")
-        merged = merge_latest(base, incoming) if base is not None else dedup.latest_per_key(incoming, ["order_id"])
-        _write_buckets(merged, buckets, f"{out}/silver/v{version}")
-    finally:
-        classified.unpersist()
-    # One manifest folder per version, replaced on replay, so recording is idempotent.
-    spark.createDataFrame([(b,) for b in sorted(touched)], "bucket int").write.mode("overwrite").parquet(
-        f"{out}/silver_manifest/version={version}"
+    # The folder is the batch's own, so a replay replaces what its first try wrote.
+    cleanse.rejected_rows(cleanse.classify(lines), run_ts).write.mode("overwrite").parquet(
+        f"{out}/silver_rejection_log/batch_id={batch_id}"
     )
+    incoming = append_run(latest_valid(lines), f"{out}/_staging/incoming")
+    rank = F.struct(*dedup.LATEST_ORDER)
+    published = home.read(STREAMED).select("order_id", rank.alias("_published"))
+    published = published.join(broadcast_if_bounded(incoming.select("order_id")), "order_id", "left_semi")
+    wins = F.col("_published").isNull() | (rank > F.col("_published"))
+    won = home.stage(STREAMED, incoming.join(published, "order_id", "left").where(wins).drop("_published"))
+    if not won.rows.isEmpty():
+        home.commit(run_ts, deltas=[won])
 
 
 def start_silver_stream(files: DataFrame, out: str, checkpoint: str, run_ts: datetime, trigger: dict | None = None):
-    """Start the streaming upsert of feed files into the silver buckets
-    (``seed_state`` must have run for ``out``)."""
-
-    buckets = bucket_count(files.sparkSession, out)
+    """Start the streaming upsert of feed files (``seed_state`` must have run for ``out``)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, batch_id, out, run_ts, buckets)
+        upsert_batch(batch, batch_id, out, run_ts)
 
     writer = files.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
@@ -137,7 +74,4 @@ def start_silver_stream(files: DataFrame, out: str, checkpoint: str, run_ts: dat
 
 def published_silver(spark: SparkSession, out: str, loaded_at: datetime) -> DataFrame:
     """The current silver state in the published layout."""
-    state = _read_state(spark, out, current_buckets(spark, out))
-    if state is None:
-        state = spark.read.parquet(f"{out}/silver/v0").select(*STATE_COLUMNS)
-    return cleanse.silver_projection(state, loaded_at)
+    return cleanse.silver_projection(streamed_tables(spark, out).read(STREAMED), loaded_at)

@@ -2,6 +2,7 @@
 
 import os
 
+from lakeloom.plans import sales
 from lakeloom.plans.checks import gated_gold_publish
 from tests.helpers import bronze, feed_line, list_lines, ts
 
@@ -10,7 +11,7 @@ def test_failing_checks_publish_nothing(spark, odd, tmp_path):
     out = str(tmp_path / "gate")
     rows = gated_gold_publish(spark, odd, out=out).collect()
     assert any(not r["passed"] for r in rows) and not any(r["published"] for r in rows)
-    assert not os.path.exists(os.path.join(out, "fact_sales"))
+    assert sales.warehouse(spark, out, "x").read(sales.FACT) is None
     assert os.path.exists(os.path.join(out, "gate_results"))
 
 
@@ -34,5 +35,4 @@ def test_clean_input_publishes(spark, tmp_path):
     out = str(tmp_path / "gate")
     rows = gated_gold_publish(spark, base, out=out).collect()
     assert all(r["passed"] and r["published"] for r in rows) and len(rows) == 7
-    fact = spark.read.parquet(os.path.join(out, "fact_sales"))
-    assert fact.count() == 2
+    assert sales.warehouse(spark, out, "x").read(sales.FACT).count() == 2

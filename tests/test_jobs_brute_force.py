@@ -111,22 +111,26 @@ def test_check_result_log_details(spark, odd, tmp_path):
 
 
 def test_schema_drift_check(spark, sf0001, tmp_path):
-    assert incremental.schema_drift_check(spark, sf0001).count() == 0
-    target = str(tmp_path / "silver")
-    sales.silver(spark, sf0001).withColumn("units_sold", F.col("units_sold").cast("bigint")).drop("ship_date").write.parquet(target)
-    got = {r["column_name"]: (r["target_type"], r["batch_type"]) for r in incremental.schema_drift_check(spark, sf0001, target).collect()}
+    out = str(tmp_path)
+    assert incremental.schema_drift_check(spark, sf0001, out).count() == 0
+    home = sales.warehouse(spark, out, "x")
+    other = home.read(sales.SILVER).withColumn("units_sold", F.col("units_sold").cast("bigint")).drop("ship_date")
+    home.commit(sales.RUN_TS, [home.stage(sales.SILVER, other)])
+    got = {r["column_name"]: (r["target_type"], r["batch_type"]) for r in incremental.schema_drift_check(spark, sf0001, out).collect()}
     assert got == {"units_sold": ("bigint", "int"), "ship_date": (None, "date")}
 
 
-def test_daily_run_replay_changes_nothing(spark, sf0001, tmp_path):
-    from lakeloom.plans.daily import TASKS, daily_batch_run
-
-    first = daily_batch_run(spark, sf0001, out=str(tmp_path / "a")).collect()
-    assert sorted(r["task_id"] for r in first) == sorted(TASKS)
-    statuses = {r["task_id"]: r["status"] for r in first}
-    assert statuses["bronze_ingest"] == "success" and statuses["silver_build"] == "success"
-    second = daily_batch_run(spark, sf0001, out=str(tmp_path / "b"), previous_silver=str(tmp_path / "a" / "silver_sales_records"))
-    assert second.count() == len(TASKS)
-    a = spark.read.parquet(str(tmp_path / "a" / "silver_sales_records"))
-    b = spark.read.parquet(str(tmp_path / "b" / "silver_sales_records"))
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+def test_a_day_run_twice_in_one_place_changes_nothing(spark, sf0001, tmp_path, monkeypatch):
+    from lakeloom.plans import daily
+
+    # Rows that would fail the gate are left out, so that the day is published.
+    clean = sales.silver(spark, sf0001).where("unit_price >= 0 and unit_cost >= 0 and units_sold <= 10000 and ship_date >= order_date")
+    ids = clean.select("order_id").persist()
+    monkeypatch.setattr(sales, "silver_from_classified", lambda rows, at, build=sales.silver_from_classified: build(rows, at).join(ids, "order_id", "left_semi"))
+    home, seen = sales.warehouse(spark, str(tmp_path), "x"), []
+    for _ in range(2):
+        log = {r["task_id"]: r["status"] for r in daily.daily_batch_run(spark, sf0001, out=home.root).collect()}
+        assert log == dict.fromkeys(daily.TASKS, "success")
+        tables = [home.read(name) for name in (daily.BRONZE, sales.SILVER, sales.REJECTIONS, sales.FACT)]
+        seen.append([sorted(map(str, table.drop("_loaded_at", "rejected_at").collect())) for table in tables])
+    assert seen[0] == seen[1] and all(seen[0])

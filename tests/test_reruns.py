@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.parse import parse_decimal, parse_int
 from lakeloom.plans import checks, cube_requests, daily, ingest, metrics, sales
-from lakeloom.plans.incremental import incremental_load_series
 from lakeloom.plans.legacy import legacy_history_migration, legacy_union_load
-from lakeloom.sources.published import publish, read_published
-from lakeloom.streaming.silver import seed_state
 
 FUTURE = datetime(2030, 1, 1, tzinfo=timezone.utc)
 
@@ -47,11 +44,6 @@ def test_daily_run_goes_on_without_new_files(spark, odd, tmp_path):
     assert log["bronze_ingest"] == log["silver_build"] == "success"
 
 
-def test_stream_state_starts_from_empty_bronze(spark, odd, tmp_path):
-    seed_state(sales.bronze(spark, odd).where("false"), str(tmp_path))
-    assert spark.read.parquet(f"{tmp_path}/silver_manifest").count() == 0
-
-
 def test_gate_opens_again_after_a_repair(spark, odd, tmp_path, monkeypatch):
     clean = sales.silver(spark, odd).where("unit_price >= 0 and unit_cost >= 0 and units_sold <= 10000 and ship_date >= order_date")
     broken = clean.withColumn("units_sold", F.lit(20000))
@@ -61,19 +53,15 @@ def test_gate_opens_again_after_a_repair(spark, odd, tmp_path, monkeypatch):
         assert len(results) == 7 and {r["published"] for r in results} == {published}
 
 
-def test_published_tables_are_found_by_name(spark, tmp_path):
-    root = str(tmp_path)
-    assert read_published(spark, root, "t") is None
-    publish(spark.range(3), root, "t")
-    publish(read_published(spark, root, "t").where("id > 0"), root, "t")
-    assert sorted(r[0] for r in read_published(spark, root, "t").collect()) == [1, 2]
-
-
-def test_load_series_builds_on_what_it_published(spark, odd, tmp_path):
-    rows = sorted(incremental_load_series(spark, odd, out=str(tmp_path)).collect())
-    marks = [r["watermark_ts"] for r in rows]
-    assert len(rows) == 10 and marks == sorted(marks)
-    assert rows[-1]["silver_rows"] == read_published(spark, str(tmp_path), "silver_sales_records").count()
+def test_all_jobs_publish_one_fact(spark, odd, tmp_path):
+    home = sales.warehouse(spark, str(tmp_path), "x")
+    jobs = (sales.gold_fact_build, legacy_history_migration, sales.gold_fact_build)
+    counts = []
+    for job in jobs:
+        built = job(spark, odd, out=home.root).count()
+        assert home.read(sales.FACT).count() == built
+        counts.append(built)
+    assert counts[0] == counts[2] < counts[1]
 
 
 def test_migrated_history_keeps_daily_orders(spark, odd):

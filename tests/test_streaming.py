@@ -36,7 +36,7 @@ def test_silver_stream_matches_batch_over_all_lines(spark, odd, tmp_path):
     src = str(tmp_path / "store")
     split_store(spark, odd, src, 3)
     out = str(tmp_path / "out")
-    silver.seed_state(sales.bronze(spark, odd), out, buckets=5)
+    silver.seed_state(sales.bronze(spark, odd), out)
     # One file per micro-batch, and a stop/restart between two runs.
     stream = file_record_stream(spark, src + "/*", glob="*.parquet", max_files_per_trigger=1)
     q = silver.start_silver_stream(stream, out, str(tmp_path / "ckpt"), RUN_TS, {"availableNow": True})
@@ -44,12 +44,28 @@ def test_silver_stream_matches_batch_over_all_lines(spark, odd, tmp_path):
     q = silver.start_silver_stream(stream, out, str(tmp_path / "ckpt"), RUN_TS, {"availableNow": True})
     q.awaitTermination()
     assert rows(silver.published_silver(spark, out, RUN_TS)) == rows(expected_silver(spark, odd))
-    rejects = spark.read.parquet(f"{out}/silver_rejection_log")
+    home = silver.streamed_tables(spark, out)
+    streamed_ids = expected_silver(spark, odd).where("_source_file like 'source/%'").count()
+    deltas = home.current().folders[silver.STREAMED][1:]
+    assert 0 < sum(spark.read.parquet(f"{out}/{folder}").count() for folder in deltas) <= 2 * streamed_ids  # own rows only
+    position = home.current().position
+    silver.upsert_batch(read_table(spark, odd, LANDING_FILES), 99, out, RUN_TS)  # a replay
+    assert home.current().position == position
+    rejects = spark.read.parquet(f"{out}/silver_rejection_log").where("batch_id <> 99")
     store = read_table(spark, odd, LANDING_FILES)
     streamed = file_lines(store.where(is_feed_file(F.col("path"))), F.col("modification_time"))
     assert rejects.count() == cleanse.rejected_rows(cleanse.classify(streamed), RUN_TS).count()
 
 
+def test_stream_over_nothing_valid_adds_nothing(spark, odd, tmp_path):
+    out = str(tmp_path)
+    silver.seed_state(sales.bronze(spark, odd).where("false"), out)
+    junk = spark.createDataFrame([("source/a/2026/03/a.csv", RUN_TS, bytearray(b"x,y\r\n\r\n"))], "path string, modification_time timestamp, content binary")
+    silver.upsert_batch(junk, 0, out, RUN_TS)
+    assert silver.published_silver(spark, out, RUN_TS).count() == 0
+    assert spark.read.parquet(f"{out}/silver_rejection_log").count() == 2
+
+
 def test_landing_stream_restart_lands_each_file_once(spark, odd, tmp_path):
     src = str(tmp_path / "store")
     split_store(spark, odd, src + "_all", 2)
