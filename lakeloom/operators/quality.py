@@ -299,6 +299,30 @@ def lookup_misses(fact: DataFrame) -> DataFrame:
     )
 
 
+def plain_name(name: Column) -> Column:
+    """A name without any Unicode white space, in lower case."""
+    return F.lower(F.regexp_replace(name, r"\p{IsWhite_Space}+", ""))
+
+
+def name_suggestions(missed: DataFrame, members: DataFrame) -> DataFrame:
+    """Add ``suggested_name`` and ``edits``, the member nearest to each missed name, to (dimension, raw_name, ...).
+
+    Names are compared by edit distance without white space and case; of equally near members
+    the first by name is taken. An empty name gets no suggestion. ``missed`` holds each name once.
+    """
+    known = members.where(F.col("member_id") != UNKNOWN_KEY).select("dimension", "member_name").distinct()
+    edits = F.levenshtein(plain_name(F.col("raw_name")), plain_name(F.col("member_name")))
+    named = missed.select("dimension", "raw_name").where(plain_name(F.col("raw_name")) != "")
+    nearest = (
+        named.join(broadcast_if_bounded(known), "dimension")
+        .groupBy("dimension", "raw_name")
+        .agg(F.min(F.struct(edits.alias("edits"), F.col("member_name").alias("suggested_name"))).alias("nearest"))
+        .select("dimension", "raw_name", "nearest.suggested_name", "nearest.edits")
+    )
+    same = F.col("m.raw_name").eqNullSafe(F.col("n.raw_name")) & (F.col("m.dimension") == F.col("n.dimension"))
+    return missed.alias("m").join(nearest.alias("n"), same, "left").select("m.*", "n.suggested_name", "n.edits")
+
+
 def contract_nulls(df: DataFrame, table: str, contract: list[tuple[str, str, bool]]) -> DataFrame:
     """(table_name, column_name, null_rows) for required columns holding NULLs."""
     required = [n for n, _, req in contract if req]

@@ -11,9 +11,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom.functions.keys import UNKNOWN_KEY
 from lakeloom.functions.paths import path_segment
 from lakeloom.functions.text import strip_spaces
 from lakeloom.operators import cleanse, dimensions, fact, quality
+from lakeloom.operators.joins import broadcast_if_bounded
 from lakeloom.plans import sales
 from lakeloom.sources.tables import (
     BRONZE_FILES,
@@ -172,6 +174,23 @@ def lookup_miss_report(spark: SparkSession, base: str) -> DataFrame:
     return quality.lookup_misses(sales.gold_fact(spark, base))
 
 
+def unmatched_name_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """Names that fell back to Unknown in the fact, each with the member that was probably meant
+    and the revenue at stake."""
+    members = sales.members(spark, base)
+    silver = sales.silver(spark, base).withColumn("_revenue", fact.derived_amount("units_sold", "unit_price"))
+    names = F.array(*[F.struct(F.lit(dim).alias("dimension"), F.col(c).alias("raw_name")) for dim, c, _ in fact.FACT_LOOKUPS])
+    # Rows are reduced to distinct names before these are looked up.
+    per_name = silver.select("_revenue", F.inline(names)).groupBy("dimension", "raw_name").agg(
+        F.count("*").alias("fact_rows"), F.sum("_revenue").cast("decimal(24,2)").alias("revenue")
+    )
+    matched = dimensions.name_lookup(members).where(F.col("member_key") != UNKNOWN_KEY).select("dimension", "match_name")
+    missed = per_name.withColumn("match_name", strip_spaces(F.col("raw_name"))).join(
+        broadcast_if_bounded(matched), ["dimension", "match_name"], "left_anti"
+    )
+    return quality.name_suggestions(missed.drop("match_name"), members)
+
+
 def gate_checks(silver: DataFrame, members: DataFrame, gold: DataFrame) -> DataFrame:
     """(check_name, failures) for every check that gates the gold write.
 
