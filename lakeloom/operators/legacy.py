@@ -148,5 +148,16 @@ def error_rows(lines: DataFrame) -> DataFrame:
 
 
 def map_columns(df: DataFrame, mapping: list[tuple[str, str, str]]) -> DataFrame:
-    """Rename and strictly coerce text columns: (target, source, type) per column."""
-    return df.select(*[_coerce(F.col(f"`{source}`").cast("string"), kind).alias(target) for target, source, kind in mapping])
+    """Rename and convert columns: (target, source, type) per column. Typed columns are cast; text is coerced
+    strictly, and a value that does not fit stops the job with its column and text. NULL stays NULL."""
+    kinds = dict(df.dtypes)
+
+    def convert(target: str, source: str, kind: str) -> Column:
+        value = F.col(f"`{source}`")
+        if kinds[source] != "string":
+            return value.cast(kind).alias(target)
+        fitting = _coerce(value, kind)
+        error = F.raise_error(F.concat(F.lit(f"{source} does not fit {target} ({kind}): "), value))
+        return F.when(value.isNotNull() & fitting.isNull(), error.cast(kind)).otherwise(fitting).alias(target)
+
+    return df.select(*[convert(*entry) for entry in mapping])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from lakeloom.operators import fact, legacy
 from lakeloom.operators.identity import dense_keys
 from lakeloom.operators.joins import broadcast_if_bounded
 from lakeloom.plans import sales
-from lakeloom.sources.tables import LANDING_FILES, LIST_LINES, append_run, read_table
+from lakeloom.sources.raw_files import write_named_files
+from lakeloom.sources.tables import LANDING_FILES, LIST_LINES, SALES_DATA, append_run, read_table
 
 
 def _legacy_files(spark: SparkSession, base: str, prefix: str = "legacy/") -> DataFrame:
@@ -22,12 +25,12 @@ def _legacy_files(spark: SparkSession, base: str, prefix: str = "legacy/") -> Da
 
 
 def legacy_csv_copy(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Width-checked copy of each legacy file; well-formed files copy byte for byte."""
+    """Width-checked copy of each legacy file; well-formed files are written byte for byte,
+    under their own path below the folder ``legacy_copies``, in place of any earlier copy."""
     out = out or session.new_run_dir(spark, "legacy_csv_copy")
     copies = legacy.copy_output(_legacy_files(spark, base))
-    copies.where(F.col("status") == "copied").select("path", F.col("output_content").alias("content")).write.mode(
-        "overwrite"
-    ).parquet(f"{out}/legacy_copies")
+    written = copies.where(F.col("status") == "copied").select("path", F.col("output_content").alias("content"))
+    write_named_files(written, f"{out}/legacy_copies")
     return copies
 
 
@@ -58,11 +61,8 @@ def legacy_union_sort(
     return ranked.select("pos", *legacy.TEXT_FIELDS)
 
 
-def _typed_load(
-    spark: SparkSession, base: str, prefix: str = "legacy/", keep: tuple[str, ...] = ()
-) -> tuple[DataFrame, DataFrame]:
+def _typed_load(files: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """(typed rows of files that load, per-file load status)."""
-    files = _legacy_files(spark, base, prefix)
     ok = legacy.file_is_well_formed(F.col("_lines")) & F.forall(
         F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0))), legacy.line_coerces
     )
@@ -72,15 +72,25 @@ def _typed_load(
     return rows, status
 
 
-def legacy_union_load(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Union legacy files into the typed legacy sales table; a file with any
-    line that fails to coerce loads no rows and is reported as failed. The table is
-    replaced, so loading again gives the same rows."""
-    out = out or session.new_run_dir(spark, "legacy_union_load")
-    rows, status = _typed_load(spark, base)
-    rows.write.mode("overwrite").parquet(f"{out}/legacy_sales")
-    status.where(F.col("status") == "failed").write.mode("overwrite").parquet(f"{out}/legacy_load_failures")
-    return spark.read.parquet(f"{out}/legacy_sales")
+LEGACY_SALES = "legacy_sales"
+LEGACY_FILES = "legacy_files_loaded"
+
+
+def legacy_union_load(spark: SparkSession, base: str, prefix: str = "legacy/", out: str | None = None) -> DataFrame:
+    """Append the legacy files below ``prefix`` to the typed legacy sales table, and return the table.
+
+    A file with any line that fails to coerce adds no rows and is reported in ``legacy_load_failures``. Files
+    loaded before are skipped, so loading again adds nothing.
+    """
+    home = sales.warehouse(spark, out, "legacy_union_load")
+    files, loaded = _legacy_files(spark, base, prefix), home.read(LEGACY_FILES)
+    if loaded is not None:
+        files = files.join(broadcast_if_bounded(loaded), "path", "left_anti")
+    rows, status = _typed_load(files)
+    append_run(status.where(F.col("status") == "failed"), f"{home.root}/legacy_load_failures")
+    done = status.where(F.col("status") == "loaded").select("path")
+    home.commit(sales.RUN_TS, deltas=[home.stage(LEGACY_SALES, rows), home.stage(LEGACY_FILES, done)])
+    return home.read(LEGACY_SALES)
 
 
 def legacy_error_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -104,7 +114,7 @@ def legacy_star_load(spark: SparkSession, base: str, out: str | None = None) ->
     from lakeloom.functions.parse import parse_int
 
     out = out or session.new_run_dir(spark, "legacy_star_load")
-    rows, _ = _typed_load(spark, base)
+    rows, _ = _typed_load(_legacy_files(spark, base))
     rows.write.mode("overwrite").parquet(f"{out}/fact_legacy_sales")
     names = F.create_map(*[x for k, v in STAR_TABLES.items() for x in (F.lit(k), F.lit(v))])
     ident, name = split_first_comma(F.col("line"))
@@ -121,42 +131,31 @@ def legacy_star_load(spark: SparkSession, base: str, out: str | None = None) ->
     ).select("table_name", "id", "name")
 
 
-# Column map of the typed table read back from storage (snake_case names).
-TABLE_MAPPING = [
-    ("Region", "region_id", "int"),
-    ("Country", "country_id", "int"),
-    ("ItemType", "item_type_id", "int"),
-    ("SalesChannel", "sales_channel_id", "int"),
-    ("OrderDate", "order_date", "date"),
-    ("OrderID", "order_id", "bigint"),
-    ("ShipDate", "ship_date", "date"),
-    ("UnitsSold", "units_sold", "int"),
-    ("UnitPrice", "unit_price", "decimal(10,2)"),
-    ("UnitCost", "unit_cost", "decimal(10,2)"),
-]
-
-
-def legacy_mixed_union(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Union two delimited inputs and a typed table through a column map each.
-
-    The delimited inputs are the legacy exports named R1 and R2; the typed
-    table is the legacy sales table as stored after a typed load, with its
-    own column names. Each input is renamed and coerced into the typed
-    legacy layout, then the three are stacked with an ``input`` column.
+def union_mapped(inputs: dict[str, tuple[DataFrame, list[tuple[str, str, str]]]]) -> DataFrame:
+    """Stack inputs of different layouts: each is (rows, column map of target, source and type).
+
+    Text is coerced strictly: a value that does not fit its target fails the job. The column
+    ``input`` tells the rows apart.
     """
-    out = out or session.new_run_dir(spark, "legacy_mixed_union")
-    rows, _ = _typed_load(spark, base)
-    stored = rows.select(*[F.col(t).alias(s) for t, s, _ in TABLE_MAPPING])
-    stored.write.mode("overwrite").parquet(f"{out}/typed_table")
-    table = spark.read.parquet(f"{out}/typed_table")
-    good = _good_lines(spark, base)
+    mapped = [legacy.map_columns(rows, mapping).withColumn("input", F.lit(name)) for name, (rows, mapping) in inputs.items()]
+    return reduce(DataFrame.unionByName, mapped)
+
+
+def legacy_mixed_union(spark: SparkSession, base: str, file_names: tuple[str, ...] = ("R1.csv", "R2.csv")) -> DataFrame:
+    """Union the legacy exports of the given names and the legacy database's sales table.
+
+    The exports are text under their header's names, the table is typed and has names of its own; each
+    is brought into the typed legacy layout by its column map. Files that fail to load are left out.
+    """
+    files = _legacy_files(spark, base)
+    loads = _typed_load(files)[1].where("status = 'loaded'").select("path")
     parts = F.split(F.col("raw_line"), ",", -1)
-    as_text = good.select("path", *[F.get(parts, i).alias(h) for i, h in enumerate(legacy.LEGACY_HEADER)])
-    csv_mapping = [(t, s, k) for t, s, k in legacy.TYPED_MAPPING]
-    first = legacy.map_columns(as_text.where(F.col("path").endswith("/R1.csv")), csv_mapping).withColumn("input", F.lit("R1.csv"))
-    second = legacy.map_columns(as_text.where(F.col("path").endswith("/R2.csv")), csv_mapping).withColumn("input", F.lit("R2.csv"))
-    typed = table.select(*[F.col(s).cast(k).alias(t) for t, s, k in TABLE_MAPPING]).withColumn("input", F.lit("typed_table"))
-    return first.unionByName(second).unionByName(typed)
+    as_text = legacy.exploded_lines(files.join(loads, "path", "left_semi")).select(
+        "path", *[F.get(parts, i).alias(h) for i, h in enumerate(legacy.LEGACY_HEADER)]
+    )
+    exports = {name: (as_text.where(F.col("path").endswith(f"/{name}")), legacy.TYPED_MAPPING) for name in file_names}
+    by_own_name = [(target, target, kind) for target, _, kind in legacy.TYPED_MAPPING]
+    return union_mapped({**exports, SALES_DATA: (read_table(spark, base, SALES_DATA), by_own_name)})
 
 
 # Legacy id column of each dimension; legacy files hold no branch or category.
@@ -175,7 +174,7 @@ def legacy_history_migration(
     exists in its dimension.
     """
     home = sales.warehouse(spark, out, "legacy_history_migration")
-    rows, status = _typed_load(spark, base, keep=("path", "line_no"))
+    rows, status = _typed_load(_legacy_files(spark, base), ("path", "line_no"))
     append_run(status.where(F.col("status") == "failed"), f"{home.root}/legacy_load_failures")
     times = read_table(spark, base, LANDING_FILES).select("path", "modification_time")
     columns = [name for name, _, _ in legacy.TYPED_MAPPING if name != "OrderID"]

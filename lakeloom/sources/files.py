@@ -83,9 +83,10 @@ def write_delimited(rows: DataFrame, path: str, encoding: str = "windows-1252",
 
 
 def read_reference_list(spark: SparkSession, path: str) -> DataFrame:
-    """A two-column ``id,name`` list with a header, both kept as text."""
-    lines = spark.read.text(path).select(F.col("value").alias("line"))
-    return lines.select(F.substring_index("line", ",", 1).alias("id"), F.expr("substr(line, instr(line, ',') + 1)").alias("name"))
+    """A two-column ``id,name`` list with a header line, which is left out; both columns are text. The
+    file is read whole, since a list is small and only its first line is the header."""
+    lines = spark.read.text(path, wholetext=True).select(F.posexplode(F.split("value", "\r?\n")).alias("_no", "line"))
+    return lines.where("_no > 0 and line <> ''").select(F.substring_index("line", ",", 1).alias("id"), F.expr("substr(line, instr(line, ',') + 1)").alias("name"))
 
 
 def numbered_lines(spark: SparkSession, paths: str | list[str], ingested_at: F.Column, header: bool = False) -> DataFrame:

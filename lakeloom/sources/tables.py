@@ -25,6 +25,7 @@ TERRITORIES = "territories"
 PROMOTIONS = "promotions"
 CURRENCIES = "currencies"
 BRONZE_FILES = "bronze_files"
+SALES_DATA = "sales_data"
 
 
 def append_run(df: DataFrame, path: str) -> DataFrame:

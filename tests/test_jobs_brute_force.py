@@ -6,6 +6,7 @@ import re
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeloom.plans import checks, incremental, legacy, metrics, sales
@@ -89,11 +90,21 @@ def test_legacy_star_load_dimensions_match_python(spark, odd, tmp_path):
 
 
 def test_mixed_union_stacks_three_inputs(spark, sf001, tmp_path):
-    out = legacy.legacy_mixed_union(spark, sf001, out=str(tmp_path / "mixed"))
-    counts = {r["input"]: r["count"] for r in out.groupBy("input").count().collect()}
-    typed = legacy.legacy_union_load(spark, sf001, out=str(tmp_path / "typed")).count()
-    assert counts.get("typed_table", 0) == typed
-    assert counts.get("R1.csv", 0) + counts.get("R2.csv", 0) >= typed
+    union = legacy.legacy_mixed_union(spark, sf001).persist()
+    rows = {name: union.where(F.col("input") == name).drop("input") for name in ("R1.csv", "R2.csv", "sales_data")}
+    stored = read_table(spark, sf001, "sales_data").select(*rows["sales_data"].columns)
+    assert rows["sales_data"].exceptAll(stored).isEmpty() and rows["sales_data"].count() == stored.count()
+    typed = legacy.legacy_union_load(spark, sf001, out=str(tmp_path))
+    exports = rows["R1.csv"].unionByName(rows["R2.csv"])
+    assert 0 < exports.count() <= typed.count() and exports.exceptAll(typed).isEmpty()
+
+
+def test_a_value_that_does_not_fit_stops_the_union(spark):
+    good, bad = (spark.createDataFrame([(v, 1)], "n string, m int") for v in ("7", "7.5"))
+    mapping = [("N", "n", "int"), ("M", "m", "bigint")]
+    assert [tuple(r) for r in legacy.union_mapped({"a": (good, mapping)}).collect()] == [(7, 1, "a")]
+    with pytest.raises(Exception, match=r"n does not fit N \(int\): 7\.5"):
+        legacy.union_mapped({"a": (good, mapping), "b": (bad, mapping)}).collect()
 
 
 def test_check_result_log_details(spark, odd, tmp_path):

@@ -66,3 +66,14 @@ def test_union_sort_positions_follow_text_order(spark, sf001, tmp_path):
     ordered = [tuple(r)[1:] for r in sorted(rows, key=lambda r: r["pos"])]
     assert [r["pos"] for r in sorted(rows, key=lambda r: r["pos"])] == list(range(1, len(rows) + 1))
     assert ordered == sorted(ordered, key=lambda t: tuple(x.encode("utf-8") for x in t))
+
+
+def test_files_loaded_in_turn_add_up(spark, tmp_path):
+    from lakeloom.plans.legacy import legacy_union_load
+
+    docs = {"legacy/a/R1.csv": GOOD, "legacy/b/R2.csv": ACCENT, "legacy/b/R3.csv": BADNUM}
+    rows = [(p, ts(2026, 1, 1), bytearray(t.encode("cp1252"))) for p, t in docs.items()]
+    spark.createDataFrame(rows, FILES).write.parquet(f"{tmp_path}/landing_files.parquet")
+    prefixes = ["legacy/a/", "legacy/b/", "legacy/a/", "legacy/"]
+    assert [legacy_union_load(spark, str(tmp_path), prefix, f"{tmp_path}/out").count() for prefix in prefixes] == [2, 3, 3, 3]
+    assert {r["path"] for r in spark.read.parquet(f"{tmp_path}/out/legacy_load_failures").collect()} == {"legacy/b/R3.csv"}

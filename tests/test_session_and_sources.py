@@ -25,7 +25,7 @@ def test_reference_list_file(spark, tmp_path):
     path = tmp_path / "country.csv"
     path.write_text("C_ID,Country\n1,Norvania\n2,Belland \n-1,Unknown\n")
     rows = [tuple(r) for r in read_reference_list(spark, str(path)).collect()]
-    assert rows == [("C_ID", "Country"), ("1", "Norvania"), ("2", "Belland "), ("-1", "Unknown")]
+    assert rows == [("1", "Norvania"), ("2", "Belland "), ("-1", "Unknown")]
 
 
 def test_numbered_lines_with_header(spark, tmp_path):
