@@ -7,6 +7,7 @@ Each job takes (spark, tables folder) and reads ``documents``, ``pages``,
 from __future__ import annotations
 
 import os
+import secrets
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,8 +68,13 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return url_rules.judge_urls(read_table(spark, tables_dir, "pages"), rules)
 
 
-def personal_data_surrogates(spark: SparkSession, tables_dir: str, key: bytes = b"corpus") -> DataFrame:
-    """Every document with surrogates for its personal data."""
+def personal_data_surrogates(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
+    """Every document with surrogates for its personal data.
+
+    Whoever knows the key can undo most surrogates. It comes from the caller or from the
+    environment variable SURROGATE_KEY; without either, a new one is drawn and forgotten after the run.
+    """
+    key = key or os.environ.get("SURROGATE_KEY", "").encode() or secrets.token_bytes(64)
     return surrogates.replace_personal_data(documents(spark, tables_dir), key)
 
 

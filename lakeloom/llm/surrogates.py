@@ -47,26 +47,32 @@ KNOWN = "|".join(  # by first letter, so that most words fail at once
 )
 SMALL = "".join(ch for ch in map(chr, range(0x530)) if ch.islower())
 CAPITAL = rf"[^\W\d_{SMALL}]"
+#: Words that make a given name before them the name of a place.
+PLACES = "Station|Street|Road|Avenue|Square|Park|Falls|Island|Lake|County|Hall|Bridge|Airport|University|Hospital|Straße|Platz|Bahnhof"
 WORD = rf"{CAPITAL}[^\W\d_]+(?:-{CAPITAL}[^\W\d_]+)?"
 PERSON = re.compile(
-    rf"\b(?={CAPITAL})(?:(?P<title>{TITLES})\b\.? (?:(?P<given>{WORD}) (?={WORD}))?|(?P<known>{KNOWN}) )(?P<surname>{WORD})"
+    rf"\b(?={CAPITAL})(?:(?P<title>{TITLES})\b\.? (?:(?P<given>{WORD}) (?={WORD}))?|(?P<known>{KNOWN}) (?!(?:{PLACES})\b))(?P<surname>{WORD})"
 )
 EMAIL = r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)+"
 COUNTRY = re.compile(r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
-PHONE = "|".join([
-    r"\+\d(?:[ .()/-]{0,2}\d){7,14}",  # international, in any groups or none
-    r"(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{2,5}",
+INTERNATIONAL = r"\+\d(?:[ .()/-]{0,2}\d){7,14}"  # in any groups or none
+BRACKETED = r"\(\d{2,4}\)[ .-]\d{3,4}[ .-]\d{2,5}"
+NATIONAL = "|".join([
+    r"\d{2,4}[ .-]\d{3,4}[ .-]\d{2,5}",
     r"(?:0\d{1,4}|\d{3})(?:[ .-]\d{2}){3,5}",  # groups of two digits
     r"0\d{1,4}[ ./-]\d{5,8}",
-    r"0\d{8,11}|[2-9]\d\d[2-9]\d{6}|[67]\d{8}",  # national, without separators
+    r"0\d{8,11}|[2-9]\d\d[2-9]\d{6}|[67]\d{8}",  # without separators
 ])
+#: Words that tell a phone number from any other number.
+PHONE_WORDS = "call|dial|ring|phone|telephone|tel|mobile|cell|fax|sms|whatsapp|hotline|telefon|mobil|handy|anruf|rufnummer|teléfono|móvil|llame|llamar|téléphone|tél|portable|appelez|appeler|телефон|тел|звоните"
 ENTITY = re.compile(
     rf"(?P<email>{EMAIL})"
     r"|\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\b[\"']?\s*[:=]\s*[\"']?(?P<secret>[\w+/=-]{8,})"
     r"|(?<![\d.])(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?![\d.]*\d)"
     r"|\b(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)\b"
     r"|(?<![\w.])(?P<card>\d(?:[ -]?\d){12,18})(?![\w]|\.\d)"
-    rf"|(?<![\w.])(?P<phone>{PHONE})(?![\w]|\.\d)",
+    rf"|(?<![\w.])(?P<phone>{INTERNATIONAL}|{BRACKETED})(?![\w]|\.\d)"
+    rf"|\b(?:{PHONE_WORDS})\b[^\d\n@+(]{{0,15}}(?<![\w.])(?!\d(?:[ -]?\d){{12}})(?P<national>{NATIONAL})(?![\w]|\.\d)",
     re.IGNORECASE,
 )
 
@@ -163,6 +169,8 @@ class Surrogates:
         end = country.end() if country else 0
         return text[:end] + self.same_shape(f"phone {text[:end]}", text[end:])
 
+    national = phone
+
     def given_name(self, name: str, gender: str, attempt: int) -> str:
         """A given name of the same gender and script; longer ones from later attempts."""
         script = "cyrillic" if re.search("[А-я]", name) else "latin"
@@ -215,7 +223,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """doc_id, text with surrogates, and n_replaced for every row of ``docs`` (doc_id, text).
 
     Found are e-mail and IP addresses, phone, card and account numbers, secrets given
-    after a name like ``token``, and people named with a title or a common given name.
+    after a name like ``token``, and people named with a title or a common given name. A number
+    without ``+`` or a bracketed area code counts as a phone number only after a word like "call".
     Wherever the same text has a found person's given name or surname again, alone or
     not, it gets the same surrogate. Everything else is left as it is. ``key`` decides the surrogates: keep it to get
     the same ones again, throw it away to make them final. Null texts stay null with

@@ -267,6 +267,16 @@ def test_phone_numbers_of_several_countries(spark):
     assert [found[i]["text"][5:8] for i in range(3)] == ["+33", "+49", "+1" + found[2]["text"][7]]
 
 
+def test_other_numbers_and_places_stay(spark):
+    texts = ["Order 712345678", "a population of 250 000 000", "pages 100 200 300", "at Victoria Station", "a call for 3 of 712345678901234567890"]
+    found = {r["doc_id"]: r["text"] for r in surrogates.replace_personal_data(frame(spark, texts), b"key").collect()}
+    assert [found[i] for i in range(len(texts))] == texts
+    texts = ["tel. 030 1234567 or write to tel@example.org", "(030) 123-4567", "call 4111 1111 1111 1111"]
+    found = {r["doc_id"]: r["text"] for r in surrogates.replace_personal_data(frame(spark, texts), b"key").collect()}
+    assert "1234567" not in found[0] and "tel@example" not in found[0] and "123-4567" not in found[1]
+    assert surrogates.luhn(found[2]) % 10 == 0 and "4111" not in found[2]
+
+
 def test_surrogates_stay_distinct(spark):
     make = surrogates.Surrogates(b"key")
     assert len({make.same_shape("n", f"{i:03d}") for i in range(1000)}) == 1000
