@@ -200,9 +200,8 @@ def test_kept_revenue_equals_a_full_count(spark, odd, tmp_path):
         changes = standing.update_reported_revenue(home, lines, members, until)
         steps = changes if steps is None else steps.unionByName(changes)
     assert same(steps, whole)
-    kept = home.read(standing.REPORTED_REVENUE).select("country_name", "order_month", F.expr("if(priced > 0, revenue, null)").alias("revenue"), "orders")
     counted = sales.monthly_revenue_by_country(spark, odd).withColumn("revenue", F.col("revenue").cast("decimal(24,2)"))
-    assert same(kept, counted)
+    assert same(standing.monthly_revenue(home), counted)
     assert whole.agg(F.sum(F.col("orders_after") - F.col("orders_before"))).first()[0] == sales.silver(spark, odd).count()
     early = lines.where(F.col("_ingested_at") < F.lit(ts(2024, 6, 1)))  # what was reported at the time
     latest_then = whole.where("load_month < '2024-06-01'").groupBy("country_name", "order_month").agg(F.max_by("orders_after", "load_month").alias("n"))
