@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lakeloom import session
 from lakeloom.functions.paths import landing_path
 from lakeloom.operators import ingest
-from lakeloom.operators.joins import broadcast_if_bounded
+from lakeloom.operators.joins import join_in_place
 from lakeloom.sources.tables import INGEST_LOG, LANDING_FILES, append_run, read_table
 
 LOGICAL_TS = datetime(2026, 3, 15, 0, 0, tzinfo=timezone.utc)
@@ -66,9 +66,9 @@ def land_files(
 
     File bytes never cross a shuffle. Digests are computed where the bytes
     are read, and every join (against the log and against copies already
-    stored) works on narrow (path, digest) rows. The bytes of the files to
-    land are then fetched with a semi-join against the size-checked manifest
-    and appended to ``out/bronze_files`` by landing date. Verification
+    stored) works on narrow (path, digest) rows. The manifest, in slices small
+    enough to broadcast, then fetches the bytes of the files to land, which are
+    appended to ``out/bronze_files`` by landing date. Verification
     re-reads only the landing-date partitions that can hold this run's
     copies. One audit row per file is appended to ``out/ingest_audit``; the
     run raises at the end if any file failed.
@@ -98,21 +98,18 @@ def land_files(
         dates |= {r[0] for r in already.select("landing_date").distinct().collect()}  # a few days at most
         to_store = keys.join(have.select("source_path", "checksum_sha256"), ["source_path", "checksum_sha256"], "left_anti")
 
-    wanted = broadcast_if_bounded(to_store.withColumnRenamed("source_path", "path"))
-    fetched = ingest.with_digest(files.join(wanted.select("path"), "path", "left_semi"))
     # A file that changed since its digest was taken is stored as it is now;
     # its copy then fails verification against the manifest digest.
-    fetched = fetched.join(wanted.select("path", F.col("checksum_sha256").alias("_manifest_digest")), "path")
+    wanted = to_store.select(F.col("source_path").alias("path"), F.col("checksum_sha256").alias("_manifest_digest"))
+    fetched = ingest.with_digest(join_in_place(files, wanted, ["path"]))
     records = ingest.landing_records(
         fetched.withColumn("checksum_sha256", F.col("_manifest_digest")).drop("_manifest_digest"), run_ts
     )
     records.write.mode("append").partitionBy("landing_date").parquet(storage)
 
-    copies = (
-        spark.read.schema(records.schema).parquet(storage)  # given, since a run without new files may have stored none
-        .where(F.col("landing_date").isin(sorted(dates)))
-        .join(broadcast_if_bounded(keys), ["source_path", "checksum_sha256"], "left_semi")
-    )
+    # The schema is given, since a run without new files may have stored none.
+    copies = spark.read.schema(records.schema).parquet(storage).where(F.col("landing_date").isin(sorted(dates)))
+    copies = join_in_place(copies, keys, ["source_path", "checksum_sha256"], "left_semi")
     # Digests first, so a copy stored twice by an interrupted run is
     # de-duplicated as a narrow row rather than by moving its bytes.
     copy_digests = copies.select(

@@ -123,3 +123,20 @@ def test_summary_on_empty_run(spark):
     )
     row = ingest.run_summary(empty).collect()[0]
     assert row["files_processed"] == 0 and row["total_bytes"] == 0 and row["failed_files"] == []
+
+
+def test_contents_never_cross_a_shuffle(spark, odd, tmp_path, monkeypatch):
+    from lakeloom.operators import joins
+    from lakeloom.plans.ingest import bronze_file_ingest
+
+    def audit(out):
+        return sorted(map(tuple, bronze_file_ingest(spark, odd, out=str(tmp_path / out), fail_on_error=False).collect()), key=str)
+
+    whole = audit("whole")
+    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_ROWS", 3)  # a manifest far beyond the bound
+    assert audit("slices") == whole != []
+    files = spark.read.parquet(f"{odd}/landing_files.parquet").select("path", "content")
+    paths = files.select("path").where("path like 'source/%'").limit(10).persist()
+    joined = joins.join_in_place(files, paths, ["path"], "left_semi")
+    assert joined.count() == paths.count() > 3
+    assert "hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()
