@@ -34,36 +34,42 @@ def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
 
 @dataclass
 class Written(WriterCommitMessage):
-    names: list[str]
+    """(staged name, final path) of every file that a task wrote."""
+
+    files: list[tuple[str, str]]
 
 
 class NamedFileWriter(DataSourceWriter):
-    """Tasks write below a folder of this run; the commit moves the files to their names."""
+    """Tasks write into a folder of this run; the commit moves the files to their names.
+
+    The folder is made once, here, and removed at the end. So a task that is still running when the job
+    is given up can't write any more.
+    """
 
     def __init__(self, target: str):
         self.target, self.staging = target.rstrip("/"), f"{target.rstrip('/')}/_writing-{uuid.uuid4().hex}"
+        system, staging = open_file_system(self.staging)
+        system.create_dir(staging)
 
     def write(self, iterator: Iterator) -> Written:
-        names, attempt = [], uuid.uuid4().hex
+        written = []
         system, staging = open_file_system(self.staging)
         for row in iterator:
             path = row["path"]
             if not path or ".." in path.split("/") or path.startswith("/"):
                 raise ValueError(f"not a path below the target folder: {path!r}")
-            name = f"{attempt}/{path}"
-            system.create_dir(f"{staging}/{name}".rsplit("/", 1)[0])
+            name = uuid.uuid4().hex
             with system.open_output_stream(f"{staging}/{name}") as out:
                 out.write(row["content"] or b"")
-            names.append(name)
-        return Written(names)
+            written.append((name, path))
+        return Written(written)
 
     def commit(self, messages: list[Written | None]) -> None:
         system, staging = open_file_system(self.staging)
         _, target = open_file_system(self.target)
-        for name in (name for message in messages if message for name in message.names):
-            path = f"{target}/{name.split('/', 1)[1]}"
-            system.create_dir(path.rsplit("/", 1)[0])
-            system.move(f"{staging}/{name}", path)
+        for name, path in (file for message in messages if message for file in message.files):
+            system.create_dir(f"{target}/{path}".rsplit("/", 1)[0])
+            system.move(f"{staging}/{name}", f"{target}/{path}")
         self._clean_up(system, staging)
 
     def abort(self, messages: list[Written | None]) -> None:
