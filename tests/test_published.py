@@ -125,6 +125,23 @@ def test_every_figure_of_the_load_series(spark, odd, tmp_path):
     assert repairs.repair_gaps(home, lines, members, until).isEmpty()
 
 
+def test_gaps_are_missing_or_outdated_orders(spark, odd, tmp_path):
+    # Orders made up for the test: 1 is sent again with other units, 2 arrives late, 3 is sent again unchanged.
+    lines = bronze(spark, [
+        ("a.csv", ts(2025, 1, 6), 1, feed_line(order_id="1", units="10", price="2.50")),
+        ("a.csv", ts(2025, 1, 6), 2, feed_line(order_id="3", order_date="2025-01-06")),
+        ("b.csv", ts(2025, 1, 8), 1, feed_line(order_id="1", units="4", price="2.50")),
+        ("b.csv", ts(2025, 1, 8), 2, feed_line(order_id="2", price="x")),
+        ("a.csv", ts(2025, 1, 8), 2, feed_line(order_id="3", order_date="2025-01-06")),
+    ])
+    home, members = sales.warehouse(spark, str(tmp_path), "x"), sales.members(spark, odd)
+    for run in (ts(2025, 1, 7), ts(2025, 1, 9)):
+        incremental.incremental_load(home, lines, members, run)
+    gaps = {r["order_id"]: (r["problem"], str(r["revenue_gap"])) for r in repairs.repair_gaps(home, lines, members, ts(2025, 1, 9)).collect()}
+    assert gaps == {"1": ("outdated", "-15.00"), "2": ("missing", "0.00")}
+    assert {r["order_id"]: r["units_sold"] for r in home.read(sales.FACT).collect()} == {"1": 4, "2": 10, "3": 10}
+
+
 def test_a_batch_of_other_types_stops_before_writing(spark, odd, tmp_path, monkeypatch):
     home, lines, members = sales.warehouse(spark, str(tmp_path), "x"), sales.bronze(spark, odd), sales.members(spark, odd)
     incremental.incremental_load(home, lines, members, ts(2025, 1, 1))
