@@ -1,31 +1,36 @@
 """SentencePiece encoding and decoding with a weighted finite-state transducer.
 
-The transducer maps text to piece ids. The normaliser puts a mark for every
-space and one in front; each piece of the vocabulary is an arc that reads its
-characters; a character without a piece is read by arcs for its bytes. A state is
-the last piece written, and the move to a next piece weighs nothing if the
-model's merges leave the two pieces apart, and infinity if they would join or
-redivide them. Composed with an input, the lattice has exactly one path of finite
-weight: the model's own segmentation, found as the shortest path over (min, +).
+The transducer maps the bytes of a text to piece ids. Three parts are compiled into
+it: the normaliser (a space and the mark that pieces have for it are read alike),
+the pieces (each an arc that reads its bytes) and byte fallback (a character without
+a piece is read by one arc for each byte). A state is the last piece written. The move
+from it along an arc weighs nothing if the model's merges leave the two pieces apart,
+and infinity if they would join or redivide them.
+
+Composed with an input, this gives a lattice of places and arcs. Its shortest path over
+(min, +) is the model's own segmentation. Texts are cut into units that no piece
+spans, and the lattices of many new units are relaxed together, place by place.
 """
 
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterator
 from operator import add
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from lakeloom.llm.common import UnitCache, map_rows
+from lakeloom.llm.common import map_rows
 
 SPACE = "▁"
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 INFINITE = float("inf")
-START, CHARACTER_BYTES = -1, -2
-CACHED_UNITS, CACHED_MOVES, CACHED_PIECES = 60_000, 100_000, 20_000
+CACHED_UNITS = 300_000
+KNOWN_MOVES = 1 << 18  # slots for weights worked out before
+LONG_UNIT = 64  # characters
+RELAXED_BYTES = 1 << 18  # of units whose lattices are relaxed together
+TEXT_CHARACTERS = 1 << 20  # of texts encoded together
 
 
 def read_model(model: bytes) -> list[tuple[str, float, int]]:
@@ -43,124 +48,223 @@ def read_model(model: bytes) -> list[tuple[str, float, int]]:
         raise ValueError("the model must be a merge model with byte fallback")
     if rules.precompiled_charsmap or rules.remove_extra_whitespaces or not rules.add_dummy_prefix:
         raise ValueError("the model's normaliser must be the identity with a leading space")
-    return [(p.piece, p.score, p.type) for p in spec.pieces]
+    pieces = [(p.piece, p.score, p.type) for p in spec.pieces]
+    written = {p for p, _, kind in pieces if kind == NORMAL}
+    if any(kind == USER_DEFINED for _, _, kind in pieces) or not written.issuperset({SPACE}.union(*written)):
+        raise ValueError("the model must have a piece for every character of its pieces, and none that merges don't build")
+    if any(SPACE in p.lstrip(SPACE) for p in written):
+        raise ValueError("the model's pieces must not hold a space after another character")
+    return pieces
 
 
-_transducers: dict[int, PieceTransducer] = {}  # of this Python worker, kept from task to task
+def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(place in the sorted ``keys``, whether it is there) of every wanted key."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
 
 
 class PieceTransducer:
-    """The compiled transducer: encode a text to ids, decode ids to the text."""
+    """The compiled transducer: encode texts to ids, decode ids to the text."""
 
-    #: No piece has a mark after another character, so no path crosses that place.
-    UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+    #: No piece has a space after another character, so no path crosses that place.
+    UNIT = re.compile(f"[ {SPACE}]*[^ {SPACE}]+|[ {SPACE}]+")
 
     def __init__(self, pieces: list[tuple[str, float, int]]):
-        self.arcs = arcs = {p: i for i, (p, _, kind) in enumerate(pieces) if kind in (NORMAL, USER_DEFINED)}
-        self.longest = max(map(len, arcs))
-        self.neighbours = {p[i : i + 2] for p in arcs for i in range(len(p) - 1)}
-        self.text = [p for p, _, _ in pieces]
-        self.scores = {p: pieces[i][1] for p, i in arcs.items()}
-        self.bytes = {int(p[1:-1], 16): i for i, (p, _, kind) in enumerate(pieces) if kind == BYTE}
-        self.weights: dict[int, float] = {}  # by last piece * vocabulary size + next piece
-        self.stages = UnitCache(self._merge_stages, CACHED_PIECES)
-        self.units = UnitCache(self._unit_ids, CACHED_UNITS)
-        raw = {i: bytes([b]) for b, i in self.bytes.items()}
-        self.surface = [raw.get(i, p.replace(SPACE, " ").encode() if p in arcs else b"") for i, p in enumerate(self.text)]
-
-    @classmethod
-    def of(cls, pieces: list[tuple[str, float, int]]) -> PieceTransducer:
-        key = hash(tuple(pieces))
-        if key not in _transducers:
-            _transducers.clear()
-            _transducers[key] = cls(pieces)
-        return _transducers[key]
-
-    def _merge_stages(self, piece: str) -> list[tuple[float, str, str]]:
+        self.arcs = {p: i for i, (p, _, kind) in enumerate(pieces) if kind == NORMAL}
+        self.scores = {p: pieces[i][1] for p, i in self.arcs.items()}
+        self.start = len(pieces)  # the state before the first piece
+        self.neighbours = {p[i : i + 2] for p in self.arcs for i in range(len(p) - 1)}
+        self.byte_ids = np.zeros(256, np.int64)
+        for i, (p, _, kind) in enumerate(pieces):
+            if kind == BYTE:
+                self.byte_ids[int(p[1:-1], 16)] = i
+        self._compile_arcs()
+        self._compile_merges()
+        self.units: dict[str, bytes] = {}
+        raw = {i: bytes([b]) for b, i in enumerate(self.byte_ids.tolist())}
+        self.surface = [
+            raw.get(i, p.replace(SPACE, " ").encode() if p in self.arcs else b"") for i, (p, _, _) in enumerate(pieces)
+        ]
+
+    def _compile_arcs(self) -> None:
+        """The pieces as one tree of bytes, in which a space leads where its mark does."""
+        edges: dict[int, int] = {}  # node * 256 + byte: next node
+        ends = {}
+        for piece, i in self.arcs.items():
+            node = 0
+            for character in piece:
+                before = node
+                for byte in character.encode():
+                    node = edges.setdefault(node << 8 | byte, len(edges) + 1)
+                if character == SPACE:
+                    edges[before << 8 | ord(" ")] = node
+            ends[node] = i
+        self.edges = np.array(sorted(edges), np.int64)
+        self.targets = np.array([edges[e] for e in self.edges.tolist()], np.int64)
+        self.pieces = np.full(self.targets.max() + 1, -1, np.int64)
+        self.pieces[list(ends)] = list(ends.values())
+
+    def _compile_merges(self) -> None:
+        """What is at the borders of every piece while merges build it.
+
+        For each end of a piece, its outermost parts follow each other; ``gone`` is the
+        score of the merge that takes a part up into the next (none for the last).
+        """
+        sides: list[tuple[list, list, list]] = [([], [], []), ([], [], [])]
+        by_id = {i: p for p, i in self.arcs.items()}
+        for i in range(self.start + 1):
+            stages = self._merge_stages(by_id[i]) if i in by_id else [(-INFINITE, i, i)]
+            for side, (first, parts, gone) in enumerate(sides):
+                first.append(len(parts))
+                for n, stage in enumerate(stages, 1):
+                    if n == len(stages) or stages[n][side + 1] != stage[side + 1]:
+                        parts.append(stage[side + 1])
+                        gone.append(stage[0])
+        self.heads, self.tails = ([np.array(x) for x in side] for side in sides)
+        joins = {
+            self.arcs[p[:i]] * self.start + self.arcs[p[i:]]: score
+            for p, score in self.scores.items()
+            for i in range(1, len(p))
+            if p[:i] in self.arcs and p[i:] in self.arcs
+        }
+        self.joins = np.array(sorted(joins), np.int64)
+        self.join_scores = np.array([joins[j] for j in self.joins.tolist()])
+        self.known = np.full(KNOWN_MOVES, -1, np.int64)
+        self.known_weights = np.zeros(KNOWN_MOVES)
+
+    def _merge_stages(self, piece: str) -> list[tuple[float, int, int]]:
         """(score of the next merge, first part, last part) at each stage of building
         ``piece``: the best-scored neighbours join first, leftmost of equals."""
         parts, stages = list(piece), []
         scores = [self.scores.get(a + b, -INFINITE) for a, b in zip(parts, parts[1:], strict=False)]
         while scores and (best := max(scores)) > -INFINITE:
-            stages.append((best, parts[0], parts[-1]))
+            stages.append((best, self.arcs[parts[0]], self.arcs[parts[-1]]))
             at = scores.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
             del scores[at]
             for i in (at - 1, at):
                 if 0 <= i < len(scores):
                     scores[i] = self.scores.get(parts[i] + parts[i + 1], -INFINITE)
-        return [*stages, (-INFINITE, parts[0], parts[-1])]
-
-    def weight(self, last: int, piece: int) -> float:
-        """Weight of the move from the state ``last`` along the arc ``piece``: infinite if a
-        merge across their border comes first at any stage of building the two."""
-        if len(self.weights) >= CACHED_MOVES:
-            self.weights.clear()
-        before, after = self.stages[self.text[last]], self.stages[self.text[piece]]
-        i = j = 0
-        found = None
-        while found is None:
-            next_before, _, left = before[i]
-            next_after, right, _ = after[j]
-            across = self.scores.get(left + right, -INFINITE)
-            if across > next_before and across >= next_after:
-                found = INFINITE
-            elif next_before == next_after == -INFINITE:
-                found = 0.0
-            elif next_before >= next_after:
-                i += 1
-            else:
-                j += 1
-        self.weights[last * len(self.text) + piece] = found
+        return [*stages, (-INFINITE, self.arcs[parts[0]], self.arcs[parts[-1]])]
+
+    def _new_weights(self, last: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Weights of moves from the states ``last`` along the arcs ``piece``: infinite if a
+        merge across their border comes before the merge that takes up one of its sides."""
+        (first, tails, tail_gone), (start, heads, head_gone) = self.tails, self.heads
+        found = np.zeros(len(last))
+        open_, i, j = np.arange(len(last)), first[last], start[piece]
+        while len(open_):
+            at, there = find(self.joins, tails[i] * self.start + heads[j])
+            across = np.where(there, self.join_scores[at], -INFINITE)
+            left, right = tail_gone[i], head_gone[j]
+            joined = (across > left) & (across >= right)
+            found[open_[joined]] = INFINITE
+            go_on = ~joined & (np.maximum(left, right) > -INFINITE)
+            on_left = left >= right
+            open_, i, j = open_[go_on], (i + on_left)[go_on], (j + ~on_left)[go_on]
         return found
 
-    def shortest_path(self, text: str) -> list[int]:
-        """Ids on the path of least weight through the lattice of ``text``.
+    def weights(self, last: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Weights of the moves, from those worked out before where they are still known."""
+        moves = last * self.start + piece
+        slots = (moves * 0x9E3779B1 >> 12) % KNOWN_MOVES
+        found, new = self.known_weights[slots], np.flatnonzero(self.known[slots] != moves)
+        if len(new):
+            found[new] = self._new_weights(last[new], piece[new])
+            self.known[slots[new]] = -1  # of several moves for one slot, the last to be written stays
+            self.known[slots[new]] = moves[new]
+            self.known_weights[slots[new]] = found[new]
+        return found
 
-        Moves weigh nothing or infinity, so the first path to arrive is a shortest one.
-        Long arcs are tried first. Only one path of finite weight leads to a place, so a
-        place that leads nowhere is left for good.
-        """
-        size, arcs, weights, vocabulary = len(text), self.arcs.get, self.weights.get, len(self.text)
-        path, places, closed = [START], [0], set()
-        while (start := places[-1]) < size:
-            last = path[-1]
-            for end in range(min(size, start + self.longest), start, -1):
-                piece = arcs(text[start:end])
-                if piece is None or end in closed:
-                    continue
-                move = weights(last * vocabulary + piece) if last >= 0 else 0.0
-                if (self.weight(last, piece) if move is None else move) == 0:
-                    break
+    def _lattice(self, text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(start, end, piece) of every arc over ``text``; an arc from byte i stays below ``ends[i]``."""
+        begins = (text & 0xC0) != 0x80
+        characters = np.flatnonzero(begins)
+        after = np.append(characters[1:], len(text))
+        at, node, length, arcs = characters, np.zeros(len(characters), np.int64), 0, []
+        while len(at):
+            edge, there = find(self.edges, node << 8 | text[at + length])
+            at, node = at[there], self.targets[edge[there]]
+            length += 1
+            piece = self.pieces[node]
+            whole = piece >= 0
+            arcs.append((at[whole], at[whole] + length, piece[whole]))
+            inside = at + length < ends[at]
+            at, node = at[inside], node[inside]
+        start, end, piece = (np.concatenate(x) for x in zip(*arcs, strict=True))
+        spelled = np.zeros(len(text), bool)
+        single = np.zeros(len(text), np.int64)
+        single[characters] = after
+        spelled[start[single[start] == end]] = True
+        rest = np.flatnonzero(~np.repeat(spelled[characters], after - characters))
+        return np.append(start, rest), np.append(end, rest + 1), np.append(piece, self.byte_ids[text[rest]])
+
+    def shortest_paths(self, units: list[bytes]) -> list[bytes]:
+        """For every unit (none empty), the ids on its path of least weight, as 32-bit integers."""
+        text = np.frombuffer(b"".join(units), np.uint8).astype(np.int64)
+        lengths = np.fromiter(map(len, units), np.int64, len(units))
+        ends = np.cumsum(lengths)
+        begin = np.repeat(ends - lengths, lengths)
+        start, end, piece = self._lattice(text, np.repeat(ends, lengths))
+        depth = end - begin[start]
+        order = np.argsort(depth, kind="stable")
+        unit = np.repeat(np.arange(len(units)), lengths)[start]  # every unit has one place more than bytes
+        start, end, piece = (start + unit)[order], (end + unit)[order], piece[order]
+        firsts = ends - lengths + np.arange(len(units))
+        distance = np.full(len(text) + len(units), INFINITE)
+        distance[firsts] = 0
+        state = np.full(len(distance), self.start)
+        origin = np.zeros(len(distance), np.int64)
+        waves = np.searchsorted(depth[order], np.arange(1, lengths.max() + 2))
+        for a, b in zip(waves.tolist(), waves[1:].tolist(), strict=False):
+            reached = a + np.flatnonzero(distance[start[a:b]] < INFINITE)
+            here, there, arc = start[reached], end[reached], piece[reached]
+            total = distance[here] + self.weights(state[here], arc)
+            # At most one path of finite weight leads to a place, so the least needs no comparison.
+            least = total < INFINITE
+            there = there[least]
+            distance[there], state[there], origin[there] = total[least], arc[least], here[least]
+        passed = np.zeros(len(distance), bool)
+        at = ends + np.arange(len(units))
+        while len(at):
+            passed[at] = True
+            at = origin[at]
+            at = at[state[at] != self.start]
+        ids = state[passed].astype("<i4").tobytes()
+        cuts = (4 * np.cumsum(passed)[ends + np.arange(len(units))]).tolist()
+        return [ids[a:b] for a, b in zip([0, *cuts], cuts, strict=False)]
+
+    def _cut(self, text: str) -> list[str]:
+        """The units of ``text``; long ones are also cut where no piece spans two characters."""
+        units = self.UNIT.findall(text)
+        if max(map(len, units)) <= LONG_UNIT:
+            return units
+        parts = []
+        for unit in units:
+            if len(unit) > LONG_UNIT:
+                marked = unit.replace(" ", SPACE)
+                cuts = [i for i, pair in enumerate(map(add, marked, marked[1:]), 1) if pair not in self.neighbours]
+                parts += [unit[a:b] for a, b in zip([0, *cuts], [*cuts, len(unit)], strict=True)]
             else:
-                end, piece = start + 1, CHARACTER_BYTES
-                if end in closed or arcs(text[start]) is not None:  # no way on from here
-                    closed.add(places.pop())
-                    path.pop()
-                    continue
-            path.append(piece)
-            places.append(end)
-        if CHARACTER_BYTES not in path:
-            return path[1:]
-        ids: list[int] = []
-        for start, piece in zip(places, path[1:], strict=False):
-            ids.extend([piece] if piece >= 0 else [self.bytes[b] for b in text[start].encode()])
-        return ids
-
-    def _unit_ids(self, unit: str) -> bytes:
-        pairs = list(map(add, unit, unit[1:]))
-        if self.neighbours.issuperset(pairs):
-            return array("i", self.shortest_path(unit)).tobytes()
-        # No piece spans the other places, so the parts are coded apart and shared with other units.
-        cuts = [i for i, pair in enumerate(pairs, 1) if pair not in self.neighbours]
-        return b"".join(self.units[unit[a:b]] for a, b in zip([0, *cuts], [*cuts, len(unit)], strict=True))
-
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of ``text`` (none for an empty text)."""
-        if not text:
-            return np.zeros(0, np.int32)
-        units = self.UNIT.findall(SPACE + text.replace(" ", SPACE))
-        return np.frombuffer(b"".join(map(self.units.__getitem__, units)), "<i4")
+                parts.append(unit)
+        return parts
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of every text (none for an empty text)."""
+        cut = [self._cut(" " + text) if text else [] for text in texts]
+        if len(self.units) > CACHED_UNITS:
+            self.units.clear()
+        known = self.units
+        batch, size = [], 0
+        for unit in {unit for units in cut for unit in units if unit not in known}:
+            batch.append(unit)
+            size += len(unit)
+            if size > RELAXED_BYTES:
+                known.update(zip(batch, self.shortest_paths([u.encode() for u in batch]), strict=True))
+                batch, size = [], 0
+        if batch:
+            known.update(zip(batch, self.shortest_paths([u.encode() for u in batch]), strict=True))
+        return [np.frombuffer(b"".join(map(known.__getitem__, units)), "<i4") for units in cut]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, without the leading space that encoding adds."""
@@ -174,15 +278,23 @@ def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
     ``docs`` has doc_id and text; other columns are ignored, repeated rows all
     encoded. A null text gives null ids and text, an empty one no ids and an empty text.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_model(model))
+    shared = docs.sparkSession.sparkContext.broadcast(PieceTransducer(read_model(model)))
 
     def convert(rows: Iterator[tuple]) -> Iterator[tuple]:
-        transducer = PieceTransducer.of(shared.value)
-        for doc_id, text in rows:
-            if text is None:
-                yield doc_id, None, None
-            else:
-                ids = transducer.encode(text)
-                yield doc_id, ids, transducer.decode(ids.tolist())
+        transducer = shared.value  # kept from task to task by the Python worker, with the units it has met
+        some: list[tuple] = []
+        size = 0
+
+        def encoded() -> Iterator[tuple]:
+            for (doc_id, text), ids in zip(some, transducer.encode([text or "" for _, text in some]), strict=True):
+                yield (doc_id, None, None) if text is None else (doc_id, ids, transducer.decode(ids.tolist()))
+
+        for row in rows:
+            some.append(row)
+            size += len(row[1] or "")
+            if size > TEXT_CHARACTERS:
+                yield from encoded()
+                some, size = [], 0
+        yield from encoded()
 
     return map_rows(docs.select("doc_id", "text"), convert, {"doc_id": "long", "piece_ids": "array<int>", "text": "string"})
