@@ -323,6 +323,21 @@ def test_piece_encoding(spark):
         assert found[i]["text"] == (text and text.replace("▁", " "))
 
 
+def test_long_texts_in_pieces(monkeypatch):
+    import sentencepiece
+
+    monkeypatch.setattr(pieces, "RELAXED_BYTES", 500)  # several lattices for one list of texts
+    monkeypatch.setattr(pieces, "CACHED_UNITS", 100)
+    monkeypatch.setattr(pieces, "KNOWN_MOVES", 64)  # most weights are forgotten and worked out again
+    model = tokenizer_file("piece_bpe_32k.model")
+    known = sentencepiece.SentencePieceProcessor(model_proto=model)
+    transducer = pieces.PieceTransducer(pieces.read_model(model))
+    texts = ["", " " * 500, "a" * 2000, "▁ ▁" * 90, "漢字かな🙂" * 200, "\x00\x01ꙮ" * 99]
+    texts += [t for t in random_texts(8, 80, alphabet="thersinandouc é🙂.", longest=900) if t]
+    for some in (texts, texts[::-1]):
+        assert [ids.tolist() for ids in transducer.encode(some)] == [known.encode(t) for t in some]
+
+
 def test_empty_tables(spark, tmp_path):
     none = frame(spark, ["x"]).where("false")
     benchmark = spark.createDataFrame([], "item_id long, text string")
