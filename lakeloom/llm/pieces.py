@@ -26,11 +26,11 @@ from lakeloom.llm.common import map_rows
 SPACE = "▁"
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 INFINITE = float("inf")
-CACHED_UNITS = 200_000
+CACHED_UNITS = 60_000
 KNOWN_MOVES = 1 << 18  # slots for weights worked out before
 LONG_UNIT = 64  # characters
-RELAXED_BYTES = 1 << 16  # of units whose lattices are relaxed together
-TEXT_CHARACTERS = 1 << 20  # of texts encoded together
+RELAXED_BYTES = 1 << 15  # of units whose lattices are relaxed together
+TEXT_CHARACTERS = 1 << 18  # of texts encoded together
 
 
 def read_model(model: bytes) -> list[tuple[str, float, int]]:
