@@ -4,28 +4,32 @@ A passage counts as repeated when ``WINDOW`` bytes of it also start in a documen
 with a smaller id. Sorting every suffix of a corpus in one place is out of reach,
 so the work is dealt out in a way that keeps equal windows together:
 
-1. Of each window's 16-byte runs the one with the least hash is its anchor. Equal
+1. Of each window's 24-byte runs the one with the least hash is its anchor. Equal
    windows have equal anchors, and neighbouring windows mostly share one, so a text
    falls into short strings of windows with one anchor.
-2. Only anchors that two documents share matter. They are found from the hashes
-   alone, and only their strings are sent on, equal ones once.
+2. The texts are packed into blocks of a few MB. Only anchors that two documents share
+   matter. They are found from each block's distinct hashes alone, and only their strings are
+   sent on, equal ones once for each block.
 3. In each bucket of anchors the strings form shards. Every shard is suffix-sorted
    by itself and gives its Burrows-Wheeler transform. The transforms are merged by
    refining their interleave: each round orders the rows by one more character,
    which it reads off the transforms, and so finds where common prefixes end. After
    ``WINDOW`` rounds the rows of one interval are the places of one repeated window.
+4. Each block gets the first owner of its windows back and takes out the repeated bytes.
 
 An anchor may have any number of different strings around it, such as a short line
 that stands between other text in every document. Beyond ``ANCHOR_BYTES`` its
-windows are dealt out one by one, by their own hash, so no task holds them together.
+windows are dealt out and merged one by one, by their own hash, so no task holds them together.
 """
 
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,29 +37,33 @@ from lakeloom.llm.common import map_rows, stored
 from lakeloom.operators.joins import broadcast_if_bounded
 
 WINDOW = 50
-ANCHOR = 16
+ANCHOR = 24
 SHARD_BYTES = 1 << 18
-# Bytes of strings that are merged together, for one anchor at most and on average.
+# Bytes of strings around one anchor at most, and of those that are merged together.
 ANCHOR_BYTES = 1 << 20
 CELL_BYTES = 1 << 20
-# Bytes of text whose anchors are compared together, on average.
-TEXT_CELL_BYTES = 4 << 20
-GROUP_BYTES = 8 << 20
+# Bytes of text whose anchors are compared together, on average, and that are packed together.
+TEXT_CELL_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 MULTIPLIERS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
-NEVER = np.iinfo(np.int64).max
+# Rounds of merging after which rows that are alone in their interval are left out.
+SIEVE_ROUNDS = 8
 # Rows without an id get one from their text, below this and so before all others.
 UNNAMED = np.iinfo(np.int64).min + (1 << 40)
 
+BLOCK = {"block": "long", "ids": "binary", "sizes": "binary", "copies": "binary", "data": "binary", "n_bytes": "long"}
+
 
 def window_anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(anchor hash, first window, number of windows) of each string of windows with one anchor."""
     size = len(data) - WINDOW + 1
     if size < 1:
-        return np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     words = np.ndarray((len(data) - 7,), "<u8", data, 0, (1,))
-    mixed = words[:-8] * MULTIPLIERS[0] ^ (words[8:] + MULTIPLIERS[2]) * MULTIPLIERS[1]
-    mixed = (mixed ^ mixed >> np.uint64(29)) * MULTIPLIERS[2]
-    least = (mixed >> np.uint64(32)).astype(np.uint32)
+    least = words[:-16] * MULTIPLIERS[0] ^ (words[8:-8] + MULTIPLIERS[2]) * MULTIPLIERS[1]
+    least = (least ^ least >> np.uint64(31)) * MULTIPLIERS[2] ^ words[16:] * MULTIPLIERS[1]
+    least = (least ^ least >> np.uint64(29)) * MULTIPLIERS[0]
+    least ^= least >> np.uint64(32)
     reach, wanted = 1, WINDOW - ANCHOR + 1
     while reach < wanted:  # least of ever longer runs of hashes
         step = min(reach, wanted - reach)
@@ -65,67 +73,147 @@ def window_anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return least[starts], starts, np.diff(np.append(starts, size))
 
 
-def shared_anchors(texts: DataFrame, cells: int) -> DataFrame:
-    """(doc_id, anchors) with the anchor hashes that the document shares with another."""
+def cell_of(hashes: np.ndarray, cells: int) -> np.ndarray:
+    """The bucket of each hash; its lower half says nothing about it."""
+    return ((hashes ^ hashes >> np.uint64(29)) * MULTIPLIERS[1] >> np.uint64(33)) % np.uint64(cells)
+
+
+def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts[i]`` numbers from ``starts[i]`` on, for every i in turn."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
+class Block:
+    """Some documents' texts end to end, with the anchors of their windows.
+
+    ``keys`` are the distinct anchors in order of their cells, ``key`` is each string's place among them.
+    """
+
+    def __init__(self, ids: bytes, data: bytes, n_bytes: int, sizes: bytes, copies: bytes, cells: int):
+        self.ids = np.frombuffer(ids, np.int64)
+        self.data = pa.decompress(data, n_bytes, "zstd", asbytes=True) if n_bytes else b""
+        self.copies = np.frombuffer(copies, bool)
+        self.sizes = np.frombuffer(sizes, np.int64)
+        self.ends = np.cumsum(np.where(self.copies, 0, self.sizes))
+        found, at = [window_anchors(b"")], 0
+        for end in self.ends.tolist():
+            anchor, start, count = window_anchors(self.data[at:end])
+            found.append((anchor, start + at, count))
+            at = end
+        anchor, self.start, self.count = map(np.concatenate, zip(*found, strict=True))
+        self.doc = np.searchsorted(self.ends, self.start, "right")
+        keys, key, self.uses = np.unique(anchor, return_inverse=True, return_counts=True)
+        cell = cell_of(keys, cells)
+        order = np.argsort(cell, kind="stable")
+        place = np.empty(len(keys), np.int64)
+        place[order] = np.arange(len(keys))
+        self.keys, self.uses, self.key = keys[order], self.uses[order], place[key]
+        self.key_ends = np.searchsorted(cell[order], np.arange(cells + 1))
+
+    def shared_strings(self, flags: list[bytes], cells: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """(distinct strings, their anchors, their cells) around anchors that documents share, in order of the cells.
+
+        ``flags`` has what ``shared_anchors`` found, for every cell in turn. Keeps the strings' places in the block: the
+        document in ``doc``, first window in ``start``, their number in ``count`` and the string in ``string``.
+        """
+        lengths = np.diff(self.key_ends)
+        bits = [np.unpackbits(np.frombuffer(f, np.uint8), count=2 * n).reshape(2, n) for f, n in zip(flags, lengths[lengths > 0].tolist(), strict=True)]
+        shared, crowded = np.concatenate([np.zeros((2, 0), np.uint8), *bits], axis=1).astype(bool)
+        first, last = np.full(len(self.keys), len(self.ids)), np.full(len(self.keys), -1)
+        np.minimum.at(first, self.key, self.doc)
+        np.maximum.at(last, self.key, self.doc)
+        wanted = (shared | (first < last))[self.key]
+        doc, start, count, key = self.doc[wanted], self.start[wanted], self.count[wanted], self.key[wanted]
+        pieces = np.where(crowded[key], count, 1)  # strings of a crowded anchor fall into single windows
+        single = np.repeat(crowded[key], pieces)
+        self.start, self.doc, key = ranges(start, pieces), np.repeat(doc, pieces), np.repeat(key, pieces)
+        self.count = np.where(single, 1, np.repeat(count, pieces))
+        seen: dict[bytes, int] = {}
+        spans = zip(self.start.tolist(), (self.start + self.count + WINDOW - 1).tolist(), strict=True)
+        number = np.array([seen.setdefault(self.data[a:b], len(seen)) for a, b in spans], np.int64)
+        strings = list(seen)
+        anchors, alone = np.empty(len(strings), np.uint64), np.empty(len(strings), bool)
+        anchors[number], alone[number] = self.keys[key], single
+        for i in np.flatnonzero(alone).tolist():
+            anchors[i] = int.from_bytes(hashlib.blake2b(strings[i], digest_size=8).digest(), "little")
+        cell = cell_of(anchors, cells)
+        order = np.argsort(cell, kind="stable")
+        place = np.empty(len(strings), np.int64)
+        place[order] = np.arange(len(strings))
+        self.string = place[number]
+        return [strings[i] for i in order.tolist()], anchors[order], cell[order]
+
+
+def packed_texts(texts: DataFrame) -> DataFrame:
+    """``texts`` (doc_id, size, is_copy, data) in blocks of about ``BLOCK_BYTES``; copies leave their data out."""
+
+    def pack(rows: Iterator[tuple]) -> Iterator[tuple]:
+        ids, sizes, copies, data, held = [], [], [], [], 0
+
+        def block() -> tuple:
+            number = int.from_bytes(os.urandom(8), "little", signed=True)
+            text = b"".join(data)
+            packed = pa.compress(text, "zstd", asbytes=True)
+            return number, np.array(ids, np.int64).tobytes(), np.array(sizes, np.int64).tobytes(), bytes(copies), packed, len(text)
+
+        for doc_id, size, is_copy, text in rows:
+            ids.append(doc_id)
+            sizes.append(size)
+            copies.append(is_copy)
+            data.append(text or b"")
+            held += len(data[-1]) + 32
+            if held > BLOCK_BYTES:
+                yield block()
+                ids, sizes, copies, data, held = [], [], [], [], 0
+        if ids:
+            yield block()
+
+    return map_rows(texts, pack, BLOCK)
+
+
+def shared_anchors(blocks: DataFrame, cells: int, anchor_bytes: int) -> DataFrame:
+    """(block, flags): for each cell in turn two bits for every anchor of the block, whether
+    another block holds it too and whether more than ``anchor_bytes`` of strings are around it."""
 
     def hashes(rows: Iterator[tuple]) -> Iterator[tuple]:
-        anchors, owners, size = [], [], 0
-
-        def flush() -> Iterator[tuple]:
-            if anchors:
-                every, owner = np.concatenate(anchors), np.concatenate(owners)
-                cell = every % np.uint32(cells)
-                order = np.argsort(cell, kind="stable")
-                ends = np.searchsorted(cell[order], np.arange(cells + 1))
-                for i, (a, b) in enumerate(zip(ends, ends[1:], strict=False)):
-                    if a < b:
-                        yield i, every[order[a:b]].tobytes(), owner[order[a:b]].tobytes()
-
-        for doc_id, data in rows:
-            found = np.unique(window_anchors(data)[0])
-            anchors.append(found)
-            owners.append(np.full(len(found), doc_id, np.int64))
-            size += len(data)
-            if size > GROUP_BYTES:
-                yield from flush()
-                anchors, owners, size = [], [], 0
-        yield from flush()
+        for number, ids, sizes, copies, data, n_bytes in rows:
+            block = Block(ids, data, n_bytes, sizes, copies, cells)
+            low, uses = block.keys.astype(np.uint32), np.minimum(block.uses, 65535).astype(np.uint16)
+            for i, (a, b) in enumerate(zip(block.key_ends[:-1].tolist(), block.key_ends[1:].tolist(), strict=True)):
+                if a < b:
+                    yield i, number, low[a:b].tobytes(), uses[a:b].tobytes()
 
     def repeated(rows: Iterator[tuple]) -> Iterator[tuple]:
-        cell, anchors, owners = None, [], []
-
-        def find() -> Iterator[tuple]:
-            every, owner = np.concatenate(anchors), np.concatenate(owners)
-            order = np.argsort(every, kind="stable")
-            every, owner = every[order], owner[order]
-            starts = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
-            several = np.minimum.reduceat(owner, starts) != np.maximum.reduceat(owner, starts)
-            chosen = np.repeat(several, np.diff(np.append(starts, len(every))))
-            every, owner = every[chosen], owner[chosen]
-            order = np.argsort(owner, kind="stable")
-            every, owner = every[order], owner[order]
-            ends = np.append(np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]])), len(owner))
-            for a, b in zip(ends, ends[1:], strict=False):
-                if a < b:
-                    yield int(owner[a]), every[a:b].tobytes()
-
-        for here, some, whose in rows:
-            if here != cell and anchors:
-                yield from find()
-                anchors, owners = [], []
-            cell = here
-            anchors.append(np.frombuffer(some, np.uint32))
-            owners.append(np.frombuffer(whose, np.int64))
-        if anchors:
-            yield from find()
-
-    dealt = map_rows(texts, hashes, {"cell": "int", "anchors": "binary", "owners": "binary"})
+        for cell, members in by_cell(rows):
+            every = np.concatenate([np.frombuffer(m[1], np.uint32) for m in members])
+            uses = np.concatenate([np.frombuffer(m[2], np.uint16) for m in members]).astype(np.int64)
+            order = np.argsort(every)
+            value = every[order]
+            starts = np.flatnonzero(np.concatenate([[True], value[1:] != value[:-1]]))
+            sizes = np.diff(np.append(starts, len(every)))
+            found = np.empty((2, len(every)), bool)
+            found[:, order] = np.repeat([sizes > 1, np.add.reduceat(uses[order], starts) * WINDOW > anchor_bytes], sizes, axis=1)
+            at = 0
+            for number, some, _ in members:
+                yield number, cell, np.packbits(found[:, at : at + len(some) // 4]).tobytes()
+                at += len(some) // 4
+
+    dealt = map_rows(blocks, hashes, {"cell": "int", "block": "long", "anchors": "binary", "uses": "binary"})
     ordered = dealt.repartition("cell").sortWithinPartitions("cell")
-    return (
-        map_rows(ordered, repeated, {"doc_id": "long", "anchors": "binary"})
-        .groupBy("doc_id")
-        .agg(F.collect_list("anchors").alias("anchors"))
-    )
+    return map_rows(ordered, repeated, {"block": "long", "cell": "int", "flags": "binary"})
+
+
+def by_cell(rows: Iterator[tuple]) -> Iterator[tuple[int, list[tuple]]]:
+    """Each cell with its rows, which stand together."""
+    cell, members = None, []
+    for here, *row in rows:
+        if here != cell and members:
+            yield cell, members
+            members = []
+        cell = here
+        members.append(tuple(row))
+    if members:
+        yield cell, members
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
@@ -134,7 +222,7 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     rank = np.ndarray((len(text),), ">u8", around, 0, (1,)).astype(np.uint64)
     depth = 8
     while True:
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank)
         value = rank[order]
         ids = np.empty(len(text), np.uint64)
         ids[order] = np.concatenate([[0], np.cumsum(value[1:] != value[:-1])])
@@ -144,32 +232,43 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
         depth *= 2
 
 
-def merge_transforms(transforms: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """(rows in merged order, starts of the intervals with ``WINDOW`` bytes in common).
+def merge_transforms(transforms: list[np.ndarray], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(rows in merged order, starts of the intervals with ``WINDOW`` bytes in common) for the ``wanted`` rows.
 
     A row is a place in the joined transforms. Each round reads the byte before every
     row, orders the rows by it, and steps each row back by that byte within its own
-    shard (the last-to-first mapping); the shards' own orders are never sorted anew.
+    shard (the last-to-first mapping); the shards' own orders are never sorted anew. The rows start
+    ``WINDOW`` steps after the wanted ones. Rows that are alone in their interval stay so and are left out.
     """
     joined = np.concatenate(transforms)
-    back, base = np.empty(len(joined), np.int32), 0
+    back, ahead, base = np.empty(len(joined), np.int32), np.empty(len(joined), np.int32), 0
     for t in transforms:
-        back[base + np.argsort(t, kind="stable")] = np.arange(base, base + len(t), dtype=np.int32)
+        ahead[base : base + len(t)] = base + np.argsort(t, kind="stable")
         base += len(t)
-    rows = np.arange(len(joined), dtype=np.int32)
-    interval = np.zeros(len(joined), np.int32)
-    new = np.ones(len(joined), bool)
-    for _ in range(WINDOW):
+    back[ahead] = np.arange(len(joined), dtype=np.int32)
+    rows, steps = wanted, WINDOW
+    while steps:
+        if steps & 1:
+            rows = ahead[rows]
+        steps >>= 1
+        if steps:
+            ahead = ahead[ahead]
+    interval = np.zeros(len(rows), np.int32)
+    for done in range(1, WINDOW + 1):
         before = joined[rows]
         order = np.argsort(before, kind="stable")
         byte, interval, rows = before[order], interval[order], back[rows[order]]
+        new = np.ones(len(rows), bool)
         new[1:] = (byte[1:] != byte[:-1]) | (interval[1:] != interval[:-1])
+        if done % SIEVE_ROUNDS == 0:
+            several = ~(new & np.append(new[1:], True))
+            rows, new = rows[several], new[several]
         interval = np.cumsum(new, dtype=np.int32)
     return rows, np.flatnonzero(new)
 
 
-def first_owners(strings: list[bytes], owners: list[int]) -> list[np.ndarray]:
-    """For every window of every string, the smallest owner of a string that holds it."""
+def first_owners(strings: list[bytes], owners: list[int]) -> np.ndarray:
+    """For every window of every string in turn, the smallest owner of a string that holds it."""
     shards: list[list[int]] = [[]]
     size = 0
     for i, s in enumerate(strings):
@@ -189,85 +288,68 @@ def first_owners(strings: list[bytes], owners: list[int]) -> list[np.ndarray]:
         places.append(left > WINDOW)
         whose.append(np.repeat(np.array([owners[i] for i in members], np.int64), lengths))
         base += len(text)
-    rows, starts = merge_transforms(transforms)
-    position = np.concatenate(orders)[rows]
-    whole, owner = np.concatenate(places), np.concatenate(whose)
-    least = np.minimum.reduceat(np.where(whole[position], owner[position], NEVER), starts)
-    first = np.empty(base, np.int64)
-    first[position] = np.repeat(least, np.diff(np.append(starts, base)))
-    ends = np.cumsum([len(strings[i]) + 1 for members in shards for i in members])
-    return [first[e - len(s) - 1 : e - WINDOW] for e, s in zip(ends.tolist(), strings, strict=True)]
+    position, whole, first = np.concatenate(orders), np.concatenate(places), np.concatenate(whose)
+    rows, starts = merge_transforms(transforms, np.flatnonzero(whole[position]).astype(np.int32))
+    if len(rows):
+        found = position[rows]
+        first[found] = np.repeat(np.minimum.reduceat(first[found], starts), np.diff(np.append(starts, len(rows))))
+    return first[whole]
 
 
-def window_strings(texts: DataFrame, cells: int) -> DataFrame:
-    """(doc_id, start, string, anchor, key) of the strings whose anchor other documents share."""
+def earlier_windows(blocks: DataFrame, cells: int, cell_bytes: int) -> DataFrame:
+    """(block, cell, firsts): the first owner of every window in the block's shared strings, in their order."""
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, data, shared in rows:
-            anchor, start, count = window_anchors(data)
-            wanted = np.isin(anchor, np.frombuffer(b"".join(shared), np.uint32))
-            for a, s, n in zip(anchor[wanted].tolist(), start[wanted].tolist(), count[wanted].tolist(), strict=True):
-                yield doc_id, s, data[s : s + n + WINDOW - 1], a
-
-    kinds = {"doc_id": "long", "start": "long", "string": "binary", "anchor": "long"}
-    found = map_rows(texts.join(shared_anchors(texts, cells), "doc_id"), cut, kinds)
-    return found.withColumn("key", F.xxhash64("string"))
-
-
-def earlier_windows(strings: DataFrame, cells: int) -> DataFrame:
-    """(key, runs) per distinct string: where which windows first occur, as [offset, windows, owner] runs."""
-    distinct = strings.groupBy("key").agg(
-        F.min("doc_id").alias("owner"), F.first("anchor").alias("anchor"), F.first("string").alias("string")
-    )
+        for number, ids, sizes, copies, data, n_bytes, flags in rows:
+            block = Block(ids, data, n_bytes, sizes, copies, cells)
+            strings, anchors, cell = block.shared_strings(flags or [], cells)
+            owners = np.full(len(strings), np.iinfo(np.int64).max)
+            np.minimum.at(owners, block.string, block.ids[block.doc])
+            lengths = np.array([len(s) for s in strings], np.int64)
+            ends = np.append(np.flatnonzero(np.append(True, cell[1:] != cell[:-1])), len(strings)) if strings else []
+            for a, b in zip(ends[:-1], ends[1:], strict=True):
+                text = b"".join([anchors[a:b].tobytes(), owners[a:b].tobytes(), lengths[a:b].tobytes(), *strings[a:b]])
+                yield int(cell[a]), number, int(b - a), len(text), pa.compress(text, "zstd", asbytes=True)
 
     def search(rows: Iterator[tuple]) -> Iterator[tuple]:
-        cell, members = None, []
-
-        def runs() -> Iterator[tuple]:
+        for cell, members in by_cell(rows):
+            seen: dict[bytes, int] = {}
+            numbers, anchors, owners = [], [], []
+            for _, n, size, packed in members:
+                text = pa.decompress(packed, size, "zstd", asbytes=True)
+                anchor, owner, length = np.frombuffer(text, np.int64, 3 * n).reshape(3, n)
+                ends = (24 * n + np.cumsum(length)).tolist()
+                spans = zip([24 * n, *ends], ends, strict=False)
+                numbers.append(np.array([seen.setdefault(text[a:b], len(seen)) for a, b in spans]))
+                anchors.append(anchor)
+                owners.append(owner)
+            every, strings = np.concatenate(numbers), list(seen)
+            anchor, owner = np.empty(len(strings), np.int64), np.full(len(strings), np.iinfo(np.int64).max)
+            anchor[every] = np.concatenate(anchors)
+            np.minimum.at(owner, every, np.concatenate(owners))
+            counts = np.array([len(s) for s in strings]) - WINDOW + 1
+            starts = np.cumsum(counts) - counts
             # A string alone with its anchor shares its windows with its own copies only.
-            anchors = [m[0] for m in members]
-            shared = [(i and anchors[i - 1] == a) or anchors[i + 1 : i + 2] == [a] for i, a in enumerate(anchors)]
-            several = [m for m, found in zip(members, shared, strict=True) if found]
-            for (_, key, owner, string), found in zip(members, shared, strict=True):
-                if not found:
-                    yield key, [0, len(string) - WINDOW + 1, owner]
-            if several:
-                firsts = first_owners([m[3] for m in several], [m[2] for m in several])
-                for (_, key, _, _), first in zip(several, firsts, strict=True):
-                    starts = np.flatnonzero(np.concatenate([[True], first[1:] != first[:-1]]))
-                    counts = np.diff(np.append(starts, len(first)))
-                    yield key, np.stack([starts, counts, first[starts]], axis=1).ravel().tolist()
-
-        for here, anchor, key, owner, string in rows:
-            if here != cell and members:
-                yield from runs()
-                members = []
-            cell = here
-            members.append((anchor, key, owner, string))
-        if members:
-            yield from runs()
-
-    dealt = distinct.withColumn("cell", F.pmod("anchor", F.lit(cells))).select("cell", "anchor", "key", "owner", "string")
-    ordered = dealt.repartition("cell").sortWithinPartitions("cell", "anchor")
-    return map_rows(ordered, search, {"key": "long", "runs": "array<long>"})
-
-
-def anchor_sizes(strings: DataFrame) -> DataFrame:
-    """(anchor, bytes) of the distinct strings around each anchor."""
-    distinct = strings.groupBy("anchor", "key").agg(F.max(F.length("string")).alias("bytes"))
-    return distinct.groupBy("anchor").agg(F.sum("bytes").alias("bytes"))
-
-
-def single_windows(strings: DataFrame) -> DataFrame:
-    """(doc_id, start, key) of every window in ``strings``."""
-
-    def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, start, string in rows:
-            for i in range(len(string) - WINDOW + 1):
-                yield doc_id, start + i, string[i : i + WINDOW]
-
-    found = map_rows(strings.select("doc_id", "start", "string"), cut, {"doc_id": "long", "start": "long", "window": "binary"})
-    return found.select("doc_id", "start", F.xxhash64("window").alias("key"))
+            firsts = np.repeat(owner, counts)
+            order = np.argsort(anchor, kind="stable")
+            new = np.concatenate([[True], anchor[order][1:] != anchor[order][:-1]])
+            several = ~(new & np.append(new[1:], True))
+            order, new = order[several], new[several]
+            batch, held = [], 0
+            for i, begins in zip([*order.tolist(), None], [*new.tolist(), True], strict=True):
+                if batch and begins and (held > cell_bytes or i is None):
+                    firsts[ranges(starts[batch], counts[batch])] = first_owners([strings[j] for j in batch], owner[batch].tolist())
+                    batch, held = [], 0
+                if i is not None:
+                    batch.append(i)
+                    held += len(strings[i])
+            for (number, *_), mine in zip(members, numbers, strict=True):
+                found = firsts[ranges(starts[mine], counts[mine])]
+                yield number, cell, len(found), pa.compress(found.tobytes(), "zstd", asbytes=True)
+
+    dealt = map_rows(blocks, cut, {"cell": "int", "block": "long", "n": "long", "size": "long", "strings": "binary"})
+    ordered = dealt.repartition("cell").sortWithinPartitions("cell")
+    return map_rows(ordered, search, {"block": "long", "cell": "int", "n": "long", "firsts": "binary"})
 
 
 def drop_repeated_spans(docs: DataFrame) -> DataFrame:
@@ -283,54 +365,49 @@ def drop_repeated_spans(docs: DataFrame) -> DataFrame:
     of an earlier text are found by their digest and take no part in the search.
     """
     unnamed = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) + F.lit(UNNAMED - (1 << 40))
-    texts = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), unnamed).alias("doc_id"),
-        F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("data"),
-    )
-    digests = texts.where(F.length("data") >= WINDOW).select("doc_id", F.unhex(F.md5("data")).alias("digest"))
-    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = stored(digests.join(first, "digest").where(F.col("doc_id") > F.greatest("first", F.lit(UNNAMED - 1))).select("doc_id"), "text_copies")
-    cells = 1 + (texts.agg(F.sum(F.length("data"))).first()[0] or 0) // TEXT_CELL_BYTES
-    every = stored(window_strings(texts.join(broadcast_if_bounded(copies), "doc_id", "left_anti"), cells), "window_strings")
-    sizes = stored(anchor_sizes(every), "anchor_sizes")
-    crowded = broadcast_if_bounded(sizes.where(F.col("bytes") > ANCHOR_BYTES).select("anchor"))
-    strings = every.join(crowded, "anchor", "left_anti")
-    to_merge = sizes.where(F.col("bytes") <= ANCHOR_BYTES).agg(F.sum("bytes")).first()[0] or 0
-    runs = earlier_windows(strings, 1 + to_merge // CELL_BYTES)
-    windows = single_windows(every.join(crowded, "anchor", "left_semi"))
-    firsts = windows.groupBy("key").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last")
-    single_runs = firsts.select("key", F.array(F.lit(0).cast("long"), F.lit(1).cast("long"), "owner").alias("runs"))
-
-    def removed(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, start, found in rows:
-            for offset, count, owner in zip(found[::3], found[1::3], found[2::3], strict=True):
-                if owner < doc_id >= UNNAMED:
-                    yield doc_id, start + offset, start + offset + count + WINDOW - 1
-
-    located = strings.select("key", "doc_id", "start").join(runs, "key").select("doc_id", "start", "runs")
-    spans = map_rows(
-        located.unionByName(windows.join(single_runs, "key").select("doc_id", "start", "runs")),
-        removed,
-        {"doc_id": "long", "start": "long", "end": "long"},
+    data = F.coalesce("text", F.lit("")).cast("binary")
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), unnamed).alias("doc_id"), data.alias("data"))
+    texts = texts.withColumn("digest", F.when(F.length("data") >= WINDOW, F.unhex(F.md5("data"))))
+    digests = texts.where("digest is not null").groupBy("digest")
+    first = stored(digests.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "copied_texts")
+    is_copy = F.coalesce((F.col("doc_id") > F.col("first")) & (F.col("doc_id") >= UNNAMED), F.lit(False))
+    marked = texts.join(broadcast_if_bounded(first), "digest", "left").withColumn("is_copy", is_copy)
+    blocks = stored(
+        packed_texts(marked.select("doc_id", F.length("data").cast("long"), "is_copy", F.when(~F.col("is_copy"), F.col("data")))), "text_blocks"
     )
-    per_doc = stored(
-        spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")), "repeated_spans"
-    )
-    whole = copies.select("doc_id", F.lit(True).alias("is_copy"))
-    marked = texts.join(per_doc, "doc_id", "left").join(broadcast_if_bounded(whole), "doc_id", "left")
+    cells = 1 + (blocks.agg(F.sum("n_bytes")).first()[0] or 0) // TEXT_CELL_BYTES
+
+    def per_block(found: DataFrame, *columns: str) -> DataFrame:
+        """``found`` as one row for each block, in order of the cells."""
+        listed = found.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("cell", *columns))).alias("_found"))
+        return listed.select("block", *[F.col("_found")[c].alias(c) for c in columns])
+
+    flags = stored(shared_anchors(blocks, cells, ANCHOR_BYTES), "shared_anchors")
+    flagged = blocks.join(per_block(flags, "flags"), "block", "left").select(*BLOCK, "flags")
+    firsts = stored(earlier_windows(flagged, cells, CELL_BYTES), "earlier_windows")
 
     def finish(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, data, starts, ends, is_copy in rows:
-            kept, at, count = [], 0, 0
-            for start, end in [(0, len(data))] if is_copy else zip(starts or [], ends or [], strict=True):
-                if start > at or not count:
-                    kept.append(data[at:start])
-                    count += 1
-                at = max(at, end)
-            kept.append(data[at:])
-            rest = b"".join(kept)
-            named = doc_id if doc_id >= UNNAMED else None
-            yield named, len(data), len(data) - len(rest), count, hashlib.sha256(rest).hexdigest(), rest
+        for _, ids, sizes, copies, data, n_bytes, flags, counts, found in rows:
+            block = Block(ids, data, n_bytes, sizes, copies, cells)
+            strings, _, _ = block.shared_strings(flags or [], cells)
+            windows = np.array([len(s) for s in strings], np.int64) - WINDOW + 1
+            unpacked = [pa.decompress(f, 8 * n, "zstd", asbytes=True) for f, n in zip(found or [], counts or [], strict=True)]
+            owner = np.frombuffer(b"".join(unpacked), np.int64)
+            owner = owner[ranges((np.cumsum(windows) - windows)[block.string], block.count)]
+            mine = np.repeat(block.ids[block.doc], block.count)
+            at = ranges(block.start, block.count)[(owner < mine) & (mine >= UNNAMED)]
+            change = np.zeros(n_bytes + 1, np.int32)
+            change[at] += 1
+            change[at + WINDOW] -= 1
+            gone = np.cumsum(change[:-1]) > 0
+            text, start = np.frombuffer(block.data, np.uint8), 0
+            for doc_id, size, is_copy, end in zip(block.ids.tolist(), block.sizes.tolist(), block.copies.tolist(), block.ends.tolist(), strict=True):
+                here = gone[start:end]
+                rest = text[start:end][~here].tobytes()
+                runs = 1 if is_copy else int((here[1:] > here[:-1]).sum()) + int(here[:1].sum())
+                named = doc_id if doc_id >= UNNAMED else None
+                yield named, size, size - len(rest), runs, hashlib.sha256(rest).hexdigest(), rest
+                start = end
 
     kinds = {"doc_id": "long", "n_bytes": "long", "n_removed": "long", "n_spans": "long", "kept_sha256": "string", "kept": "binary"}
-    return map_rows(marked.select("doc_id", "data", "spans.start", "spans.end", "is_copy"), finish, kinds)
+    return map_rows(flagged.join(per_block(firsts, "n", "firsts"), "block", "left"), finish, kinds)

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lakeloom.llm import decontaminate, language, lines, pieces, repeats, simhash, surrogates, token_shards, url_rules
+from lakeloom.llm import common, decontaminate, language, lines, pieces, repeats, simhash, surrogates, token_shards, url_rules
 from lakeloom.llm.common import connected_components
 from lakeloom.llm.corpus import tokenizer_file
 
@@ -63,6 +63,15 @@ def test_repeated_passages(spark, monkeypatch, anchor_bytes):
     assert found == expected
 
 
+def test_short_common_phrases_take_little_disk(spark, monkeypatch, tmp_path):
+    rng = random.Random(5)
+    phrases = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(20)) for _ in range(3000)]
+    texts = ["".join(rng.choice(phrases) for _ in range(200)) for _ in range(100)]
+    monkeypatch.setattr(common, "new_run_dir", lambda _, job: str(tmp_path / job))
+    assert all(r["n_removed"] == 0 for r in repeats.drop_repeated_spans(frame(spark, texts)).collect())
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < 1.2 * sum(map(len, texts))
+
+
 def test_null_ids(spark):
     passage = "".join(random.Random(9).choice("abcdefgh") for _ in range(80))
     docs = spark.createDataFrame([(None, passage + " one"), (None, passage + " two"), (5, passage + " three"), (6, None)], "doc_id long, text string")
