@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeloom import session
 from lakeloom.plans import sales
-from lakeloom.sources.tables import INGEST_LOG, LANDING_FILES, read_table
+from lakeloom.sources.tables import INGEST_LOG, LANDING_FILES, read_table, table_path
 from lakeloom.streaming import landing, silver
 from lakeloom.streaming.files import file_record_stream
 
@@ -22,7 +22,9 @@ RUN_TS = datetime(2026, 3, 15, 2, 0, tzinfo=timezone.utc)
 
 def _store_stream(spark: SparkSession, base: str) -> DataFrame:
     read_table(spark, base, LANDING_FILES)  # pins the session zone
-    return file_record_stream(spark, base, glob=f"{LANDING_FILES}.parquet")
+    # The table may be one file or a folder of them. Spark streams a single file only if it is named by a pattern.
+    path = table_path(base, LANDING_FILES)
+    return file_record_stream(spark, f"{path[:-1]}[{path[-1]}]")
 
 
 def stream_file_landing(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.operators import cleanse
 from lakeloom.operators.ingest import file_lines, is_feed_file
-from lakeloom.plans import sales
+from lakeloom.plans import sales, streams
 from lakeloom.sources.tables import INGEST_LOG, LANDING_FILES, read_table
 from lakeloom.streaming import landing, silver
 from lakeloom.streaming.files import file_record_stream
@@ -87,3 +87,12 @@ def test_landing_stream_restart_lands_each_file_once(spark, odd, tmp_path):
     all_files = read_table(spark, odd, LANDING_FILES).select(F.col("path").alias("p"), F.sha2("content", 256).alias("c"))
     expected = all_files.join(done, ["p", "c"], "left_anti").count()
     assert audit.count() == expected
+
+
+def test_store_table_kept_as_a_folder_of_files(spark, odd, tmp_path):
+    store = read_table(spark, odd, LANDING_FILES)
+    store.repartition(3).write.parquet(str(tmp_path / f"{LANDING_FILES}.parquet"))
+    read_table(spark, odd, INGEST_LOG).write.parquet(str(tmp_path / f"{INGEST_LOG}.parquet"))
+    columns = ["source_filename", "file_size_bytes", "checksum_sha256", "status"]
+    found = [rows(streams.stream_file_landing(spark, base).select(*columns)) for base in (str(tmp_path), odd)]
+    assert found[0] == found[1] != []
