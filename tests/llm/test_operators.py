@@ -67,6 +67,8 @@ def test_short_common_phrases_take_little_disk(spark, monkeypatch, tmp_path):
     rng = random.Random(5)
     phrases = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(20)) for _ in range(3000)]
     texts = ["".join(rng.choice(phrases) for _ in range(200)) for _ in range(100)]
+    own = ["".join(p + "".join(rng.choice("abcdefgh") for _ in range(20)) for p in phrases[:300]) for _ in range(2)]
+    assert not np.intersect1d(*[repeats.window_anchors(t.encode())[0] for t in own]).size
     monkeypatch.setattr(common, "new_run_dir", lambda _, job: str(tmp_path / job))
     assert all(r["n_removed"] == 0 for r in repeats.drop_repeated_spans(frame(spark, texts)).collect())
     assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < 1.2 * sum(map(len, texts))
