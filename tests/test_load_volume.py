@@ -1,7 +1,12 @@
 """What an incremental load writes and reads besides the published tables."""
 
+from pyspark.sql import DataFrame
+
+from lakeloom.operators.dedup import latest_per_key
 from lakeloom.plans import sales
 from lakeloom.plans.incremental import SERIES_RUNS, incremental_load
+from lakeloom.sources import published
+from lakeloom.sources.published import Layout, Warehouse
 
 
 def test_a_load_stores_orders_once_and_reads_wanted_columns(spark, odd, tmp_path):
@@ -11,3 +16,37 @@ def test_a_load_stores_orders_once_and_reads_wanted_columns(spark, odd, tmp_path
     narrow = home.read(sales.FACT, columns=["total_revenue"])
     assert narrow.columns == ["order_id", "total_revenue"]
     assert found["batch_rows"] == narrow.count() > 0
+
+
+def test_merging_deltas_shuffles_keys_and_no_whole_rows(spark, tmp_path, monkeypatch):
+    home = Warehouse(spark, str(tmp_path), {"t": Layout(("k",))})
+    for day, rows in enumerate([[("a", 1), ("b", 1), ("c", 1)], [("b", 2), ("d", 2)], [("b", 3), ("e", 3)]]):
+        staged = home.stage("t", spark.createDataFrame(rows, "k string, v int"))
+        home.commit(SERIES_RUNS[day], deltas=[staged])
+    gone = home.stage("t", spark.createDataFrame([("d", None, True)], "k string, v int, _removed boolean"))
+    home.commit(SERIES_RUNS[3], deltas=[gone])
+    wanted = [("a", 1), ("b", 3), ("c", 1), ("e", 3)]
+    merged = home.read("t")
+    assert sorted(map(tuple, merged.collect())) == wanted
+    assert "struct(" not in merged._jdf.queryExecution().toString()  # whole rows would be packed into structs
+    # With more changes than may be sent to every task the rows are the same.
+    monkeypatch.setattr(published, "is_bounded", lambda small: False)
+    monkeypatch.setattr(published, "broadcast_if_bounded", lambda small: small)
+    assert sorted(map(tuple, home.read("t").collect())) == wanted
+
+
+def test_a_load_adds_its_months_to_the_fact_without_a_shuffle(spark, odd, tmp_path, monkeypatch):
+    home, lines, members = sales.warehouse(spark, str(tmp_path), "load"), sales.bronze(spark, odd), sales.members(spark, odd)
+    incremental_load(home, lines, members, SERIES_RUNS[5])
+    ranged = []
+    by_range = DataFrame.repartitionByRange
+    monkeypatch.setattr(DataFrame, "repartitionByRange", lambda rows, *by: ranged.append(by) or by_range(rows, *by))
+    assert incremental_load(home, lines, members, SERIES_RUNS[-1]).first()["batch_rows"] > 0
+    assert ranged == []
+
+
+def test_latest_rows_carry_each_column_once(spark):
+    rows = spark.createDataFrame([("k", 1, "x"), ("k", 2, "y"), ("j", 1, None)], "k string, n int, v string")
+    latest = latest_per_key(rows, ["k"], ["n"])
+    assert sorted(map(tuple, latest.collect())) == [("j", 1, None), ("k", 2, "y")]
+    assert "max_by" not in latest._jdf.queryExecution().toString()
