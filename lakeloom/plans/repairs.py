@@ -44,6 +44,13 @@ def stage_corrections(home: Warehouse, rows: DataFrame, members: DataFrame) -> l
     return [silver, sales.stage_fact(home, gold, members)]
 
 
+def values_digest(columns: list[str]) -> F.Column:
+    """128 bits of a SHA-256 over the columns' values, each with its length; NULL differs from every value."""
+    texts = [F.col(c).cast("string") for c in columns]
+    parts = [F.coalesce(F.concat(F.octet_length(x).cast("string"), F.lit(":"), x), F.lit("-")) for x in texts]
+    return F.substring(F.unhex(F.sha2(F.concat(*parts), 256)), 1, 16)
+
+
 def repair_gaps(home: Warehouse, lines: DataFrame, members: DataFrame, run_ts: datetime) -> DataFrame:
     """Bring published silver and fact in line with a full refresh over ``lines``; the mark stays.
 
@@ -55,10 +62,11 @@ def repair_gaps(home: Warehouse, lines: DataFrame, members: DataFrame, run_ts: d
     def revenue(units: str, price: str) -> F.Column:
         return F.coalesce(F.col(units).cast("decimal(10,0)") * F.col(price), F.lit(0).cast("decimal(21,2)"))
 
+    # A digest stands for the published values, since only the expected ones are written.
     published = home.read(sales.SILVER).select(
-        "order_id", F.struct(*values).alias("_published"), revenue("units_sold", "unit_price").alias("_revenue")
+        "order_id", values_digest(values).alias("_published"), revenue("units_sold", "unit_price").alias("_revenue")
     )
-    differs = F.col("_published").isNull() | ~F.struct(*values).eqNullSafe(F.col("_published"))
+    differs = F.col("_published").isNull() | (values_digest(values) != F.col("_published"))
     gaps = expected.join(published, "order_id", "left").where(differs).select(
         *cleanse.SILVER_COLUMNS,
         F.when(F.col("_published").isNull(), "missing").otherwise("outdated").alias("problem"),

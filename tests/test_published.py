@@ -223,3 +223,10 @@ def test_kept_revenue_equals_a_full_count(spark, odd, tmp_path):
     early = lines.where(F.col("_ingested_at") < F.lit(ts(2024, 6, 1)))  # what was reported at the time
     latest_then = whole.where("load_month < '2024-06-01'").groupBy("country_name", "order_month").agg(F.max_by("orders_after", "load_month").alias("n"))
     assert latest_then.agg(F.sum("n")).first()[0] == sales.silver_from_bronze(early).count()
+
+
+def test_digests_tell_values_apart(spark):
+    # Values made up for the test: joined without care, several of these would read the same.
+    rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("a1:b", "c"), ("a", "1:bc"), ("-", None), (None, "-"), (None, None), ("a ", None)]
+    found = spark.createDataFrame(rows, "x string, y string").select(repairs.values_digest(["x", "y"]).alias("d")).collect()
+    assert len({bytes(r["d"]) for r in found}) == len(rows) and {len(r["d"]) for r in found} == {16}
