@@ -13,17 +13,20 @@ import os
 import re
 import zlib
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeloom.llm.common import UnitCache, map_rows
 
-CACHED_WORDS = 1_200_000
-BYTE_SPACE = "Ġ"  # a space in the alphabet that byte-level vocabularies write bytes in
+CACHED_PARTS = 1_200_000
+BLOCK_CHARS = 4_000_000  # text encoded at once
 BLOCK = 512  # bits per running count
 STRIDE = 1 << 16  # ids moved at once, so that they stay in the processor's cache
 SHARD_TOKENS = 4_000_000
@@ -140,26 +143,43 @@ class WaveletMatrix:
 _encoders: dict[int, UnitEncoder] = {}  # of this Python worker, kept from task to task
 
 
+def part_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """Where the parts start that a byte-level tokenizer encodes each on its own.
+
+    ``data`` is the UTF-8 of several texts. Cuts are made before a space that starts a
+    word, after letters (A to Z and Latin-1), and after a single line break.
+    """
+    text_starts = text_starts[text_starts < len(data)]  # empty texts may end the block
+    letter = (data | 32) - np.uint8(97) < 26
+    visible = data - np.uint8(33) < 94
+    latin = np.zeros(len(data), bool)  # second byte of a Latin-1 letter; two signs lie among them
+    latin[1:] = (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    solid = visible | (data - np.uint8(0xC3) < 30)  # first byte of a character that is no white space
+    solid[text_starts] = False  # a text's last space starts no word
+    cut = (data < 128) & ~letter
+    cut[1:] &= (letter | latin)[:-1]
+    cut[:-1] |= (data[:-1] == 32) & solid[1:]
+    cut[2:] |= (visible | latin)[:-2] & (data[1:-1] == 10) & solid[2:]
+    cut[text_starts] = True
+    return np.flatnonzero(cut)
+
+
 class UnitEncoder:
-    """Encodes texts by their distinct words.
+    """Encodes texts by their distinct parts.
 
     A byte-level tokenizer never joins what lies before a space with the word after
-    it, so a text can be cut there, each distinct word encoded once and the ids
-    strung together. Texts that hold an added token's string, such as an end mark,
-    are encoded whole, since that string is found before any cut. The result is the
-    tokenizer's own.
+    it, and letters always end a token. So texts can be cut there, each distinct part
+    encoded once and the ids strung together. Texts that hold an added token's string,
+    such as an end mark, are encoded whole, since that string is found before any cut.
+    The result is the tokenizer's own.
     """
 
-    #: A space that starts no word: the cut would change what the tokenizer sees.
-    LOOSE_SPACE = re.compile(r" (?:\s|$)")
-    WORD_START = re.compile(r" (?=\S)")
-    LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+(?![^\\W\\d_])")
-    #: Signs and one line break before a letter: the break is a token of its own.
-    LINE_START = re.compile(r"[^\w\s]*\n(?=[A-Za-zÀ-ÖØ-öø-ÿ])")
+    LETTERS = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
         added = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
@@ -167,23 +187,17 @@ class UnitEncoder:
         self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         code = "H" if self.dtype.itemsize == 2 else "I"
         self.whole = lambda text: array(code, tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        # Letters alone are not split further, so the tokenizer's model can take them as they are.
-        self.letters = lambda text: array(code, [token.id for token in tokenizer.model.tokenize(text)]).tobytes()
-        self.first = UnitCache(lambda text: self._parts(text, "", self.first), CACHED_WORDS // 4)
-        self.after_space = UnitCache(lambda word: self._parts(word, " ", self.after_space), CACHED_WORDS)
-
-    def _parts(self, text: str, before: str, known: UnitCache) -> bytes:
-        """Ids of ``before + text``, from the parts before and after its first letters where
-        it has more: letters always end a token, and other words share the parts."""
-        found = self.LETTERS.match(text)
-        if found and found.end() < len(text):
-            return known[found[0]] + self.first[text[found.end() :]]
-        if found and text.isascii():
-            return self.letters(before.replace(" ", BYTE_SPACE) + text)
-        inner = None if found or before else self.LINE_START.match(text)
-        if inner:
-            return self.whole(text[: inner.end()]) + self.first[text[inner.end() :]]
-        return self.whole(before + text)
+        # Letters alone are not split further, so the tokenizer's model can take them as
+        # they are, with their bytes spelt in the alphabet of byte-level vocabularies.
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        signs = {byte: sign for char in map(chr, range(256)) for byte, sign in zip(char.encode(), spell(char)[0][0], strict=True)}
+        alphabet = "".join(signs.get(byte, "\ufffe") for byte in range(256))
+        tokenize = tokenizer.model.tokenize
+
+        def letters(text: str) -> bytes:
+            return array(code, [token.id for token in tokenize(charmap_decode(text.encode(), "strict", alphabet)[0])]).tobytes()
+
+        self.known = UnitCache(lambda part: (letters if self.LETTERS.fullmatch(part) else self.whole)(part), CACHED_PARTS)
 
     @classmethod
     def of(cls, tokenizer_json: str) -> UnitEncoder:
@@ -192,12 +206,36 @@ class UnitEncoder:
             _encoders[key] = cls(tokenizer_json)
         return _encoders[key]
 
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` in the encoder's dtype."""
-        if self.added.search(text):
-            return self.whole(text)
-        words = text.split(" ") if not self.LOOSE_SPACE.search(text) else self.WORD_START.split(text)
-        return self.first[words[0]] + b"".join(map(self.after_space.__getitem__, words[1:]))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text in the encoder's dtype. Each distinct part is looked up once."""
+        whole = {i: self.whole(text) for i, text in enumerate(texts) if self.added.search(text)}
+        cuttable = [b"" if i in whole else text.encode() for i, text in enumerate(texts)]
+        data = b"".join(cuttable)
+        if not data:
+            return [whole.get(i, b"") for i in range(len(texts))]
+        text_starts = np.cumsum([0, *map(len, cuttable)])
+        starts = part_starts(np.frombuffer(data, np.uint8), text_starts)
+        buffers = [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]
+        parts = pa.Array.from_buffers(pa.large_string(), len(starts), buffers).dictionary_encode()
+        distinct = parts.dictionary.to_numpy(zero_copy_only=False)
+        found = pa.array(map(self.known.__getitem__, distinct), pa.large_binary()).take(parts.indices)
+        _, places, ids = found.buffers()
+        at = np.frombuffer(places, np.int64)[np.searchsorted(starts, text_starts)].tolist()
+        ids = memoryview(ids)
+        return [whole.get(i) or bytes(ids[a:b]) for i, (a, b) in enumerate(pairwise(at))]
+
+
+def encoded(encoder: UnitEncoder, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """(doc_id, ids) for each (doc_id, text), a block of texts at a time."""
+    doc_ids, texts, size = [], [], 0
+    for doc_id, text in rows:
+        doc_ids.append(doc_id)
+        texts.append(text or "")
+        size += len(texts[-1])
+        if size >= BLOCK_CHARS:
+            yield from zip(doc_ids, encoder.encode(texts), strict=True)
+            doc_ids, texts, size = [], [], 0
+    yield from zip(doc_ids, encoder.encode(texts), strict=True)
 
 
 def write_token_shards(
@@ -224,8 +262,8 @@ def write_token_shards(
             planes, ones = matrix.planes.tobytes(), matrix.ones.tobytes()
             return part, start, len(ids), doc_ids, lengths, matrix.width, planes, ones
 
-        for doc_id, text in rows:
-            texts.append(encoder.encode(text) + end if text else end)
+        for doc_id, ids in encoded(encoder, rows):
+            texts.append(ids + end)
             doc_ids.append(doc_id)
             size += len(texts[-1]) // encoder.dtype.itemsize
             if size >= shard_tokens:

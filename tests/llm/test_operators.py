@@ -296,6 +296,26 @@ def test_surrogates_stay_distinct(spark):
     assert len(rows) == len({r["surrogate"] for r in rows}) == 48
 
 
+def test_token_encoder_looks_up_each_distinct_part_once():
+    from tokenizers import Tokenizer
+
+    vocabulary = tokenizer_file("byte_bpe_50k.json").decode()
+    encoder, tokenizer = token_shards.UnitEncoder(vocabulary), Tokenizer.from_str(vocabulary)
+    signs = [
+        "the", "Is", "a", "é", "über", "ÿ", "×", "÷", "ª", "²", "\u0301", "漢字", "слово", "😀", "1", "2020", "_", "-", "'", "'s", "n't",
+        ".", ",", "“", " ", "  ", "\t", "\n", "\n\n", "\r\n", "\x1c", "\x85", "\xa0", "\u3000", "<|endoftext|>",
+    ]
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 12))) for _ in range(20_000)]
+    found = [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode(texts)]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+    looked_up = []
+    encoder.known = type("Known", (dict,), {"__getitem__": lambda self, part: looked_up.append(part) or b"\1\0"})()
+    encoder.encode(["one two, two.\nThree two"] * 50 + [""])
+    assert sorted(looked_up) == sorted(["one", " two", ",", ".\n", "Three"])
+
+
 def test_token_shards(spark, tmp_path):
     from tokenizers import Tokenizer
 
