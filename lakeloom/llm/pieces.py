@@ -8,17 +8,16 @@ from it along an arc weighs nothing if the model's merges leave the two pieces a
 and infinity if they would join or redivide them.
 
 Composed with an input, this gives a lattice of places and arcs. Its shortest path over
-(min, +) is the model's own segmentation. Texts are cut into units that no piece
-spans, and the lattices of many new units are relaxed together, place by place.
+(min, +) is the model's own segmentation. Texts are cut wherever two characters meet that
+no piece has side by side, and the lattices of many new units are relaxed together, place by place.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from operator import add
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lakeloom.llm.common import map_rows
@@ -26,11 +25,10 @@ from lakeloom.llm.common import map_rows
 SPACE = "▁"
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 INFINITE = float("inf")
-CACHED_UNITS = 60_000
+CACHED_UNITS = 120_000
 KNOWN_MOVES = 1 << 18  # slots for weights worked out before
-LONG_UNIT = 64  # characters
 RELAXED_BYTES = 1 << 15  # of units whose lattices are relaxed together
-TEXT_CHARACTERS = 1 << 18  # of texts encoded together
+TEXT_CHARACTERS = 1 << 19  # of texts encoded together
 
 
 def read_model(model: bytes) -> list[tuple[str, float, int]]:
@@ -66,26 +64,38 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class PieceTransducer:
     """The compiled transducer: encode texts to ids, decode ids to the text."""
 
-    #: No piece has a space after another character, so no path crosses that place.
-    UNIT = re.compile(f"[ {SPACE}]*[^ {SPACE}]+|[ {SPACE}]+")
-
     def __init__(self, pieces: list[tuple[str, float, int]]):
         self.arcs = {p: i for i, (p, _, kind) in enumerate(pieces) if kind == NORMAL}
         self.scores = {p: pieces[i][1] for p, i in self.arcs.items()}
         self.start = len(pieces)  # the state before the first piece
-        self.neighbours = {p[i : i + 2] for p in self.arcs for i in range(len(p) - 1)}
         self.byte_ids = np.zeros(256, np.int64)
         for i, (p, _, kind) in enumerate(pieces):
             if kind == BYTE:
                 self.byte_ids[int(p[1:-1], 16)] = i
+        self._compile_borders()
         self._compile_arcs()
         self._compile_merges()
-        self.units: dict[str, bytes] = {}
+        self.units: dict[bytes, bytes] = {}
+        self.older_units: dict[bytes, bytes] = {}
         raw = {i: bytes([b]) for b, i in enumerate(self.byte_ids.tolist())}
         self.surface = [
             raw.get(i, p.replace(SPACE, " ").encode() if p in self.arcs else b"") for i, (p, _, _) in enumerate(pieces)
         ]
 
+    def _compile_borders(self) -> None:
+        """Which characters may follow each other within a piece, by kinds of characters.
+
+        Characters that no piece has beside another one are all of kind 0.
+        """
+        pairs = {p[i : i + 2] for p in self.arcs for i in range(len(p) - 1)}
+        kinds = {c: i for i, c in enumerate(sorted(set("".join(pairs))), 1)}
+        self.kinds = np.zeros(0x110000, np.uint16)
+        self.kinds[list(map(ord, kinds))] = list(kinds.values())
+        self.kinds[ord(" ")] = self.kinds[ord(SPACE)]
+        self.together = np.zeros((len(kinds) + 1, len(kinds) + 1), bool)
+        for a, b in pairs:
+            self.together[kinds[a], kinds[b]] = True
+
     def _compile_arcs(self) -> None:
         """The pieces as one tree of bytes, in which a space leads where its mark does."""
         edges: dict[int, int] = {}  # node * 256 + byte: next node
@@ -207,6 +217,7 @@ class PieceTransducer:
         begin = np.repeat(ends - lengths, lengths)
         start, end, piece = self._lattice(text, np.repeat(ends, lengths))
         depth = end - begin[start]
+        depth = depth.astype(np.min_scalar_type(lengths.max()))  # small integers are sorted much faster
         order = np.argsort(depth, kind="stable")
         unit = np.repeat(np.arange(len(units)), lengths)[start]  # every unit has one place more than bytes
         start, end, piece = (start + unit)[order], (end + unit)[order], piece[order]
@@ -234,37 +245,55 @@ class PieceTransducer:
         cuts = (4 * np.cumsum(passed)[ends + np.arange(len(units))]).tolist()
         return [ids[a:b] for a, b in zip([0, *cuts], cuts, strict=False)]
 
-    def _cut(self, text: str) -> list[str]:
-        """The units of ``text``; long ones are also cut where no piece spans two characters."""
-        units = self.UNIT.findall(text)
-        if max(map(len, units)) <= LONG_UNIT:
-            return units
-        parts = []
-        for unit in units:
-            if len(unit) > LONG_UNIT:
-                marked = unit.replace(" ", SPACE)
-                cuts = [i for i, pair in enumerate(map(add, marked, marked[1:]), 1) if pair not in self.neighbours]
-                parts += [unit[a:b] for a, b in zip([0, *cuts], [*cuts, len(unit)], strict=True)]
-            else:
-                parts.append(unit)
-        return parts
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of every text (none for an empty text)."""
-        cut = [self._cut(" " + text) if text else [] for text in texts]
-        if len(self.units) > CACHED_UNITS:
-            self.units.clear()
-        known = self.units
+    def _cut(self, text: str) -> np.ndarray:
+        """The bytes at which the units of ``text`` start; no piece spans two of them."""
+        characters = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        kinds = self.kinds[characters]
+        cuts = np.flatnonzero(~self.together[kinds[:-1], kinds[1:]]) + 1
+        longer = np.flatnonzero(characters > 0x7F)  # than a byte
+        if len(longer):
+            more = np.zeros(len(characters) + 1, np.int32)
+            more[longer + 1] = 1 + (characters[longer] > 0x7FF) + (characters[longer] > 0xFFFF)
+            cuts += np.cumsum(more)[cuts]
+        return cuts
+
+    def _learn(self, units: list[bytes]) -> None:
+        """Find the ids of every unit that is not known yet."""
+        if len(self.units) > CACHED_UNITS // 2:  # units that are met again stay, the others are forgotten
+            self.units, self.older_units = {}, self.units
+        known, older = self.units, self.older_units
         batch, size = [], 0
-        for unit in {unit for units in cut for unit in units if unit not in known}:
+        for unit in units:
+            if unit in known:
+                continue
+            if unit in older:
+                known[unit] = older[unit]
+                continue
             batch.append(unit)
             size += len(unit)
             if size > RELAXED_BYTES:
-                known.update(zip(batch, self.shortest_paths([u.encode() for u in batch]), strict=True))
+                known.update(zip(batch, self.shortest_paths(batch), strict=True))
                 batch, size = [], 0
         if batch:
-            known.update(zip(batch, self.shortest_paths([u.encode() for u in batch]), strict=True))
-        return [np.frombuffer(b"".join(map(known.__getitem__, units)), "<i4") for units in cut]
+            known.update(zip(batch, self.shortest_paths(batch), strict=True))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of every text (none for an empty text). Each distinct unit is looked up once."""
+        texts = [" " + text if text else "" for text in texts]
+        data = [text.encode() for text in texts]
+        ends = np.cumsum([0, *map(len, data)])
+        starts = [np.append(0, self._cut(text)) + at for text, at in zip(texts, ends.tolist(), strict=False) if text]
+        if not starts:
+            return [np.zeros(0, "<i4")] * len(texts)
+        starts = np.concatenate(starts)
+        buffers = [None, pa.py_buffer(np.append(starts, ends[-1])), pa.py_buffer(b"".join(data))]
+        units = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+        distinct = units.dictionary.to_pylist()
+        self._learn(distinct)
+        found = pa.array(map(self.units.__getitem__, distinct), pa.large_binary()).take(units.indices)
+        _, places, ids = found.buffers()
+        at = np.frombuffer(places, np.int64)[np.searchsorted(starts, ends)] // 4
+        return np.split(np.frombuffer(ids, "<i4")[: at[-1]], at[1:-1])
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, without the leading space that encoding adds."""

@@ -369,6 +369,17 @@ def test_long_texts_in_pieces(monkeypatch):
         assert [ids.tolist() for ids in transducer.encode(some)] == [known.encode(t) for t in some]
 
 
+def test_pieces_of_a_word_are_found_once(monkeypatch):
+    monkeypatch.setattr(pieces, "CACHED_UNITS", 20)
+    transducer = pieces.PieceTransducer(pieces.read_model(tokenizer_file("piece_bpe_32k.model")))
+    find, found = transducer.shortest_paths, []
+    monkeypatch.setattr(transducer, "shortest_paths", lambda units: found.extend(units) or find(units))
+    transducer.encode(["a house, a house. A house! The house?\nMy house; 7 house"])  # whatever sign follows
+    for i in range(40):  # and however many other words come between
+        transducer.encode([f"house {'abcdefgh'[i % 8]}{'xyzuv'[i // 8]}q"])
+    assert [unit for unit in found if b"house" in unit] == [b" house"]
+
+
 def test_empty_tables(spark, tmp_path):
     none = frame(spark, ["x"]).where("false")
     benchmark = spark.createDataFrame([], "item_id long, text string")
